@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import once
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: null unless the whole of ``text`` is one JSON object.
@@ -28,7 +30,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     is_object = F.col(text).rlike(r"^\s*\{")
     return (
         rows.withColumn("_wrapped", wrapped)
-        .withColumn(name, F.when(one_value & is_object, _value_at("_wrapped", "$[0]")))
+        .withColumn(name, once(F.when(one_value & is_object, _value_at("_wrapped", "$[0]"))))
         .drop("_wrapped")
     )
 

@@ -19,6 +19,19 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def hundredths(name: str, digits: int) -> Column:
+    """Round a double half up to whole hundredths; null unless that takes at most ``digits`` digits.
+
+    This equals a cast to ``decimal(digits, 2)``, for up to 14 digits. That cast goes through text
+    and is slow, so it is left to the few values that are not whole hundredths already.
+    """
+    value = F.col(name)
+    nearest = F.rint(value * 100)
+    is_whole = (nearest / 100 == value) & (F.abs(nearest) < 10**digits)
+    rounded = value.try_cast(f"decimal({digits},2)") * 100
+    return F.when(is_whole, nearest.cast("bigint")).otherwise(rounded.cast("bigint"))
+
+
 def money_total(amount: Column | str) -> Column:
     """Aggregate amounts into their exact sum, which is 0 if all of them are null."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

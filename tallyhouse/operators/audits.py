@@ -1,7 +1,10 @@
 """Checks on the content of tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.text import display_text
@@ -27,30 +30,27 @@ def diff_tables(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Describe every column of a table in one scan and one large shuffle.
+    """Describe every column of a table.
 
     Returns ``column_name``, ``n_rows``, ``n_nulls``, the exact ``n_distinct``, and ``min_value``
     and ``max_value``, which are found in the column's own order and then written as text.
+
+    Each column is read and counted by itself. On columnar files that reads no more than a single
+    scan would, and it avoids the wide rows that several distinct counts in one query expand to.
     """
-    # One row per column and distinct value; all the other columns are null in it.
-    values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
-        F.count("*").alias("_count")
+    return reduce(DataFrame.unionByName, [_profile_column(rows, column) for column in rows.schema])
+
+
+def _profile_column(rows: DataFrame, column: StructField) -> DataFrame:
+    values = rows.groupBy(F.col(column.name).alias("value")).count()
+    return values.agg(
+        F.lit(column.name).alias("column_name"),
+        F.zeroifnull(F.sum("count")).alias("n_rows"),
+        F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("n_nulls"),
+        F.count("value").alias("n_distinct"),
+        display_text(F.min("value"), column.dataType).alias("min_value"),
+        display_text(F.max("value"), column.dataType).alias("max_value"),
     )
-    n_rows = F.call_function("div", F.zeroifnull(F.sum("_count")), F.lit(len(rows.columns)))
-    profiles = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            n_rows.alias("n_rows"),
-            (n_rows - F.zeroifnull(F.sum(F.when(present(column.name), F.col("_count"))))).alias(
-                "n_nulls"
-            ),
-            F.count(column.name).alias("n_distinct"),
-            display_text(F.min(column.name), column.dataType).alias("min_value"),
-            display_text(F.max(column.name), column.dataType).alias("max_value"),
-        )
-        for column in rows.schema
-    ]
-    return values.agg(F.array(*profiles).alias("_profiles")).select(F.inline("_profiles"))
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:

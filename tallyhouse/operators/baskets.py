@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import floor_div
 from tallyhouse.operators.sequences import RunningSum, Sequences
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK_SIZE = 256
 
@@ -38,20 +38,15 @@ def co_occurrences(
     pairs = _pairs_within_blocks(blocks)
     if totals["n_blocks"] > totals["n_baskets"]:
         pairs = pairs.unionByName(_pairs_across_blocks(blocks, basket))
-    counted, size = materialize_measured(
-        pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both")),
-        "item-pairs",
-        n_pairs=F.count("*"),
-    )
+    pair = ["item_a", "item_b"]
+    counted = materialize(pairs.groupBy(*pair).agg(F.count("*").alias("n_both")), "item-pairs")
 
     support = blocks.select(F.explode("_items").alias("item")).groupBy("item").count()
-    for side in "ab":
-        counts = support.toDF(f"item_{side}", f"n_{side}")
-        counted = lookup_join(
-            counted, counts, [f"item_{side}"], "left", ["item_a", "item_b"], size["n_pairs"]
-        )
+    described = counted
+    for end, name in zip(pair, ("n_a", "n_b")):
+        described = lookup_join(described, support.toDF(end, name), [end], "inner", pair, counted)
     lift = F.col("n_both") / F.col("n_a") * totals["n_baskets"] / F.col("n_b")
-    return counted.select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+    return described.select(*pair, "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
 def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ shape, so even a long chain needs only logarithmically many passes, each on a sm
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, lookup_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 
@@ -21,21 +21,21 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     Direction is ignored. ``component`` is one of the component's nodes; which one is arbitrary,
     but the same on every run.
     """
-    passes: list[tuple[DataFrame, int]] = []
+    passes = []
     remaining = edges.select(F.col(source).alias("a"), F.col(target).alias("b"))
     for seed in count():
         remaining, size = materialize_measured(_simplified(remaining), "edges", n=F.count("*"))
         if size["n"] == 0:
             break
         names = materialize(_new_names(remaining, seed), "names")
-        passes.append((names, 2 * size["n"]))
-        remaining = _renamed(remaining, names, size["n"])
+        passes.append(names)
+        remaining = _renamed(remaining, names)
 
     # A name that no later pass changed is final. Hand the final names back down.
     components = remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for names, max_nodes in reversed(passes):
+    for names in reversed(passes):
         final = components.withColumnRenamed("node", "name")
-        components = lookup_join(names, final, ["name"], "left", ["node"], max_nodes).select(
+        components = lookup_join(names, final, ["name"], "left", ["node"]).select(
             "node", F.coalesce("component", "name").alias("component")
         )
     return components
@@ -47,7 +47,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -58,9 +58,9 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(edges: DataFrame, names: DataFrame, n_edges: int) -> DataFrame:
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     renamed = edges
     for end in ("a", "b"):
-        hubs = HotKeys.find(edges, [end], ["a", "b"], n_edges)
-        renamed = hubs.join(renamed, names.toDF(end, f"new_{end}"))
+        lookup = names.toDF(end, f"new_{end}")
+        renamed = lookup_join(renamed, lookup, [end], row_id=["a", "b"], like=edges)
     return renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

@@ -35,7 +35,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         arrived_before = counts["arrived"]
         above = state.toDF("_up", "_further_up", "_further_steps", "_arrived")
         climbing = state.where(~F.col("_arrived")).drop("_arrived")
-        climbed = lookup_join(climbing, above, ["_up"], "inner", ["_node"], counts["nodes"]).select(
+        climbed = lookup_join(climbing, above, ["_up"], row_id=["_node"]).select(
             "_node",
             F.col("_further_up").alias("_up"),
             (F.col("_steps") + F.col("_further_steps")).alias("_steps"),
@@ -62,7 +62,7 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, values: Sequence[str
     state, deep_before = own.withColumn("_deep", F.lit(True)), None
     while True:
         state, counts = materialize_measured(
-            state, "subtrees", nodes=F.count("*"), pointing=F.count("_up"), deep=F.count_if("_deep")
+            state, "subtrees", pointing=F.count("_up"), deep=F.count_if("_deep")
         )
         if counts["pointing"] == 0:
             return state.select(F.col("_node").alias(key), *values)
@@ -72,7 +72,7 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, values: Sequence[str
             on_circles = _circle_totals(own, state, values)
             return off_circles.unionByName(on_circles).withColumnRenamed("_node", key)
         deep_before = counts["deep"]
-        state = _double_reach(state, values, counts["nodes"])
+        state = _double_reach(state, values)
 
 
 def _links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -83,17 +83,15 @@ def _links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     return linked.unionByName(children.where(F.col("_parent").isNull()), True)
 
 
-def _double_reach(state: DataFrame, values: Sequence[str], n_nodes: int) -> DataFrame:
+def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
     climbing = state.where(present("_up"))
     above = state.select(F.col("_node").alias("_up"), F.col("_up").alias("_further_up"))
-    pointers = lookup_join(
-        climbing.select("_node", "_up"), above, ["_up"], "inner", ["_node"], n_nodes
-    ).select("_node", "_further_up")
+    pointers = lookup_join(climbing.select("_node", "_up"), above, ["_up"], row_id=["_node"])
     from_below = climbing.select(F.col("_up").alias("_node"), *values, F.lit(True).alias("_deep"))
     return (
         state.select("_node", *values, F.lit(False).alias("_deep"))
         .unionByName(from_below)
-        .unionByName(pointers, True)
+        .unionByName(pointers.drop("_up"), True)
         .groupBy("_node")
         .agg(
             F.max("_further_up").alias("_up"),

@@ -27,12 +27,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     links, graph = materialize_measured(
         _with_loops(edges),
         "links",
-        n_links=F.count("*"),
         n_nodes=F.count_if(F.col("source") == F.col("target")),
+        weight=F.sum("weight"),
     )
-    hubs = HotKeys.find(links, ["source"], ["source", "target"], graph["n_links"])
-    nodes = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    state = materialize(nodes, "nodes").withColumn("score", F.lit(1 / (1 - damping)))
+    hubs = HotKeys.find(links, ["source"], ["source", "target"])
+    # Incoming weight is a far better first guess than equal scores, above all for hubs.
+    score_per_weight = damping / (1 - damping) * graph["n_nodes"] / float(graph["weight"] or 1)
+    state = _degrees(links).withColumn("score", 1 + F.col("in_weight") * score_per_weight)
 
     while graph["n_nodes"]:
         for _ in range(STEPS_PER_PASS):
@@ -68,6 +69,15 @@ def _with_loops(edges: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "source", "weight", F.lit(None), "target", F.lit(None), "weight")
+    return (
+        links.select(ends.alias("source", "out_weight", "in_weight"))
+        .groupBy("source")
+        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
+    )
+
+
 def _step(state: DataFrame, links: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
     is_loop = F.col("source") == F.col("target")
     passed = F.when(F.col("weight") > 0, F.col("score") * F.col("weight") / F.col("out_weight"))

@@ -2,68 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
-from tallyhouse.operators.sequences import IS_SLICED, SLICE, slice_hot_keys
-from tallyhouse.operators.skew import attach_bounded
+from tallyhouse.operators.sequences import RunningSum, Sequences
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.scratch import materialize
+
+# The sketch misplaces a value by at most 1 / ACCURACY of the rows; the bracket allows for more.
+ACCURACY = 1000
+BRACKET_MARGIN = 3 / ACCURACY
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
     """Return per key the interpolated ``quantile`` of its non-null values; 0.5 is the median.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a
-    large group is cut into value ranges. Counting their rows shows which range holds the wanted
-    position, and only that range is shuffled and sorted. Keys without values give no row.
+    first pass uses a sketch with a guaranteed error to put a narrow bracket around the quantile.
+    The second pass merely counts the rows below the bracket, and sorts only the values inside it.
+    Null is a key like any other. Keys without values give no row.
     """
     if not 0 <= q <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {q}")
-    values = rows.where(present(value)).select(*keys, value)
-    sliced = slice_hot_keys(values, keys, [value], like=values.distinct())
-    if SLICE in sliced.columns:
-        ranges = attach_bounded(sliced, _range_positions(sliced, keys), [*keys, SLICE])
-        wanted = ~F.col(IS_SLICED) | _covers(F.col("_before"), F.col("_size"), q)
-        candidates, partition = ranges.where(wanted), [*keys, SLICE]
-    else:
-        unknown = F.lit(None).cast("bigint")
-        candidates, partition = values.withColumns({"_before": unknown, "_total": unknown}), keys
-
-    counts = candidates.groupBy(*partition, "_before", "_total", value).agg(
-        F.count("*").alias("_size")
+    values = rows.where(present(value)).select(F.struct(*keys).alias("_group"), value)
+    brackets = materialize(_brackets(values, value, q), "brackets")
+    below, above = F.col(value) < F.col("_bracket")[0], F.col(value) > F.col("_bracket")[1]
+    # All that lies below the bracket is counted under null, which sorts first.
+    counts = materialize(
+        lookup_join(values, brackets, ["_group"])
+        .where(~above.eqNullSafe(True))
+        .groupBy("_group", "_total", F.when(below, None).otherwise(F.col(value)).alias(value))
+        .count(),
+        "bracketed-values",
     )
-    ascending = Window.partitionBy(*partition).orderBy(value)
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    located = counts.withColumns(
-        {
-            "_before": F.zeroifnull("_before") + F.sum("_size").over(ascending) - F.col("_size"),
-            "_total": F.coalesce("_total", F.sum("_size").over(everything)),
-        }
-    ).where(_covers(F.col("_before"), F.col("_size"), q))
-
-    lower, upper, fraction = F.min(value), F.max(value), F.max(_position(q) % 1)
-    between = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
-    quantiles = located.groupBy(*keys).agg(between.cast("double").alias("quantile"))
-    return quantiles.where(present("quantile"))
 
-
-def _range_positions(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the rows in each value range of a large group, before it, and in the whole group."""
-    sizes = sliced.where(IS_SLICED).groupBy(*keys, SLICE).agg(F.count("*").alias("_size"))
-    group = Window.partitionBy(*keys)
-    return sizes.withColumns(
-        {
-            "_before": F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size"),
-            "_total": F.sum("_size").over(group),
-        }
+    # The quantile's place in the sorted group, counted from 0, may lie between two rows.
+    place, up_to = (F.col("_total") - 1) * float(q), F.col("_up_to")
+    neighbours = (
+        Sequences.of(counts, ["_group"], [value])
+        .add(_up_to=RunningSum(F.col("count")))
+        .rows.where((up_to > F.floor(place)) & (up_to - F.col("count") <= F.ceil(place)))
     )
+    lower, upper, fraction = F.min(value), F.max(value), F.max(place % 1)
+    between = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+    quantiles = neighbours.groupBy("_group").agg(between.cast("double").alias("quantile"))
+    return quantiles.select("_group.*", "quantile")
 
 
-def _position(q: float) -> Column:
-    """Return the quantile's position in its sorted group, counted from 0; it may be fractional."""
-    return (F.col("_total") - 1) * float(q)
-
+def _brackets(values: DataFrame, value: str, q: float) -> DataFrame:
+    """Return each group's ``_total`` and two values between which its quantile must lie.
 
-def _covers(before: Column, size: Column, q: float) -> Column:
-    """Test whether a run of sorted rows holds one of the two around the quantile's position."""
-    return (before <= F.ceil(_position(q))) & (F.floor(_position(q)) < before + size)
+    A small group gets no bracket, because there the margin would be less than a few rows.
+    """
+    ranks = [max(q - BRACKET_MARGIN, 0.0), min(q + BRACKET_MARGIN, 1.0)]
+    bracket = F.when(F.count("*") >= 2 * ACCURACY, F.percentile_approx(value, ranks, ACCURACY))
+    return values.groupBy("_group").agg(F.count("*").alias("_total"), bracket.alias("_bracket"))

@@ -130,7 +130,7 @@ class Sequences:
         ``order`` must leave no ties within a key, and puts nulls first. Without keys, all rows
         form one sequence.
         """
-        return cls(slice_hot_keys(rows, keys, order, like), keys, order)
+        return cls(_slice_hot_keys(rows, keys, order, rows if like is None else like), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,7 +150,8 @@ class Sequences:
         if SLICE not in self._rows.columns:
             return replace(self, _rows=plain)
 
-        within_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        # With the flag among the partition columns, a later summary sorts the hot rows only.
+        within_slice = Window.partitionBy(*self.keys, SLICE, IS_SLICED).orderBy(*self.order)
         results = {}
         for name, measure in measures.items():
             result = measure.evaluate(F.col("_carried")[name], within_slice)
@@ -174,17 +175,17 @@ class Sequences:
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
 
 
-def slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+def _slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame
 ) -> DataFrame:
     """Cut each hot key's rows into slices that follow ``order``; without any, return ``rows``.
 
     Adds ``SLICE``, which never falls along a key's order, and ``IS_SLICED``, which is true for the
     hot keys. The cut points are fixed now, so a row's slice depends on the row alone and comes out
     the same in every branch of a plan and in every retried task. They are chosen to divide
-    ``like`` evenly, which by default is ``rows`` itself.
+    ``like`` evenly.
     """
-    like, identity = rows if like is None else like, [*keys, *order]
+    identity = [*keys, *order]
     hot = HotKeys.find(like, keys, identity)
     if not hot:
         return rows

@@ -41,24 +41,19 @@ class HotKeys:
     rows_per_part: float = 0.0
 
     @classmethod
-    def find(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        row_id: Sequence[str] = (),
-        max_rows: int | None = None,
-    ) -> Self:
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()) -> Self:
         """Scan ``rows`` now and return their hot keys. Null counts as a key.
 
         ``row_id`` names columns that tell the rows of a key apart, if there are such; see
-        :func:`planning_sample`. ``max_rows`` is a known upper limit on the number of rows, which
-        spares small tables the scan. Without keys, the table is one key and always hot.
+        :func:`planning_sample`. A small table is not scanned and has no hot keys. Without keys,
+        the whole table is one key, which is hot whatever its size.
         """
         spark = rows.sparkSession
         min_rows = _min_hot_rows(spark)
-        if keys and max_rows is not None and max_rows < min_rows:
+        small = is_small(rows)
+        if keys and small:
             return cls(keys, row_id)
-        rate = planning_rate(spark)
+        rate = 1.0 if small else planning_rate(spark)
         shares = min(shuffle_partitions(spark), MAX_SHARES)
         sizes = planning_sample(rows, rate, row_id).groupBy(*keys).agg(F.count("*").alias("_size"))
         share = sizes.agg(F.greatest(F.sum("_size"), F.lit(1)) / shares).scalar()
@@ -121,21 +116,37 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     row_id: Sequence[str] = (),
-    max_rows: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table with few rows per key, salting the keys that are hot in ``facts``.
+    """Join ``facts`` to a table with few rows per key; ``how`` is 'inner' or 'left'.
 
-    ``how`` is 'inner', 'left' or 'full'. Spark still broadcasts a side that it finds small enough.
+    A small lookup table is broadcast. Otherwise the keys that are hot in ``facts`` are salted.
+    They are looked for in ``like``, if a cheaper table with much the same keys is at hand.
     """
-    hot = HotKeys.find(facts, keys, row_id, max_rows)
-    if how != "full":
-        return hot.join(facts, lookup, how)
+    if is_small(lookup):
+        return HotKeys(keys).join(facts, F.broadcast(lookup), how)
+    return HotKeys.find(facts if like is None else like, keys, row_id).join(facts, lookup, how)
+
+
+def full_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup_join`, but keep the unmatched rows of both sides."""
+    hot = HotKeys.find(facts, keys)
     scattered = hot.scatter(facts).withColumn("_is_fact", F.lit(True))
     joined = scattered.join(hot.tag(hot.replicate(lookup)), hot.join_columns, "full")
     # A hot key has facts, so a copy of its lookup row that met none is not an unmatched row.
     return joined.where(F.col("_is_fact") | F.col(PARTS).isNull()).drop("_is_fact", PARTS, SALT)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell, without running anything, whether a table is within the session's broadcast limit.
+
+    This is the check that Spark makes before it broadcasts: the optimizer's size estimate against
+    ``spark.sql.autoBroadcastJoinThreshold``. PySpark has no public way to ask for it.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def planning_rate(spark: SparkSession) -> float:
     """Return the thinnest sampling rate at which the smallest hot key still stands out."""
     return min(1.0, SAMPLED_ROWS_PER_PART / _min_hot_rows(spark))

@@ -10,7 +10,7 @@ from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
 from tallyhouse.operators.asof import join_asof
 from tallyhouse.operators.baskets import co_occurrences
 from tallyhouse.operators.periods import join_periods, period_totals
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.timeseries import resample_daily, weekly_bars
 from tallyhouse.sources.catalog import EVENT_ORDER, TICK_ORDER, of_type, read_events, read_table
 
@@ -21,11 +21,11 @@ def equi_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each event with its account and product, dropping it if either is unknown."""
     columns = ["account_id", "product_id", "event_type"]
     events = read_events(spark, data_dir, *columns, where=present("account_id", "product_id"))
-    accounts = read_table(spark, data_dir, "accounts")
+    accounts = read_table(spark, data_dir, "accounts").select("account_id", "country", "tier")
     products = read_table(spark, data_dir, "products")
-    busy_accounts = HotKeys.find(events, ["account_id"], ["event_id"])
-    busy_products = HotKeys.find(events, ["product_id"], ["event_id"])
-    return busy_products.join(busy_accounts.join(events, accounts), products).select(
+    enriched = lookup_join(events, accounts, ["account_id"], row_id=["event_id"])
+    enriched = lookup_join(enriched, products, ["product_id"], row_id=["event_id"], like=events)
+    return enriched.select(
         "event_id", *columns, "country", "tier", "category_id", "title", "list_price"
     )
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import once
 from tallyhouse.functions.json import array_length_at, integer_at, string_at, with_json_object
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
@@ -275,7 +276,7 @@ def top_search_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     )
     counts = (
         with_json_object(searches, "props", "json")
-        .withColumn("term", normalize_term(string_at("json", "$.term")))
+        .withColumn("term", once(normalize_term(string_at("json", "$.term"))))
         .where(F.col("term") != "")
         .select("event_id", "account_id", week_start("event_ts").alias("week_start"), "term")
         .distinct()

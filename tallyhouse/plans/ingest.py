@@ -69,7 +69,9 @@ def _event_status() -> Column:
 def _append_new_events(table: Table, events: DataFrame) -> None:
     """Append the events that the table lacks, each once, in few and evenly sized files."""
     new = events.join(table.read(), "event_id", "left_anti")
-    table.append(new.repartitionByRange(*table.partition_by, "event_id").distinct())
+    if table.partition_by:
+        new = new.repartitionByRange(*table.partition_by, "event_id")
+    table.append(new.distinct())
 
 
 VALIDATED_EVENTS_SQL = """

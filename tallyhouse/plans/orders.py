@@ -1,17 +1,18 @@
 """Reports on orders and their lines."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
-from tallyhouse.functions.numbers import finite, is_finite
+from tallyhouse.functions.numbers import finite, hundredths, is_finite
 from tallyhouse.functions.times import date_of, timestamp
 from tallyhouse.operators.quantiles import exact_quantile
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.sketches import distinct_sketch
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import full_lookup_join
 from tallyhouse.operators.standings import with_standings
 from tallyhouse.sources.catalog import read_table
 
@@ -23,13 +24,13 @@ def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     missing or out of range is counted but adds no revenue. Totals are rolled up before each join,
     so a huge order, customer or nation enters it as a few rows.
     """
-    price = F.col("l_extendedprice").try_cast("decimal(12,2)")
-    discount = F.col("l_discount").try_cast("decimal(4,2)")
+    # In ten-thousandths. At most 10**12 times 10**4 fits a bigint; the sums are decimals.
+    revenue = hundredths("l_extendedprice", digits=12) * (100 - hundredths("l_discount", digits=4))
     totals = [F.sum("n_lines").alias("n_lines"), F.sum("revenue").alias("revenue")]
     return (
         read_table(spark, data_dir, "lineitem")
         .groupBy("l_orderkey")
-        .agg(F.count("*").alias("n_lines"), F.sum(price * (1 - discount)).alias("revenue"))
+        .agg(F.count("*").alias("n_lines"), F.sum(revenue.cast("decimal(18,0)")).alias("revenue"))
         .join(read_table(spark, data_dir, "orders"), F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("o_custkey", F.year("o_orderdate").alias("order_year"))
         .agg(*totals)
@@ -40,7 +41,7 @@ def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_table(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey"))
         .groupBy(F.col("r_name").alias("region"), "order_year")
         .agg(*totals)
-        .withColumn("revenue", F.col("revenue").cast("decimal(38,4)"))
+        .withColumn("revenue", (F.col("revenue") * Decimal("0.0001")).cast("decimal(38,4)"))
     )
 
 
@@ -100,11 +101,10 @@ def equi_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("l_orderkey"), "order_only")
         .otherwise("both")
     )
-    return lookup_join(
+    return full_lookup_join(
         lines.withColumn("order_key", F.col("l_orderkey")),
         orders.withColumn("order_key", F.col("o_orderkey")),
         ["order_key"],
-        "full",
     ).select(found_in.alias("found_in"), *orders.columns, *lines.columns)
 
 

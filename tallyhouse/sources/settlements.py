@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import once
+
 # The provider's line format. Nothing is quoted, and the memo takes the rest of the line.
 FIELDS = ("payment_ref", "order_ref", "paid_ts", "amount", "memo")
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -41,7 +43,7 @@ def parse_settlement_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        typed.withColumn("status", status)
+        typed.withColumn("status", once(status))
         .withColumn("memo", F.when(memo != "", memo))
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in FIELDS})
     )
