@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import present
 from tallyhouse.session import shuffle_partitions
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
@@ -131,10 +132,14 @@ def lookup_join(
 def full_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`lookup_join`, but keep the unmatched rows of both sides."""
     hot = HotKeys.find(facts, keys)
+    if not hot:
+        return facts.join(lookup, list(keys), "full")
     scattered = hot.scatter(facts).withColumn("_is_fact", F.lit(True))
     joined = scattered.join(hot.tag(hot.replicate(lookup)), hot.join_columns, "full")
-    # A hot key has facts, so a copy of its lookup row that met none is not an unmatched row.
-    return joined.where(F.col("_is_fact") | F.col(PARTS).isNull()).drop("_is_fact", PARTS, SALT)
+    # A hot key has facts, so a copy of its lookup row that met none is not an unmatched row. The
+    # exception is a null key, which matches nothing: of that, one copy stays.
+    unmatched = F.isnull(PARTS) | (~present(*keys) & (F.col(SALT) == 0))
+    return joined.where(F.col("_is_fact") | unmatched).drop("_is_fact", PARTS, SALT)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -167,7 +167,10 @@ VIEWED_PURCHASES_SQL = f"""
 def spend_alerts_job(events: DataFrame, folder: str, limit: Decimal = SPEND_LIMIT) -> StreamJob:
     """Alert once per account when its purchases, in order of arrival, first exceed ``limit``."""
     purchases = first_deliveries(events.where(of_type("purchase")))
-    return threshold_alerts(purchases, folder, "account_id", ARRIVAL_ORDER, "amount", limit)
+    job = threshold_alerts(purchases, folder, "account_id", ARRIVAL_ORDER, "amount", limit)
+    n_purchases = F.col("n_rows").alias("n_purchases")
+    columns = ["account_id", "event_id", "received_ts", "running_total", n_purchases]
+    return replace(job, result=lambda: job.result().select(columns))
 
 
 def stream_threshold_alerts(
@@ -175,9 +178,7 @@ def stream_threshold_alerts(
 ) -> DataFrame:
     """Raise one alert per account when its streamed spend, refunds deducted, first passes 250."""
     purchases = _deliveries(spark, data_dir, "event_type", "amount", "account_id")
-    alerts = _backfill(spend_alerts_job, purchases.where(of_type("purchase")), work_dir)
-    n_purchases = F.col("n_rows").alias("n_purchases")
-    return alerts.select("account_id", "event_id", "received_ts", "running_total", n_purchases)
+    return _backfill(spend_alerts_job, purchases.where(of_type("purchase")), work_dir)
 
 
 SPEND_ALERTS_SQL = """

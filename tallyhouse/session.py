@@ -5,15 +5,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these settings; they only make the jobs faster.
+# Results depend on none of the settings in this module; they only make the jobs faster.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, fixed costs per task and per file outweigh the work. Without its native library,
+# Hadoop starts a process for every file it creates, checksum files included.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -21,8 +37,11 @@ def build_session(
     """Return a session on ``local_cores`` threads, or else on whatever spark-submit names."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULT_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config(map=SINGLE_MACHINE_SETTINGS)
+            .config("spark.sql.shuffle.partitions", local_cores)
+        )
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
