@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.sequences import Next, Previous, RunningSum, Sequences
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # An affinity is a share of an item's neighbouring views, less this much. What is left of a chance
@@ -15,6 +16,7 @@ NOISE_SHARE = 0.015
 PRIOR_VIEWS = 5
 # Affinities are whole multiples of 1 / this, so their sums are exact and rankings repeatable.
 AFFINITY_SCALE = 1_000_000
+RANKS_PER_CHUNK = 10_000
 
 
 def learn_affinities(views: DataFrame, user: str, item: str, order: tuple[str, str]) -> DataFrame:
@@ -86,23 +88,33 @@ def _unseen_related(seen: DataFrame, affinities: DataFrame) -> DataFrame:
 
 def _popular_fill(seen: DataFrame, related: DataFrame, k: int) -> DataFrame:
     """Complete the lists that have fewer than ``k`` related items with the most viewed others."""
-    viewers = seen.groupBy("item").agg((-F.count("*")).alias("_fewest_viewers"))
-    chart = Sequences.of(viewers, [], ["_fewest_viewers", "item"]).add(rank=RunningSum(F.lit(1)))
-    taken = seen.select("user", "item").unionByName(related.select("user", "item", "place"), True)
-    # Of the first n_seen + k items in the chart, at least k are new to the user.
-    ranks = materialize(
-        taken.groupBy("user")
-        .agg(F.count("place").alias("n_related"), F.count_if(F.isnull("place")).alias("n_seen"))
-        .where(F.col("n_related") < k)
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k))),
-        "chart-places",
-    )
-    candidates = lookup_join(ranks, chart.rows, ["rank"], row_id=["user", "rank"]).join(
-        taken, ["user", "item"], "left_anti"
+    viewers = seen.groupBy("item").agg((-F.count("*")).alias("negated_viewers"))
+    chart = Sequences.of(viewers, [], ["negated_viewers", "item"]).add(rank=RunningSum(F.lit(1)))
+    taken = seen.select("user", "item").unionByName(
+        related.select("user", "item", "place"), allowMissingColumns=True
     )
+    ranks = materialize(_ranks_to_try(taken, k), "ranks-to-try")
+    candidates = lookup_join(ranks, chart.rows, ["rank"], row_id=["user", "rank"])
     return (
-        top_k(candidates, ["rank"], k, ["user"])
+        top_k(candidates.join(taken, ["user", "item"], "left_anti"), ["rank"], k, ["user"])
         .withColumn("place", (F.col("place") + F.col("n_related")).cast("int"))
         .where(F.col("place") <= k)
         .select("user", "item", (1 / (F.col("rank") + 1) - 1).alias("score"), "place")
     )
+
+
+def _ranks_to_try(taken: DataFrame, k: int) -> DataFrame:
+    """List the chart ranks 1 to n_seen + k for each short list; enough of those are still free.
+
+    They are generated in chunks, which spreads a user who has seen nearly everything over tasks.
+    """
+    first, last = F.col("first"), F.col("n_seen") + k
+    return (
+        taken.groupBy("user")
+        .agg(F.count("place").alias("n_related"), F.count_if(F.isnull("place")).alias("n_seen"))
+        .where(F.col("n_related") < k)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_CHUNK))))
+        .repartition(shuffle_partitions(taken.sparkSession), "user", "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_CHUNK - 1, last))))
+        .select("user", "n_related", "rank")
+    )

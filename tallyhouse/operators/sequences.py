@@ -22,11 +22,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tallyhouse.functions.nulls import present
 from tallyhouse.operators.skew import (
     PARTS,
+    PARTS_PER_SHARE,
     SAMPLED_ROWS_PER_PART,
     HotKeys,
     attach_bounded,
+    is_small,
+    n_shares,
+    planning_rate,
     planning_sample,
 )
 
@@ -109,6 +114,45 @@ class Next(Measure):
         return F.when(has_neighbour, F.lead(self.value).over(rows)).otherwise(carried)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Per hot key, the sorted array ``_cuts`` of the positions at which a new slice begins.
+
+    The table is a constant. A row's slice therefore depends on the row alone, and comes out the
+    same in every branch of a plan and in every retried task.
+    """
+
+    table: DataFrame
+    longest: int
+
+    @classmethod
+    def even(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Divide each key's sampled rows into as many equal runs as their ``PARTS`` column says."""
+        progress = F.cume_dist().over(Window.partitionBy(*keys).orderBy(*order))
+        cuts = (
+            sample.withColumn("_part", F.ceil(progress * F.col(PARTS)))
+            .where(F.col("_part") > 1)
+            .groupBy(*keys, "_part")
+            .agg(F.min(F.struct(*order)).alias("_first"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_first")).alias("_cuts"))
+        )
+        found = cuts.toArrow()
+        longest = max((len(positions) for positions in found["_cuts"]), default=0)
+        return cls(sample.sparkSession.createDataFrame(found, cuts.schema), longest)
+
+    def assign(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add ``SLICE``, which never falls along a key's order, and the flag ``IS_SLICED``."""
+        rows = attach_bounded(rows, self.table, keys).withColumns(
+            {IS_SLICED: present("_cuts"), SLICE: F.lit(0), "_position": F.struct(*order)}
+        )
+        # A binary search for the number of cuts at or before the row, one bit per projection.
+        for bit in reversed(range(self.longest.bit_length())):
+            passed = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) <= F.col("_position")
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+        return rows.drop("_cuts", "_position")
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ascending order within each key. Successive steps share one shuffle and one sort."""
@@ -130,7 +174,8 @@ class Sequences:
         ``order`` must leave no ties within a key, and puts nulls first. Without keys, all rows
         form one sequence.
         """
-        return cls(_slice_hot_keys(rows, keys, order, rows if like is None else like), keys, order)
+        cuts = _plan_cuts(rows if like is None else like, keys, order)
+        return cls(cuts.assign(rows, keys, order) if cuts else rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -175,45 +220,23 @@ class Sequences:
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame
-) -> DataFrame:
-    """Cut each hot key's rows into slices that follow ``order``; without any, return ``rows``.
-
-    Adds ``SLICE``, which never falls along a key's order, and ``IS_SLICED``, which is true for the
-    hot keys. The cut points are fixed now, so a row's slice depends on the row alone and comes out
-    the same in every branch of a plan and in every retried task. They are chosen to divide
-    ``like`` evenly.
-    """
-    identity = [*keys, *order]
-    hot = HotKeys.find(like, keys, identity)
-    if not hot:
-        return rows
-    sample = planning_sample(like, SAMPLED_ROWS_PER_PART / hot.rows_per_part, identity)
-    cuts = _cut_points(hot.tag(sample.select(*identity)), keys, order)
-    found = cuts.toArrow()
-    most_cuts = max((len(points) for points in found["_cuts"]), default=0)
-    pinned = rows.sparkSession.createDataFrame(found, cuts.schema)
-
-    sliced = attach_bounded(rows, pinned, keys).withColumns(
-        {IS_SLICED: F.col("_cuts").isNotNull(), SLICE: F.lit(0), "_position": F.struct(*order)}
-    )
-    # A binary search for the number of cut points at or before the row, one bit per projection.
-    for bit in reversed(range(most_cuts.bit_length())):
-        passed = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) <= F.col("_position")
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
-    return sliced.drop("_cuts", "_position")
-
-
-def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Return per hot key the sorted array ``_cuts`` that divides its sampled rows evenly."""
-    progress = F.cume_dist().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        sample.where(F.col(PARTS).isNotNull())
-        .withColumn("_part", F.ceil(progress * F.col(PARTS)))
-        .where(F.col("_part") > 1)
-        .groupBy(*keys, "_part")
-        .agg(F.min(F.struct(*order)).alias("_first"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_first")).alias("_cuts"))
-    )
+def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Choose the cut points of the hot keys, if there are any, in a single scan of ``rows``."""
+    spark, small = rows.sparkSession, is_small(rows)
+    if keys and small:
+        return None
+    identity, all_parts = [*keys, *order], n_shares(spark) * PARTS_PER_SHARE
+    rate = 1.0 if small else planning_rate(spark)
+    sample = planning_sample(rows.select(*identity), rate, identity).persist()
+    try:
+        if not keys:
+            hot_rows = sample.withColumn(PARTS, F.lit(all_parts))
+        elif hot := HotKeys.in_sample(sample, rate, keys):
+            hot_rows = hot.tag(sample).where(present(PARTS))
+        else:
+            return None
+        # The sample grows with the table, so it is thinned to a fixed size before it is sorted.
+        thinning = all_parts * SAMPLED_ROWS_PER_PART / max(sample.count(), 1)
+        return _Cuts.even(planning_sample(hot_rows, thinning), keys, order)
+    finally:
+        sample.unpersist()

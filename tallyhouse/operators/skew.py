@@ -39,36 +39,34 @@ class HotKeys:
     keys: Sequence[str]
     row_id: Sequence[str] = ()
     parts: DataFrame | None = None
-    rows_per_part: float = 0.0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()) -> Self:
         """Scan ``rows`` now and return their hot keys. Null counts as a key.
 
-        ``row_id`` names columns that tell the rows of a key apart, if there are such; see
-        :func:`planning_sample`. A small table is not scanned and has no hot keys. Without keys,
-        the whole table is one key, which is hot whatever its size.
+        ``row_id`` names columns that tell the rows apart, if there are such; see
+        :func:`planning_sample`. A small table is not scanned and has no hot keys.
         """
-        spark = rows.sparkSession
-        min_rows = _min_hot_rows(spark)
-        small = is_small(rows)
-        if keys and small:
+        if is_small(rows):
             return cls(keys, row_id)
-        rate = 1.0 if small else planning_rate(spark)
-        shares = min(shuffle_partitions(spark), MAX_SHARES)
-        sizes = planning_sample(rows, rate, row_id).groupBy(*keys).agg(F.count("*").alias("_size"))
-        share = sizes.agg(F.greatest(F.sum("_size"), F.lit(1)) / shares).scalar()
-        sizes = sizes.withColumn("_share", share)
-        if keys:
-            sizes = sizes.where(F.col("_size") > F.greatest("_share", F.lit(min_rows * rate)))
-        parts = F.ceil(F.col("_size") / F.col("_share") * PARTS_PER_SHARE)
-        sizes = sizes.withColumn(PARTS, F.greatest(parts, F.lit(PARTS_PER_SHARE)).cast("int"))
-        found = sizes.toArrow()
-        if not found.num_rows:
-            return cls(keys, row_id)
-        rows_per_part = found["_share"][0].as_py() / rate / PARTS_PER_SHARE
-        pinned = spark.createDataFrame(found, sizes.schema).select(*keys, PARTS)
-        return cls(keys, row_id, pinned, rows_per_part)
+        rate = planning_rate(rows.sparkSession)
+        return cls.in_sample(planning_sample(rows, rate, row_id), rate, keys, row_id)
+
+    @classmethod
+    def in_sample(
+        cls, sample: DataFrame, rate: float, keys: Sequence[str], row_id: Sequence[str] = ()
+    ) -> Self:
+        """Return the hot keys of a table, given a sample that was taken from it at ``rate``."""
+        spark = sample.sparkSession
+        size, share = F.col("_size"), F.col("_share")
+        sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
+        hot = (
+            sizes.withColumn("_share", sizes.agg(F.sum(size) / n_shares(spark)).scalar())
+            .where(size > F.greatest(share, F.lit(_min_hot_rows(spark) * rate)))
+            .select(*keys, F.ceil(size / share * PARTS_PER_SHARE).cast("int").alias(PARTS))
+        )
+        found = hot.toArrow()
+        return cls(keys, row_id, spark.createDataFrame(found, hot.schema) if len(found) else None)
 
     def __bool__(self) -> bool:
         return self.parts is not None
@@ -152,6 +150,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def n_shares(spark: SparkSession) -> int:
+    """Return the number of equal shares of a table; a key with more than one of them is hot."""
+    return min(shuffle_partitions(spark), MAX_SHARES)
+
+
 def planning_rate(spark: SparkSession) -> float:
     """Return the thinnest sampling rate at which the smallest hot key still stands out."""
     return min(1.0, SAMPLED_ROWS_PER_PART / _min_hot_rows(spark))

@@ -9,6 +9,7 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import WEEK, date_of, epoch_micros, micros, midnight, week_start
 from tallyhouse.operators.sequences import Next, Sequences
+from tallyhouse.sources.scratch import materialize
 
 
 def resample_daily(
@@ -80,10 +81,11 @@ def hourly_deviations(events: DataFrame, series: str, time: str, baseline_days:
     ``z_score`` (null if they are all equal) per non-null ``series`` value and hour, quiet hours
     included. The dates are those that ``events`` spans, less the first ``baseline_days``.
     """
-    counts = (
+    counts = materialize(
         events.where(present(time))
         .groupBy(series, date_of(time).alias("_day"), F.hour(time).alias("_hour"))
-        .agg(F.count("*").alias("n_events"))
+        .agg(F.count("*").alias("n_events")),
+        "hourly-counts",
     )
     all_days = counts.agg(F.sequence(F.min("_day"), F.max("_day"))).scalar()
     grid = (

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
@@ -13,6 +13,7 @@ from tallyhouse.operators.periods import join_periods, period_totals
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.timeseries import resample_daily, weekly_bars
 from tallyhouse.sources.catalog import EVENT_ORDER, TICK_ORDER, of_type, read_events, read_table
+from tallyhouse.sources.scratch import materialize
 
 PROMOTION_BOUNDS = ("starts_ts", "ends_ts")
 
@@ -146,9 +147,10 @@ def promotion_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the revenue of each promotion's product with the whole shop's while it ran."""
     is_sale = of_type("purchase") & present("event_ts", "amount")
     sales = read_events(spark, data_dir, "product_id", "event_ts", "amount", where=is_sale)
+    sales = materialize(sales.drop("event_id"), "sales")
     promotions = read_table(spark, data_dir, "promotions")
 
-    def totals(keys: list[str], **values) -> DataFrame:
+    def totals(keys: list[str], **values: Column) -> DataFrame:
         return period_totals(
             sales, promotions, keys, "event_ts", PROMOTION_BOUNDS, "promo_id", values
         )

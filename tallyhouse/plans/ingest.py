@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.times import date_of, month_start
 from tallyhouse.operators.sequences import Next, Sequences
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.catalog import of_type, read_table
 from tallyhouse.sources.loads import pending_monthly_loads
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -45,8 +46,8 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     clean = Table(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
     quarantine = Table(spark, f"{work_dir}/bad_events", events.schema)
-    _append_new_events(clean, valid)
-    _append_new_events(quarantine, events.where(~is_ok))
+    _append_new_events(clean, valid, "event_date")
+    _append_new_events(quarantine, events.where(~is_ok), "received_ts")
     return (
         clean.read()
         .withColumn("status", F.lit("ok"))
@@ -66,12 +67,16 @@ def _event_status() -> Column:
     )
 
 
-def _append_new_events(table: Table, events: DataFrame) -> None:
+def _append_new_events(table: Table, events: DataFrame, time: str) -> None:
     """Append the events that the table lacks, each once, in few and evenly sized files."""
-    new = events.join(table.read(), "event_id", "left_anti")
+    if table.loads():
+        # A copy has the same times as its original, so only that part of the table is searched.
+        first, last = events.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        overlap = table.read().where(F.col(time).between(first, last))
+        events = events.join(overlap, "event_id", "left_anti")
     if table.partition_by:
-        new = new.repartitionByRange(*table.partition_by, "event_id")
-    table.append(new.distinct())
+        events = events.repartitionByRange(*table.partition_by, "event_id")
+    table.append(events.distinct())
 
 
 VALIDATED_EVENTS_SQL = """
@@ -147,12 +152,14 @@ def daily_metrics_refresh(
         spark, f"{work_dir}/daily_metrics", _daily_metrics(details.read()).schema, ["event_date"]
     )
     for load, deliveries in pending_monthly_loads(feed, "received_ts", summary):
-        details.replace_partitions(_account_days(deliveries), load)
-        days = deliveries.agg(F.collect_set(date_of("event_ts"))).first()[0]
-        months = {day.replace(day=1) for day in days}
-        touched = F.col("month").isin(*months) & F.col("event_date").isin(*days)
+        seen = Observation()
+        days_seen = F.collect_set(F.col("event_date").cast("string")).alias("days")
+        details.replace_partitions(_account_days(deliveries).observe(seen, days_seen))
+        days = [F.lit(day).cast("date") for day in seen.get["days"]]
+        touched = F.col("month").isin(*map(month_start, days)) & F.col("event_date").isin(*days)
         metrics = _daily_metrics(details.read().where(touched))
-        summary.replace_partitions(metrics.repartition(len(days), "event_date"), load)
+        writers = min(len(days), shuffle_partitions(spark))
+        summary.replace_partitions(metrics.repartition(writers, "event_date"), load)
     return summary.read()
 
 

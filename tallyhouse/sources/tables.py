@@ -40,7 +40,8 @@ class _Version(NamedTuple):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a table without rows, which the optimizer removes from unions and joins."""
-    return spark.read.schema(schema).parquet().limit(0)
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(columns).limit(0)
 
 
 class Table:

@@ -21,7 +21,12 @@ BUSY_TIMES = [
     datetime(2024, 3, 10, 0),
     datetime(2024, 3, 19, 22),
 ]
-WRONG_CLOCKS = [datetime(1969, 12, 31, 23, 50), datetime(2000, 10, 29, 1, 30), datetime(2300, 1, 1)]
+WRONG_CLOCKS = [
+    datetime(1, 1, 1),
+    datetime(1969, 12, 31, 23, 50),
+    datetime(2000, 10, 29, 1, 30),
+    datetime(9999, 12, 31, 23, 59),
+]
 DELAYS = [timedelta(0)] * 8 + [
     timedelta(minutes=40),
     timedelta(hours=2),
