@@ -22,10 +22,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(module_info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
             parameters = list(inspect.signature(function).parameters)
-            if not name.startswith("_") and function.__module__ == module.__name__:
-                if parameters[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            if is_public and parameters[:2] == ["spark", "data_dir"]:
+                jobs[name] = function
     return jobs
 
 
@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--output", help="new folder for the result; else print its first rows")
+        command.add_argument("--output", help="new folder for the result; else it is previewed")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(

@@ -76,8 +76,8 @@ class ChurnModel:
         if not (counts["gone"] and counts["back"]):
             return cls(math.log((counts["gone"] + 1) / (counts["back"] + 1)), {})
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        training = assembler.transform(examples).withColumn("label", F.col("churned").cast("double"))
-        fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(training)
+        labelled = examples.withColumn("label", F.col("churned").cast("double"))
+        fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(assembler.transform(labelled))
         weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients]
         return cls(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(FEATURES, weights)))
 

@@ -4,7 +4,7 @@ A single series is usually too thin to show its own weekly pattern. So the total
 forecast first, and each series then gets its recent share of that total.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Self
 
@@ -32,14 +32,14 @@ class ShareForecast:
 
     @classmethod
     def fit(cls, counts: DataFrame, series: str, first_day: date, last_day: date) -> Self:
-        """Learn from the days from ``first_day`` to ``last_day``, at least a week, and no others."""
+        """Learn from ``first_day`` to ``last_day``, at least a week, and from no other days."""
         n_days = (last_day - first_day).days + 1
         if n_days < 7:
             raise ValueError("A forecast needs at least a week of history")
-        model = cls(series, last_day, np.zeros(n_days))
-        for age, total in model._history(counts).groupBy("_age").sum("count").collect():
-            model.totals_by_age[age] = total
-        return cls(series, last_day, model.totals_by_age, model._best_half_life(counts))
+        history = counts.where(F.col("day").between(first_day, last_day))
+        totals = dict(history.groupBy(F.datediff(F.lit(last_day), "day")).sum("count").collect())
+        model = cls(series, last_day, np.array([totals.get(age, 0.0) for age in range(n_days)]))
+        return replace(model, half_life_days=model._best_half_life(counts))
 
     def predict(self, counts: DataFrame, horizon_days: int) -> DataFrame:
         """Return a ``forecast`` per series with history and ``day`` of the horizon after it."""

@@ -65,8 +65,8 @@ def recommend(views: DataFrame, affinities: DataFrame, user: str, item: str, k:
     )
     order = [F.desc("score"), "item"]
     related = materialize(top_k(_unseen_related(seen, affinities), order, k, ["user"]), "related")
-    suggestions = related.unionByName(_popular_fill(seen, related, k))
-    return suggestions.select(F.col("user").alias(user), "place", F.col("item").alias(item), "score")
+    lists = related.unionByName(_popular_fill(seen, related, k))
+    return lists.select(F.col("user").alias(user), "place", F.col("item").alias(item), "score")
 
 
 def _unseen_related(seen: DataFrame, affinities: DataFrame) -> DataFrame:
@@ -109,12 +109,13 @@ def _ranks_to_try(taken: DataFrame, k: int) -> DataFrame:
     They are generated in chunks, which spreads a user who has seen nearly everything over tasks.
     """
     first, last = F.col("first"), F.col("n_seen") + k
+    chunk_end = F.least(first + RANKS_PER_CHUNK - 1, last)
     return (
         taken.groupBy("user")
         .agg(F.count("place").alias("n_related"), F.count_if(F.isnull("place")).alias("n_seen"))
         .where(F.col("n_related") < k)
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_CHUNK))))
         .repartition(shuffle_partitions(taken.sparkSession), "user", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_CHUNK - 1, last))))
+        .withColumn("rank", F.explode(F.sequence(first, chunk_end)))
         .select("user", "n_related", "rank")
     )

@@ -61,15 +61,14 @@ class SegmentModel:
 
     def segment(self) -> Column:
         """Return the number of a row's nearest centre, from 0."""
-        distances = [
-            sum(F.pow(feature - coordinate, 2) for feature, coordinate in zip(self.features, centre))
-            for centre in self.centres
+        options = [
+            F.struct(self._squared_distance(centre), F.lit(number).alias("number"))
+            for number, centre in enumerate(self.centres)
         ]
-        ranked = [
-            F.struct(distance.alias("distance"), F.lit(number).alias("number"))
-            for number, distance in enumerate(distances)
-        ]
-        return F.array_min(F.array(*ranked))["number"] if ranked else F.lit(0)
+        return F.array_min(F.array(*options))["number"] if options else F.lit(0)
+
+    def _squared_distance(self, centre: Sequence[float]) -> Column:
+        return sum((feature - value) ** 2 for feature, value in zip(self.features, centre))
 
 
 def _in_order(centres: list[list[float]]) -> list[list[float]]:

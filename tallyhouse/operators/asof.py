@@ -39,7 +39,8 @@ def join_asof(
         F.lit(False).alias("_is_left"),
         F.struct(*added).alias("_state"),
     )
-    timeline = left.withColumn("_is_left", F.lit(True)).unionByName(states, True)
+    probes = left.withColumn("_is_left", F.lit(True))
+    timeline = probes.unionByName(states, allowMissingColumns=True)
     matched = (
         Sequences.of(timeline, keys, [left_time, "_is_left", left_id])
         .add(_match=LastKnown(F.col("_state")))

@@ -47,15 +47,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    """Name each node after the winner of a neighbourhood it belongs to.
 
-    winner = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("name"))
+    Looking one step further than a node's own winner merges more in a pass. A leaf always looks to
+    its only neighbour, so that a star collapses at once rather than by halves.
+    """
+
+    def priority(node: Column | str) -> Column:
+        # As text, the seed stays out of the generated code, which all passes can then share.
+        return F.xxhash64(F.lit(str(seed)), node)
+
+    node, best = F.col("node"), F.min_by("neighbour", priority("neighbour"))
+    winner = F.when(priority(best) < priority(node), best).otherwise(node)
+    nodes = (
+        edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("name", priority("name")).alias("name"))
+        .agg(winner.alias("name"), F.when(F.count("*") == 1, best).otherwise(winner).alias("via"))
     )
+    winners = nodes.select(node.alias("via"), "name")
+    return lookup_join(nodes.drop("name"), winners, ["via"], row_id=["node"]).drop("via")
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     children = nodes.withColumns({"_node": F.col(key), "_parent": F.col(parent)})
     known = nodes.select(F.col(key).alias("_parent"), F.col(key).alias("_up"))
     linked = lookup_join(children.where(present("_parent")), known, ["_parent"], "left", ["_node"])
-    return linked.unionByName(children.where(F.col("_parent").isNull()), True)
+    return linked.unionByName(children.where(F.isnull("_parent")), allowMissingColumns=True)
 
 
 def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -91,7 +91,7 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
     return (
         state.select("_node", *values, F.lit(False).alias("_deep"))
         .unionByName(from_below)
-        .unionByName(pointers.drop("_up"), True)
+        .unionByName(pointers.drop("_up"), allowMissingColumns=True)
         .groupBy("_node")
         .agg(
             F.max("_further_up").alias("_up"),

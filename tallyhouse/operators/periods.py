@@ -105,9 +105,11 @@ def period_totals(
         {"_never": F.col("_time").isNull(), "_is_point": F.lit(False)}
     )
 
+    timeline = steps.unionByName(readings, allowMissingColumns=True)
+    # A reading comes before the points of its instant, and an open end after everything.
     order = ["_never", "_time", "_is_point", period_id, "_is_end"]
     running = (
-        Sequences.of(steps.unionByName(readings, True), keys, order)
+        Sequences.of(timeline, keys, order)
         .add(**{name: RunningSum(F.col(name)) for name in values})
         .rows.where(~F.col("_is_point"))
     )

@@ -21,7 +21,9 @@ from tallyhouse.session import shuffle_partitions
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 10_000
+DEFAULT_MIN_HOT_ROWS = 50_000
+# However high the broadcast limit is set, a larger table than this does not count as small.
+MAX_SMALL_BYTES = 64 * 2**20
 
 # Parts are hashed to partitions, so several small ones even out better than a single full one.
 PARTS_PER_SHARE = 4
@@ -140,6 +142,28 @@ def full_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     return joined.where(F.col("_is_fact") | unmatched).drop("_is_fact", PARTS, SALT)
 
 
+def collapse_floods(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Reduce to one row each group of identical copies that is large enough to be a hot key.
+
+    Other copies stay, and other rows are not shuffled. Use this ahead of a step that removes copies
+    only after its shuffle, where a flood of them would all reach the same task.
+    """
+    floods = HotKeys.find(rows, row_id)
+    if not floods:
+        return rows
+    ordinary, flooded = floods.split(rows)
+    return ordinary.unionByName(flooded.distinct())
+
+
+def spread_if_small(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Deal a small table out to all tasks before costly work on each row.
+
+    Such a table may be a single row group, which only one task can read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *row_id) if is_small(rows) else rows
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell, without running anything, whether a table is within the session's broadcast limit.
 
@@ -147,7 +171,8 @@ def is_small(rows: DataFrame) -> bool:
     ``spark.sql.autoBroadcastJoinThreshold``. PySpark has no public way to ask for it.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= min(limit, MAX_SMALL_BYTES)
 
 
 def n_shares(spark: SparkSession) -> int:

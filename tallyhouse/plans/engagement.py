@@ -16,12 +16,12 @@ from tallyhouse.operators.funnels import count_funnel
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.sessions import count_paths, daily_peak_concurrency, with_session_numbers
 from tallyhouse.operators.sketches import daily_sketches, distinct_by_period
+from tallyhouse.operators.skew import spread_if_small
 from tallyhouse.operators.timeseries import hourly_deviations
-from tallyhouse.sources.catalog import EVENT_ORDER, of_type, read_events, read_table
+from tallyhouse.sources.catalog import EVENT_ORDER, SESSION_GAP, of_type, read_events, read_table
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
-SESSION_GAP = timedelta(minutes=30)
 FUNNEL_STEPS = ("visit", "view", "cart", "purchase")
 
 
@@ -29,13 +29,14 @@ def expand_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each event's JSON properties into typed columns.
 
     ``props_status`` is 'ok', 'missing' or 'malformed'. A field of the wrong type is null and does
-    not spoil the others. The text is parsed before copies are removed, so it is never shuffled.
+    not spoil the others. The text is parsed before copies are removed, which shuffles far less.
     """
     status = (
         F.when(F.isnull("props"), "missing").when(F.isnull("json"), "malformed").otherwise("ok")
     )
+    deliveries = spread_if_small(read_table(spark, data_dir, "activity_log"), ["event_id"])
     return (
-        with_json_object(read_table(spark, data_dir, "activity_log"), "props", "json")
+        with_json_object(deliveries, "props", "json")
         .select(
             "event_id",
             status.alias("props_status"),
@@ -161,8 +162,9 @@ def funnel(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFram
     """Count the accounts that visit, view, add to cart and buy, soon after their first visit."""
     deliveries = read_table(spark, data_dir, "activity_log")
     within = timedelta(days=within_days)
-    steps = count_funnel(deliveries, ["account_id"], EVENT_ORDER, "event_type", FUNNEL_STEPS, within)
-    return steps.withColumnRenamed("n_reached", "n_accounts")
+    return count_funnel(
+        deliveries, ["account_id"], EVENT_ORDER, "event_type", FUNNEL_STEPS, within
+    ).withColumnRenamed("n_reached", "n_accounts")
 
 
 PURCHASE_FUNNEL_SQL = """

@@ -1,7 +1,5 @@
 """Jobs that follow links: shared devices, referrals, categories and navigation."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +10,9 @@ from tallyhouse.operators.hierarchies import find_roots, subtree_totals
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.sequences import Previous, Sequences
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.catalog import EVENT_ORDER, of_type, read_events, read_table
+from tallyhouse.sources.catalog import EVENT_ORDER, SESSION_GAP, of_type, read_events, read_table
 from tallyhouse.sources.scratch import materialize
 
-# Two views further apart than this are not one step of navigation.
-MAX_STEP_PAUSE = timedelta(minutes=30)
-
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared devices link, directly or through other accounts.
@@ -155,7 +150,7 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         came_from=Previous(F.col("product_id")), left_at=Previous(F.col("event_ts"))
     )
     is_step = (F.col("came_from") != F.col("product_id")) & (
-        F.col("event_ts") - F.col("left_at") <= F.lit(MAX_STEP_PAUSE)
+        F.col("event_ts") - F.col("left_at") <= F.lit(SESSION_GAP)
     )
     # Any other view becomes an edge without weight, so that its product is scored too.
     edges = steps.rows.select(

@@ -9,9 +9,9 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.times import date_of, month_start
 from tallyhouse.operators.sequences import Next, Sequences
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import collapse_floods
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.catalog import of_type, read_table
+from tallyhouse.sources.catalog import MAX_CLOCK_LEAD, of_type, read_table
 from tallyhouse.sources.loads import pending_monthly_loads
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.settlements import (
@@ -23,8 +23,7 @@ from tallyhouse.sources.settlements import (
 from tallyhouse.sources.tables import PartitionedTable, Table
 
 EVENT_TYPES = ("visit", "search", "view", "cart", "purchase", "error")
-# How far a device's clock may be ahead of the collector's, and how long an event may take.
-MAX_CLOCK_LEAD = timedelta(minutes=5)
+# An event that seems to have taken longer than this comes from a device with a wrong clock.
 MAX_DELIVERY_DELAY = timedelta(days=7)
 
 
@@ -36,11 +35,7 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     work_dir = work_dir or scratch_folder(spark, "activity")
     deliveries = read_table(spark, data_dir, "activity_log", verify=True)
-    # Copies are normally removed in the shuffle that lays out the files. A flood of copies of one
-    # event would overload a task there, so it is worth a shuffle of its own beforehand.
-    if HotKeys.find(deliveries, ["event_id"]):
-        deliveries = deliveries.distinct()
-    events = deliveries.withColumn("status", _event_status())
+    events = collapse_floods(deliveries, ["event_id"]).withColumn("status", _event_status())
     is_ok = F.col("status") == "ok"
     valid = events.where(is_ok).drop("status").withColumn("event_date", date_of("event_ts"))
 

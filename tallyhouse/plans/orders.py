@@ -94,8 +94,10 @@ SMALL_DISCOUNTED_LINES_SQL = """
 
 def equi_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair orders with their lines, keeping those of either kind that have no partner."""
-    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey")
-    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderstatus")
+    order_columns = ["o_orderkey", "o_custkey", "o_orderstatus"]
+    line_columns = ["l_orderkey", "l_linenumber", "l_partkey"]
+    orders = read_table(spark, data_dir, "orders").select(order_columns)
+    lines = read_table(spark, data_dir, "lineitem").select(line_columns)
     found_in = (
         F.when(F.isnull("o_orderkey"), "line_only")
         .when(F.isnull("l_orderkey"), "order_only")
@@ -105,7 +107,7 @@ def equi_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.withColumn("order_key", F.col("l_orderkey")),
         orders.withColumn("order_key", F.col("o_orderkey")),
         ["order_key"],
-    ).select(found_in.alias("found_in"), *orders.columns, *lines.columns)
+    ).select(found_in.alias("found_in"), *order_columns, *line_columns)
 
 
 ORDERS_WITH_LINES_SQL = """

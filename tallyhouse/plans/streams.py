@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.times import date_of
-from tallyhouse.sources.catalog import TICK_ORDER, of_type, read_table
+from tallyhouse.operators.skew import collapse_floods
+from tallyhouse.sources.catalog import SESSION_GAP, TICK_ORDER, of_type, read_table
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.events import (
     ARRIVAL_ORDER,
@@ -32,7 +33,6 @@ from tallyhouse.streaming.windows import session_totals, window_totals
 
 HOUR = timedelta(hours=1)
 ERROR_RATE_SLIDE = timedelta(minutes=15)
-SESSION_GAP = timedelta(minutes=30)
 VIEW_TO_PURCHASE = timedelta(minutes=30)
 SPEND_LIMIT = Decimal("250.00")
 
@@ -122,7 +122,7 @@ def unique_events_job(events: DataFrame, folder: str) -> StreamJob:
 
 def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the at-least-once event stream into a table without copies."""
-    return _backfill(unique_events_job, read_table(spark, data_dir, "activity_log"), work_dir)
+    return _backfill(unique_events_job, _deliveries(spark, data_dir), work_dir)
 
 
 UNIQUE_EVENTS_SQL = "SELECT DISTINCT * FROM activity_log"
@@ -265,7 +265,9 @@ DAILY_CATEGORY_REVENUE_SQL = """
 
 
 def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "activity_log").select(*ARRIVAL_ORDER, *columns)
+    """Read the activity log with its arrival order and ``columns``, or else with all columns."""
+    log = collapse_floods(read_table(spark, data_dir, "activity_log"), ["event_id"])
+    return log.select(*ARRIVAL_ORDER, *columns) if columns else log
 
 
 def _backfill(

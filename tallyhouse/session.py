@@ -6,27 +6,37 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Results depend on none of the settings in this module; they only make the jobs faster.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+
+# Lets adaptive execution skip a join's sort where it finds every partition of one side this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+# Used wherever spark-submit names no value. RocksDB keeps streaming state off the executors' heaps.
+CLUSTER_SETTINGS = {
+    **_HASH_JOINS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, fixed costs per task and per file outweigh the work. Without its native library,
-# Hadoop starts a process for every file it creates, checksum files included.
+# On one machine, fixed costs per query, task and file outweigh the work. Without its native
+# library, for instance, Hadoop starts a process for every file it creates, checksums included.
 SINGLE_MACHINE_SETTINGS = {
+    **_HASH_JOINS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "4m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
 }
 
@@ -35,14 +45,18 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session on ``local_cores`` threads, or else on whatever spark-submit names."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName("tallyhouse")
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config(map=SINGLE_MACHINE_SETTINGS)
             .config("spark.sql.shuffle.partitions", local_cores)
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if not local_cores:
+        for name, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

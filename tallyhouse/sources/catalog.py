@@ -1,4 +1,6 @@
-"""The input tables: their declared schemas and how to read them."""
+"""The input tables: their declared schemas, their conventions, and how to read them."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ EVENT_ORDER = ("event_ts", "event_id")
 CHANGE_ORDER = ("changed_ts", "change_id")
 TICK_ORDER = ("tick_ts", "tick_id")
 
+# A longer pause than this ends a visit to the shop.
+SESSION_GAP = timedelta(minutes=30)
+# How far a device's clock may be ahead of the collector's and still be believed.
+MAX_CLOCK_LEAD = timedelta(minutes=5)
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""

@@ -113,11 +113,11 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
         if load is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"A load name may hold letters, digits, '_', '.' and '-': {load!r}")
-        committed = self.loads()
-        if load in committed:
+        committed = self._versions()
+        if any(version.load == load for version in committed):
             return
-        attempt = uuid4().hex[:12]
-        version = _Version(f"{len(committed) + 1:08d}", kind, attempt, load or attempt)
+        number, attempt = int(committed[-1].number) + 1 if committed else 1, uuid4().hex[:12]
+        version = _Version(f"{number:08d}", kind, attempt, load or attempt)
         (
             rows.select(*self.schema.names)
             .write.format(self.file_format.name)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import to_instant
+from tallyhouse.sources.catalog import MAX_CLOCK_LEAD
 
 ARRIVAL_ORDER = ("received_ts", "event_id")
 MAX_LATENESS = timedelta(hours=2)
-MAX_CLOCK_LEAD = timedelta(minutes=5)
 
 # Spark also drops rows that lie exactly on the watermark, which it keeps in milliseconds.
 _WATERMARK_MARGIN = timedelta(seconds=1)

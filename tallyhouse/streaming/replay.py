@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import list_names, set_modification_time
@@ -43,8 +42,7 @@ def replay(
 
     width = min(shuffle_partitions(spark), n_rows // (min_batches * MIN_ROWS_PER_FILE) + 2)
     n_files = width * max(min_batches, math.ceil(n_rows / (width * MAX_ROWS_PER_FILE)))
-    # The partition number breaks ties, so that a flood of identical rows spans several files.
-    table.replace(rows.repartitionByRange(n_files, *order, F.spark_partition_id()), load)
+    table.replace(rows.repartitionByRange(n_files, *order), load)
 
     (files_folder,) = table.live_folders()
     files = [name for name in list_names(spark, files_folder) if name.startswith("part-")]

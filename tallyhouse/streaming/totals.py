@@ -30,7 +30,7 @@ def accumulate(
         updated = (
             summarize(batch)
             .withColumn("_changed", F.lit(True))
-            .unionByName(totals.read(), True)
+            .unionByName(totals.read(), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(F.bool_or("_changed").alias("_changed"), *sums)
         )
@@ -80,7 +80,8 @@ def _first_crossings(
     """Return the new totals of the keys in ``steps``, with the ``alert`` that is due, if any."""
     # A key's stored totals become its first step: their order columns are null, which sorts first.
     openings = stored.join(steps.select(key).distinct(), key, "left_semi")
-    running = Sequences.of(steps.unionByName(openings, True), [key], order, like=steps).add(
+    timeline = steps.unionByName(openings, allowMissingColumns=True)
+    running = Sequences.of(timeline, [key], order, like=steps).add(
         _total=RunningSum(F.col("running_total")), _count=RunningSum(F.col("n_rows"))
     )
     reading = F.struct(

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import from_instant
 from tallyhouse.sources.folders import list_names
@@ -82,6 +83,6 @@ def _copy_open_sessions(checkpoint: str, table: Table) -> None:
     # The state holds the key and the window, then the aggregates in order but without our names.
     key, *aggregates = table.schema
     window = state.schema["value"].dataType["session_window"]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [key, window, *aggregates])
-    sessions = state.select(F.col("value").cast(f"struct<{fields}>")).select("value.*")
+    named = F.col("value").cast(StructType([key, window, *aggregates]).toNullable())
+    sessions = state.select(named).select("value.*")
     table.replace(sessions, f"batch-{last_batch}")

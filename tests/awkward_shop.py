@@ -37,7 +37,8 @@ DELAYS = [timedelta(0)] * 8 + [
     timedelta(days=7) + TICK,
 ]
 EVENT_TYPES = ["view", "purchase", "visit"] * 3 + ["cart", "search"] * 2 + ["error", "View", ""]
-TEXTS = ["", " ", "NULL", "\\N", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", "é", "é", "🌿"]
+TEXTS = ["", " ", "NULL", "\\N", "a,b", 'say "hi"', "back\\", "a\nb", "a\r\nb", "é", "e\u0301", "🌿"]
+CLIENTS = [{"platform": "web", "version": 4}, {"version": "4.1"}, "web", []]
 TERMS = ["shoes", " Shoes", "red  shoes ", "RED SHOES", "École", "école", "  ", "ｚ", "🌿", "a\tb", 7]
 BROKEN_PROPS = ["", "[]", "7", "null", '{"term":"cut', '{"campaign":"a"} x', '{"term":"a"}{}']
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf")]
@@ -68,7 +69,7 @@ class _Shop(random.Random):
         if self.random() < 0.15:
             return self.choice(BROKEN_PROPS)
         fields = {
-            "client": self.choice([{"platform": "web", "version": 4}, {"version": "4.1"}, "web", []]),
+            "client": self.choice(CLIENTS),
             "campaign": self.choice(["mail", "Mail", "späť", "", None, 1, {"campaign": "inner"}]),
             "term": self.choice(TERMS),
             "latency_ms": self.choice([12, -3, 12.0, 1e30, "12", 2**63 - 1, 2**63, True]),
@@ -150,6 +151,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     mirror = [(maybe(row[0]), *map(maybe, row[2:6])) for row in accounts[3:]]
     categories = [(i, maybe(key(14)), maybe(shop.choice(TEXTS))) for i in range(1, 11)]
     categories += [(11, 11, "its own parent"), (12, None, "root")]
+    products = [(i, maybe(key(14)), "title", maybe(shop.money())) for i in [*range(1, 13), 99]]
+    promotions = [(i, key(16), time(), shop.choice([time(), time(), None])) for i in range(40)]
     return {
         "region": [(0, "NORTH"), (1, "SOUTH")],
         "nation": [(0, "A", 0), (1, "B", 1), (2, "C", 1), (3, "D", 9)],
@@ -160,9 +163,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "accounts": accounts,
         "account_updates": shop.with_copies(changes),
         "account_mirror": shop.with_copies(mirror),
-        "products": [(i, maybe(key(14)), "title", maybe(shop.money())) for i in [*range(1, 13), 99]],
+        "products": products,
         "categories": categories,
         "price_ticks": [(i, key(12), time(), maybe(shop.money())) for i in range(150)],
-        "promotions": [(i, key(16), time(), shop.choice([time(), time(), None])) for i in range(40)],
+        "promotions": promotions,
         "payment_lines": [(i, "settle.txt", maybe(shop.payment_line())) for i in range(200)],
     }

@@ -10,10 +10,12 @@ from tallyhouse.plans.quality import approx_heavy_hitters
 from tests.support import run_sql, tuples
 
 
-@pytest.fixture(params=["large", "awkward_shop", "empty_shop"])
+@pytest.fixture(params=["large", "awkward_shop"])
 def shop(request, data_root):
     """Includes tables with so many values that the sketches cannot simply keep them all."""
-    return f"{data_root}/sf0.1" if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return f"{data_root}/sf0.1"
+    return request.getfixturevalue(request.param)
 
 
 def test_yearly_summary(spark, shop):

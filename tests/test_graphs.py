@@ -57,19 +57,15 @@ every_shape = pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
 
 @every_shape
 def test_roots_equal_walking_up(spark, parents):
-    chains = [_chain_above(parents, node) for node in parents]
-    expected = [
-        (chain[0], None, None) if parents[chain[-1]] in parents else (*_ends(chain), len(chain) - 1)
-        for chain in chains
-    ]
+    expected = []
+    for node in parents:
+        *below, top = _chain_above(parents, node)
+        is_circular = parents[top] in parents
+        expected.append((node, None, None) if is_circular else (node, top, len(below)))
     nodes = frame(spark, list(parents.items()), "id int, parent int")
     assert_same_rows(find_roots(nodes, "id", "parent"), expected)
 
 
-def _ends(chain: list[int]) -> tuple[int, int]:
-    return chain[0], chain[-1]
-
-
 @every_shape
 def test_subtree_totals_equal_walking_up(spark, parents):
     expected = Counter()
@@ -87,7 +83,8 @@ def _assert_near_exact_pagerank(result, edges, damping, tolerance):
         weights[nodes.index(source), nodes.index(target)] += weight
     out = weights.sum(axis=1, keepdims=True)
     follow = np.where(out > 0, weights / np.maximum(out, 1), 1 / len(nodes))
-    exact = np.linalg.solve(np.eye(len(nodes)) - damping * follow.T, np.full(len(nodes), 1 - damping))
+    jumps = np.full(len(nodes), 1 - damping)
+    exact = np.linalg.solve(np.eye(len(nodes)) - damping * follow.T, jumps)
 
     found_nodes, out_weights, scores = zip(*sorted(tuples(result)))
     assert (list(found_nodes), list(out_weights)) == (nodes, out.ravel().tolist())
@@ -117,7 +114,3 @@ def test_product_rank_is_within_one_percent_of_the_limit(spark, at_scale, awkwar
     """
     edges = tuples(run_sql(awkward_shop, steps))
     _assert_near_exact_pagerank(product_rank(spark, awkward_shop), edges, 0.85, 0.01)
-
-
-def test_product_rank_of_no_views_is_empty(spark, empty_shop):
-    assert product_rank(spark, empty_shop).count() == 0

@@ -56,7 +56,7 @@ def test_period_join_handles_brief_endless_and_far_off_periods(spark, at_scale):
     times = [at(minutes=rng.randrange(3000)) for _ in range(600)] + [at(days=-9000), at(days=9e5)]
     points = [(i, i % 2, time) for i, time in enumerate(times)]
     lengths = [timedelta(minutes=minutes) for minutes in (-5, 0, 1, 1, 30, 10**8)]
-    periods = [(i, i % 2, start, start + rng.choice(lengths)) for i, start in enumerate(times[-60:])]
+    periods = [(i, i % 2, time, time + rng.choice(lengths)) for i, time in enumerate(times[-60:])]
     periods += [(100, 1, at(days=1), None), (101, 0, None, at(days=1)), (102, None, START, None)]
 
     joined = join_periods(
@@ -110,8 +110,8 @@ def test_peak_concurrency_equals_counting_at_every_instant(spark, minutes):
 
 
 def test_funnel_may_repeat_a_step_but_never_reuses_an_event(spark, either_scale):
-    journeys = {1: "aab", 2: "ab", 3: "baa", 4: "a..ab", 5: "b"}
-    rows = [(user, at(hours=i), i, s) for user, path in journeys.items() for i, s in enumerate(path)]
+    paths = {1: "aab", 2: "ab", 3: "baa", 4: "a..ab", 5: "b"}
+    rows = [(user, at(hours=i), i, s) for user in paths for i, s in enumerate(paths[user])]
     events = frame(spark, rows * 2, "user int, time timestamp_ntz, id int, step string")
     report = count_funnel(events, ["user"], ("time", "id"), "step", "aabcc", timedelta(hours=3))
     assert tuples(report) == [

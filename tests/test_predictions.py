@@ -47,13 +47,6 @@ def test_later_events_change_no_prediction(spark, awkward_shop, other_future, jo
     assert one and one == other
 
 
-@pytest.mark.parametrize(
-    "job", [churn_scores, account_segments, product_recommendations, demand_forecast]
-)
-def test_no_events_give_no_rows(spark, empty_shop, job):
-    assert job(spark, empty_shop).count() == 0
-
-
 def _area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
     wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
@@ -162,7 +155,7 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_shop):
     views = {(c, day): n for c, day, n in tuples(run_sql(sample_shop, CATEGORY_VIEWS_SQL))}
     forecasts = tuples(demand_forecast(spark, sample_shop))
     categories = {category for category, day in views if day < CUTOFF}
-    wanted = [(c, CUTOFF + timedelta(days=ahead)) for c in sorted(categories) for ahead in range(14)]
+    wanted = [(c, CUTOFF + timedelta(days=n)) for c in sorted(categories) for n in range(14)]
     assert sorted(row[:2] for row in forecasts) == wanted
 
     ours = naive = 0

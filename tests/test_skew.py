@@ -57,7 +57,7 @@ def test_small_follows_the_broadcast_limit(spark):
 def test_lookup_joins_equal_plain_joins(spark, either_scale, how):
     keys = [1] * 40 + [None] * 30 + [99] * 30 + [2, 3, 3]
     facts = frame(spark, [(key, i % 2) for i, key in enumerate(keys)], "key int, fact int")
-    lookup = frame(spark, [(1, "a"), (1, "b"), (3, "c"), (4, "d"), (None, "e")], "key int, s string")
+    lookup = frame(spark, list(zip([1, 1, 3, 4, None], "abcde")), "key int, label string")
     if how == "full":
         joined = full_lookup_join(facts, lookup, ["key"])
     else:

@@ -111,7 +111,7 @@ def _assert_round_trip(spark, folder, file_format, rows):
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS, ids=lambda file_format: file_format.name)
 def test_awkward_values_survive_every_format(spark, tmp_path, file_format):
     texts = [None, "", " ", " a ", "NULL", "null", "\\N", '"', '""', '"a"', ",", "\\", '\\"', "#a"]
-    texts += ["\n", "\r", "\r\n", "a\n\nb\n", "\t", "\0", "﻿", " ", "🌿", "x" * 100_000]
+    texts += ["\n", "\r", "\r\n", "a\n\nb\n", "\t", "\0", "\ufeff", " ", "🌿", "x" * 100_000]
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(1582, 10, 10)]
     rows = [(i, text, times[i % 4], text, [None, 1][i % 2]) for i, text in enumerate(texts)]
     _assert_round_trip(spark, tmp_path, file_format, rows)
