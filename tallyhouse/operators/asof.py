@@ -20,9 +20,10 @@ def join_asof(
 ) -> DataFrame:
     """Give every left row the columns of its key's latest right row at or before it.
 
-    Each order names a time column and a unique id; of right rows at one time, the greatest id
-    wins. The right columns are null if there is no such row, if it is more than ``tolerance``
-    older, or if the left key or time is null. Apart from the keys, column names must differ.
+    Each order names a time column and an id. Rows with the same id are copies and count once, and
+    of right rows at one time the greatest id wins. The right columns are null if there is no such
+    row, if it is more than ``tolerance`` older, or if the left key or time is null. Apart from the
+    keys, column names must differ.
 
     No pairs are formed. Both tables are merged into one timeline per key, along which the last
     right row is carried forward.
@@ -42,7 +43,7 @@ def join_asof(
     probes = left.withColumn("_is_left", F.lit(True))
     timeline = probes.unionByName(states, allowMissingColumns=True)
     matched = (
-        Sequences.of(timeline, keys, [left_time, "_is_left", left_id])
+        Sequences.of_distinct(timeline, keys, [left_time, "_is_left", left_id])
         .add(_match=LastKnown(F.col("_state")))
         .rows.where("_is_left")
     )

@@ -29,6 +29,7 @@ from tallyhouse.operators.skew import (
     SAMPLED_ROWS_PER_PART,
     HotKeys,
     attach_bounded,
+    collapse_floods,
     is_small,
     n_shares,
     planning_rate,
@@ -177,6 +178,19 @@ class Sequences:
         cuts = _plan_cuts(rows if like is None else like, keys, order)
         return cls(cuts.assign(rows, keys, order) if cuts else rows, keys, order)
 
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Like ``of(rows.distinct(), ...)``, for rows that tie in ``order`` only if identical.
+
+        Copies are neighbours once the rows are sorted, so dropping them takes no extra shuffle.
+        """
+        bounded = collapse_floods(rows, [*keys, *order])
+        sequences = cls.of(bounded, keys, order, like=rows.select(*keys, *order).distinct())
+        position = F.struct(*order)
+        is_copy = position.eqNullSafe(F.lag(position).over(sequences._window()))
+        marked = sequences._rows.withColumn("_is_copy", is_copy)
+        return replace(sequences, _rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -188,35 +202,40 @@ class Sequences:
 
     def add(self, **measures: Measure) -> Self:
         """Add one column per measure. A measure may use the columns of an earlier ``add``."""
-        whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+        window = self._window()
         plain = self._rows.withColumns(
-            {name: measure.evaluate(F.lit(None), whole) for name, measure in measures.items()}
+            {name: measure.evaluate(F.lit(None), window) for name, measure in measures.items()}
         )
         if SLICE not in self._rows.columns:
             return replace(self, _rows=plain)
 
-        # With the flag among the partition columns, a later summary sorts the hot rows only.
-        within_slice = Window.partitionBy(*self.keys, SLICE, IS_SLICED).orderBy(*self.order)
         results = {}
         for name, measure in measures.items():
-            result = measure.evaluate(F.col("_carried")[name], within_slice)
+            result = measure.evaluate(F.col("_carried")[name], window)
             # Adding a carried total widens a decimal, but the type must not depend on the data.
             wanted = plain.schema[name].dataType
             results[name] = result.cast(wanted) if isinstance(wanted, DecimalType) else result
         rows = attach_bounded(self._rows, self._carried(measures), [*self.keys, SLICE])
         return replace(self, _rows=rows.withColumns(results).drop("_carried"))
 
+    def _window(self) -> WindowSpec:
+        # With the flag among the partition columns, a later summary sorts the hot rows only.
+        slicing = [SLICE, IS_SLICED] if SLICE in self._rows.columns else []
+        return Window.partitionBy(*self.keys, *slicing).orderBy(*self.order)
+
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """Return one row per slice of a hot key, with what each measure carries into it."""
         position = F.struct(*self.order)
+        summary = [m.summarize(position).alias(name) for name, m in measures.items()]
         summaries = (
             self._rows.where(IS_SLICED)
             .groupBy(*self.keys, SLICE)
-            .agg(F.struct(*[m.summarize(position).alias(n) for n, m in measures.items()]))
-            .toDF(*self.keys, SLICE, "_summary")
+            .agg(F.struct(*summary).alias("_summary"))
         )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carried = [m.carry(F.col("_summary")[n], slices).alias(n) for n, m in measures.items()]
+        carried = [
+            m.carry(F.col("_summary")[name], slices).alias(name) for name, m in measures.items()
+        ]
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
 
 

@@ -20,11 +20,11 @@ def with_session_numbers(
 ) -> DataFrame:
     """Add ``session_no``, which starts at 1 per key and rises after a pause longer than ``gap``.
 
-    ``order`` names a time column without nulls and a unique id.
+    ``order`` names a time column without nulls and an id. Copies of an event are dropped.
     """
     time = order[0]
     return (
-        Sequences.of(events, keys, order)
+        Sequences.of_distinct(events, keys, order)
         .add(_previous_time=Previous(F.col(time)))
         .add(session_no=RunningSum(_starts_session(time, gap).cast("int")))
         .rows.drop("_previous_time")
@@ -37,13 +37,14 @@ def count_paths(
     """Count each run of three consecutive ``step`` values inside a session.
 
     Returns ``first``, ``second`` and ``third``, the path's ``n_occurrences``, the ``n_sessions``
-    that hold it, and ``next_share``: how often ``third`` is what follows the first two.
+    that hold it, and ``next_share``: how often ``third`` is what follows the first two. Copies of
+    an event count once.
     """
     time = order[0]
     starts = _starts_session(time, gap)
     step_before = F.when(~starts, F.col("_previous_step"))
     occurrences = (
-        Sequences.of(events.where(present(step)), keys, order)
+        Sequences.of_distinct(events.where(present(step)), keys, order)
         .add(_previous_time=Previous(F.col(time)), _previous_step=Previous(F.col(step)))
         .add(_session_no=RunningSum(starts.cast("int")), _first=Previous(step_before))
         .rows.select(

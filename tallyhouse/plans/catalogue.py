@@ -12,7 +12,14 @@ from tallyhouse.operators.baskets import co_occurrences
 from tallyhouse.operators.periods import join_periods, period_totals
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.timeseries import resample_daily, weekly_bars
-from tallyhouse.sources.catalog import EVENT_ORDER, TICK_ORDER, of_type, read_events, read_table
+from tallyhouse.sources.catalog import (
+    EVENT_ORDER,
+    TICK_ORDER,
+    of_type,
+    read_deliveries,
+    read_events,
+    read_table,
+)
 from tallyhouse.sources.scratch import materialize
 
 PROMOTION_BOUNDS = ("starts_ts", "ends_ts")
@@ -60,7 +67,7 @@ def asof_join(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> Data
 
     A tick whose price lookup failed still counts as the current one.
     """
-    views = read_events(spark, data_dir, "product_id", "event_ts", where=of_type("view"))
+    views = read_deliveries(spark, data_dir, "product_id", "event_ts", where=of_type("view"))
     ticks = read_table(spark, data_dir, "price_ticks")
     max_age = timedelta(days=max_age_days)
     return join_asof(views, ticks, ["product_id"], EVENT_ORDER, TICK_ORDER, max_age)

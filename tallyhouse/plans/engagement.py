@@ -18,7 +18,14 @@ from tallyhouse.operators.sessions import count_paths, daily_peak_concurrency, w
 from tallyhouse.operators.sketches import daily_sketches, distinct_by_period
 from tallyhouse.operators.skew import spread_if_small
 from tallyhouse.operators.timeseries import hourly_deviations
-from tallyhouse.sources.catalog import EVENT_ORDER, SESSION_GAP, of_type, read_events, read_table
+from tallyhouse.sources.catalog import (
+    EVENT_ORDER,
+    SESSION_GAP,
+    of_type,
+    read_deliveries,
+    read_events,
+    read_table,
+)
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
@@ -73,7 +80,7 @@ EVENT_PROPERTIES_SQL = """
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each account's events into sessions at pauses of over 30 minutes, and total them."""
-    events = read_events(
+    events = read_deliveries(
         spark,
         data_dir,
         "account_id",
@@ -116,7 +123,7 @@ ACCOUNT_SESSIONS_SQL = f"""
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the three-step paths of event types inside sessions, with each last step's share."""
     columns = ["account_id", "event_ts", "event_type"]
-    events = read_events(spark, data_dir, *columns, where=present(*columns))
+    events = read_deliveries(spark, data_dir, *columns, where=present(*columns))
     paths = count_paths(events, ["account_id"], EVENT_ORDER, SESSION_GAP, "event_type")
     return paths.withColumnsRenamed({step: f"{step}_type" for step in ("first", "second", "third")})
 

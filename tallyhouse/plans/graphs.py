@@ -10,7 +10,14 @@ from tallyhouse.operators.hierarchies import find_roots, subtree_totals
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.sequences import Previous, Sequences
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.catalog import EVENT_ORDER, SESSION_GAP, of_type, read_events, read_table
+from tallyhouse.sources.catalog import (
+    EVENT_ORDER,
+    SESSION_GAP,
+    of_type,
+    read_deliveries,
+    read_events,
+    read_table,
+)
 from tallyhouse.sources.scratch import materialize
 
 
@@ -145,8 +152,8 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Scores average 1 and are within 1% of their limit.
     """
     columns = ["device_id", "product_id", "event_ts"]
-    views = read_events(spark, data_dir, *columns, where=of_type("view") & present(*columns))
-    steps = Sequences.of(views, ["device_id"], EVENT_ORDER).add(
+    views = read_deliveries(spark, data_dir, *columns, where=of_type("view") & present(*columns))
+    steps = Sequences.of_distinct(views, ["device_id"], EVENT_ORDER).add(
         came_from=Previous(F.col("product_id")), left_at=Previous(F.col("event_ts"))
     )
     is_step = (F.col("came_from") != F.col("product_id")) & (

@@ -16,6 +16,7 @@ from tallyhouse.sources.catalog import (
     EVENT_ORDER,
     is_deletion,
     of_type,
+    read_deliveries,
     read_events,
     read_table,
 )
@@ -28,7 +29,7 @@ def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int
 
     Purchases without such a visit are totalled under a null campaign.
     """
-    purchases = read_events(
+    purchases = read_deliveries(
         spark, data_dir, "account_id", "event_ts", "amount", where=of_type("purchase")
     )
     visits = read_table(spark, data_dir, "activity_log").where(
@@ -43,7 +44,6 @@ def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int
             string_at("json", "$.campaign").alias("campaign"),
         )
         .where(F.col("campaign") != "")
-        .distinct()
     )
     credited = join_asof(
         purchases,
@@ -81,15 +81,15 @@ def revenue_by_tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame
 
     The tier is null for purchases that were signed out, or by an unknown or deleted account.
     """
-    is_purchase = of_type("purchase") & present("event_ts")
-    purchases = read_events(spark, data_dir, "account_id", "event_ts", "amount", where=is_purchase)
+    purchases = read_deliveries(
+        spark, data_dir, "account_id", "event_ts", "amount", where=of_type("purchase")
+    ).where(present("event_ts"))
     opening_tiers = read_table(spark, data_dir, "accounts").select(
         "account_id", timestamp(date.min).alias("changed_ts"), "tier"
     )
     tiers = (
         read_table(spark, data_dir, "account_updates")
         .select("account_id", *CHANGE_ORDER, F.when(~is_deletion(), F.col("tier")).alias("tier"))
-        .distinct()
         .unionByName(opening_tiers, allowMissingColumns=True)
     )
     tiered = join_asof(purchases, tiers, ["account_id"], EVENT_ORDER, CHANGE_ORDER)

@@ -81,18 +81,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     return table
 
 
-def read_events(
+def read_deliveries(
     spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None
 ) -> DataFrame:
-    """Read ``event_id`` and ``columns`` of the activity log, with each event exactly once.
-
-    The collector delivers at least once, and copies are identical. They are therefore removed
-    after filtering and projecting, where the rows are fewest and narrowest.
-    """
+    """Read ``event_id`` and ``columns`` of the activity log, in which events may have copies."""
     deliveries = read_table(spark, data_dir, "activity_log")
     if where is not None:
         deliveries = deliveries.where(where)
-    return deliveries.select("event_id", *columns).distinct()
+    return deliveries.select("event_id", *columns)
+
+
+def read_events(
+    spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None
+) -> DataFrame:
+    """Like :func:`read_deliveries`, but with each event exactly once.
+
+    Copies are identical, so they can be removed last, where the rows are fewest and narrowest.
+    """
+    return read_deliveries(spark, data_dir, *columns, where=where).distinct()
 
 
 def of_type(event_type: str) -> Column:

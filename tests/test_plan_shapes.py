@@ -43,9 +43,9 @@ def test_top_orders_are_cut_down_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(orders.top_k_overall)
 
 
-@pytest.mark.parametrize("job, shuffles", [(orders.window_metrics, 1), (engagement.sessionize, 2)])
-def test_guarding_against_skew_adds_no_shuffle_without_skew(plan_of, job, shuffles):
-    assert plan_of(job).count("Exchange") == shuffles
+@pytest.mark.parametrize("job", [orders.window_metrics, engagement.sessionize, catalogue.asof_join])
+def test_ordered_jobs_take_a_single_shuffle_without_skew(plan_of, job):
+    assert plan_of(job).count("Exchange") == 1
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sequences import SLICE, LastKnown, Next, Previous, RunningSum, Sequences
-from tallyhouse.operators.skew import SALT, HotKeys, full_lookup_join, is_small, lookup_join
+from tallyhouse.operators.skew import (
+    SALT,
+    HotKeys,
+    collapse_floods,
+    full_lookup_join,
+    is_small,
+    lookup_join,
+)
 from tallyhouse.session import temporary_settings
 from tests.support import assert_same_rows, frame, tuples
 
@@ -97,3 +104,16 @@ def test_measures_equal_plain_windows(spark, either_scale, keys):
     expected = table.withColumns(first_pass).where(kept).select("*", F.lead("total").over(window))
     assert actual.rows.dtypes[:-1] == expected.dtypes[:-1]
     assert_same_rows(actual.rows, tuples(expected))
+
+
+def test_only_floods_of_copies_are_collapsed(spark, at_scale):
+    rows = [(1, None)] * 50 + [(i, "x") for i in range(2, 30)] * 2
+    collapsed = collapse_floods(frame(spark, rows, "id int, note string"), ["id"])
+    assert_same_rows(collapsed, rows[49:])
+
+
+def test_distinct_sequences_count_each_row_once(spark, either_scale):
+    rows = [(key, i) for key in ("hot", None) for i in [None, *range(1, 40)]] + [("rare", 0)]
+    table = frame(spark, rows * 2 + rows[5:6] * 90, "key string, id int")
+    numbered = Sequences.of_distinct(table, ["key"], ["id"]).add(place=RunningSum(F.lit(1)))
+    assert_same_rows(numbered.rows, [(key, i, (i or 0) + 1) for key, i in rows])
