@@ -98,8 +98,9 @@ def payment_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = No
     replaces all three tables.
     """
     work_dir = work_dir or scratch_folder(spark, "payments")
-    parsed = parse_settlement_lines(read_table(spark, data_dir, "payment_lines", verify=True))
-    parsed, is_ok = materialize(parsed, "parsed-lines"), F.col("status") == "ok"
+    lines = read_table(spark, data_dir, "payment_lines", verify=True)
+    parsed = materialize(parse_settlement_lines(lines), "parsed-lines")
+    is_ok = F.col("status") == "ok"
     versions = (
         Sequences.of(parsed.where(is_ok).drop("raw_line"), ["payment_ref"], ["line_id"])
         .add(next_line=Next(F.col("line_id")))
@@ -147,10 +148,7 @@ def daily_metrics_refresh(
         spark, f"{work_dir}/daily_metrics", _daily_metrics(details.read()).schema, ["event_date"]
     )
     for load, deliveries in pending_monthly_loads(feed, "received_ts", summary):
-        seen = Observation()
-        days_seen = F.collect_set(F.col("event_date").cast("string")).alias("days")
-        details.replace_partitions(_account_days(deliveries).observe(seen, days_seen))
-        days = [F.lit(day).cast("date") for day in seen.get["days"]]
+        days = _replace_details(details, _account_days(deliveries))
         touched = F.col("month").isin(*map(month_start, days)) & F.col("event_date").isin(*days)
         metrics = _daily_metrics(details.read().where(touched))
         writers = min(len(days), shuffle_partitions(spark))
@@ -158,6 +156,14 @@ def daily_metrics_refresh(
     return summary.read()
 
 
+def _replace_details(details: PartitionedTable, account_days: DataFrame) -> list[Column]:
+    """Store a load's totals, and return as literals the days that they touch."""
+    seen = Observation()
+    days = F.collect_set(F.col("event_date").cast("string")).alias("days")
+    details.replace_partitions(account_days.observe(seen, days))
+    return [F.lit(day).cast("date") for day in seen.get["days"]]
+
+
 def _account_days(deliveries: DataFrame) -> DataFrame:
     # Copies share their arrival time, so an event never falls into two loads.
     events = deliveries.select(

@@ -97,7 +97,8 @@ def equi_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     order_columns = ["o_orderkey", "o_custkey", "o_orderstatus"]
     line_columns = ["l_orderkey", "l_linenumber", "l_partkey"]
     orders = read_table(spark, data_dir, "orders").select(order_columns)
-    lines = read_table(spark, data_dir, "lineitem").select(line_columns)
+    # A line's place in its file lets even identical lines be salted apart.
+    lines = read_table(spark, data_dir, "lineitem").select(*line_columns, "_metadata.row_index")
     found_in = (
         F.when(F.isnull("o_orderkey"), "line_only")
         .when(F.isnull("l_orderkey"), "order_only")

@@ -116,8 +116,8 @@ class Table:
         committed = self._versions()
         if any(version.load == load for version in committed):
             return
-        number, attempt = int(committed[-1].number) + 1 if committed else 1, uuid4().hex[:12]
-        version = _Version(f"{number:08d}", kind, attempt, load or attempt)
+        number = int(committed[-1].number) + 1 if committed else 1
+        version = _Version(f"{number:08d}", kind, uuid4().hex[:12], load or "unnamed")
         (
             rows.select(*self.schema.names)
             .write.format(self.file_format.name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.folders import qualified
 from tallyhouse.sources.tables import KeyedTable, Table
 
 
@@ -43,16 +44,17 @@ class StreamJob:
         return self.result()
 
 
-def checkpoint_folder(folder: str) -> str:
+def checkpoint_folder(spark: SparkSession, folder: str) -> str:
     """Return where the job that works in ``folder`` keeps its offsets and state."""
-    return f"{folder}/checkpoint"
+    # Spark would escape the spaces in a relative location, and so write to another folder.
+    return qualified(spark, f"{folder}/checkpoint")
 
 
 def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     """Append the stream's rows to a Parquet table through Spark's transactional file sink."""
     spark, path = stream.sparkSession, f"{folder}/table"
     writer = stream.writeStream.format("parquet").options(
-        path=path, checkpointLocation=checkpoint_folder(folder)
+        path=path, checkpointLocation=checkpoint_folder(spark, folder)
     )
     return StreamJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(path))
 
@@ -82,4 +84,4 @@ def once_per_batch(
             apply(batch, load)
 
     writer = stream.writeStream.foreachBatch(process)
-    return writer.option("checkpointLocation", checkpoint_folder(folder))
+    return writer.option("checkpointLocation", checkpoint_folder(ledger.spark, folder))

@@ -1,5 +1,6 @@
 """Aggregating a stream by fixed windows and by sessions of its watermarked ``event_time``."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -58,6 +59,9 @@ def session_totals(
     The job's result also has the sessions that are still open. They are copied from the checkpoint
     to a table of their own rather than forced shut, so the stream can go on and extend them.
     """
+    checkpoint = checkpoint_folder(events.sparkSession, folder)
+    if re.search(r"[\s%?#]", checkpoint):
+        raise ValueError(f"Spark cannot read state from a path that needs escaping: {checkpoint}")
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     sessions = (
         events.groupBy(key, F.session_window("event_time", interval_text(gap)))
@@ -68,7 +72,7 @@ def session_totals(
     still_open = Table(closed.spark, f"{folder}/open_sessions", sessions.schema)
 
     def all_sessions() -> DataFrame:
-        _copy_open_sessions(checkpoint_folder(folder), still_open)
+        _copy_open_sessions(checkpoint, still_open)
         return closed.result().unionByName(still_open.read())
 
     return replace(closed, result=all_sessions, settings={_MERGE_SESSIONS_EARLY: "true"})

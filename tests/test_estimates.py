@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import sketches
 from tallyhouse.plans.engagement import approx_active_accounts
 from tallyhouse.plans.orders import approx_summary
 from tallyhouse.plans.quality import approx_heavy_hitters
@@ -61,3 +63,14 @@ def test_heavy_hitters(spark, shop):
     for name, value, estimate, n_total in reported:
         n, total = truth[name, value]
         assert n_total == total and n >= 0.001 * total and abs(estimate - n) <= 0.001 * total
+
+
+def test_frequent_values_survive_both_levels_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+    # Value -1 holds exactly 0.2% of the rows and -2 just under 0.1%; all the others occur once.
+    slot = F.col("id") % 10_000
+    value = F.when(slot < 20, -1).when(slot < 29, -2).otherwise(F.col("id"))
+    rows = spark.range(1_000_000, numPartitions=10).select(value.alias("value"))
+    ((_, found, estimate, total),) = tuples(sketches.frequent_values(rows, ["value"], 0.002, 0.001))
+    assert (found, total) == (-1, 1_000_000)
+    assert estimate == pytest.approx(2000, abs=1000)

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.models import recommendations, segments
 from tallyhouse.models.forecast import HALF_LIVES_DAYS, ShareForecast
 from tallyhouse.plans.predictions import (
     CUTOFF,
@@ -86,10 +87,10 @@ def test_segments_are_compact(spark, sample_shop):
                count(DISTINCT event_id) FILTER (event_type = 'purchase') AS n_purchases
         FROM activity_log WHERE account_id IS NOT NULL GROUP BY account_id
     """
-    segments = account_segments(spark, sample_shop)
-    assert_matches_sql(segments.drop("segment"), sample_shop, volumes)
+    result = account_segments(spark, sample_shop)
+    assert_matches_sql(result.drop("segment"), sample_shop, volumes)
 
-    table = np.array(tuples(segments.orderBy("n_views", "account_id")))
+    table = np.array(tuples(result.orderBy("n_views", "account_id")))
     points, labels = np.log1p(table[:, 1:5]), table[:, 5]
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
@@ -103,12 +104,19 @@ def test_segments_are_compact(spark, sample_shop):
 def test_few_points_still_fill_as_many_segments_as_they_can(spark, tmp_path, views):
     owners = [account for account, n_views in enumerate(views) for _ in range(n_views)]
     log = [event(i, at(days=1), account_id=account) for i, account in enumerate(owners)]
-    segments = account_segments(spark, write_tables(tmp_path, activity_log=log))
-    labelled = set(tuples(segments.select("n_views", "segment")))
+    result = account_segments(spark, write_tables(tmp_path, activity_log=log))
+    labelled = set(tuples(result.select("n_views", "segment")))
     assert len(labelled) == len(set(views))
     assert {label for _, label in labelled} == set(range(min(5, len(set(views)))))
 
 
+def test_last_attempt_at_segments_leaves_none_empty(spark, monkeypatch):
+    monkeypatch.setattr(segments, "ATTEMPTS", segments.ATTEMPTS[-1:])
+    rows = spark.range(7)
+    model = segments.SegmentModel.fit(rows, [rows["id"] * 1.0], n_segments=6)
+    assert rows.select(model.segment()).distinct().count() == 6
+
+
 def _seen_by_account(shop: str) -> dict[int, set[int]]:
     seen = defaultdict(set)
     for account, product in tuples(run_sql(shop, f"{VIEWS_SQL} AND event_ts < '{CUTOFF}'")):
@@ -142,7 +150,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_shop):
     assert len(ours & viewed_later) > 1.5 * len(popular & viewed_later)
 
 
-def test_accounts_without_related_products_get_popular_ones(spark, at_scale, tmp_path):
+def test_accounts_without_related_products_get_popular_ones(spark, at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_CHUNK", 4)
     # Account 1 has seen everything and account 2 nearly so; the others saw one product each.
     views = [(1, p) for p in range(30)] + [(2, p) for p in range(27)]
     views += [(account, account % 4) for account in range(10, 40)]

@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, repeated batches and late copies, and the state they keep."""
 
+import os
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -95,6 +96,18 @@ def test_batch_that_is_repeated_after_a_stop_counts_once(
     assert_matches_sql(job(spark, awkward_shop, str(tmp_path)), awkward_shop, sql)
 
 
+def test_work_folder_may_be_relative_and_have_spaces(spark, awkward_shop, tmp_path):
+    folder = os.path.relpath(tmp_path / "my work")
+    events = streams.stream_dedup(spark, awkward_shop, folder)
+    assert_matches_sql(events, awkward_shop, streams.UNIQUE_EVENTS_SQL)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["my work"]
+
+
+def test_session_job_refuses_a_folder_whose_state_could_not_be_read(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs escaping"):
+        streams.device_sessions_job(LiveFeed(spark, tmp_path).stream, str(tmp_path / "my work"))
+
+
 def test_late_event_unites_two_open_sessions(spark, tmp_path):
     feed = LiveFeed(spark, tmp_path)
     job = streams.device_sessions_job(feed.stream, str(tmp_path / "job"))
