@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import materialize_measured
 
 MAX_ITERATIONS = 100
 # Iteration stops once no centre moves farther than this; features should be of about unit scale.
-CENTRE_TOLERANCE = 0.005
+CENTRE_TOLERANCE = 0.01
 
 # How to seed the centres and for how long to move them, tried in turn until no segment is empty.
 # The last attempt cannot fail, because its centres stay on distinct points.

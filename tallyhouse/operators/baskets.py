@@ -44,7 +44,8 @@ def co_occurrences(
     support = blocks.select(F.explode("_items").alias("item")).groupBy("item").count()
     described = counted
     for end, name in zip(pair, ("n_a", "n_b")):
-        described = lookup_join(described, support.toDF(end, name), [end], "inner", pair, counted)
+        lookup = support.toDF(end, name)
+        described = lookup_join(described, lookup, [end], row_id=pair, like=counted)
     lift = F.col("n_both") / F.col("n_a") * totals["n_baskets"] / F.col("n_b")
     return described.select(*pair, "n_both", "n_a", "n_b", lift.alias("lift"))
 

@@ -22,12 +22,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def merge_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Merge changes into a table of the same columns; per key the last by ``order`` wins.
+    """Return the rows to upsert into ``stored``: per changed key, its last row by ``order``.
 
-    Keep deletions in the table as marked rows. Then the result is the same however the changes
-    are cut into loads, ordered or repeated, since a late older change cannot revive a key.
+    Both tables have the same columns. Keep deletions in the table as marked rows. Then the result
+    is the same however the changes are cut into loads, ordered or repeated, since a late older
+    change cannot revive a key.
     """
-    return latest_per_key(stored.unionByName(changes), keys, order)
+    affected = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    return latest_per_key(affected.unionByName(changes), keys, order)
 
 
 def validity_periods(

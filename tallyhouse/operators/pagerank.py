@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import present
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import materialize_measured
 
@@ -25,7 +26,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive")
     links, graph = materialize_measured(
-        _with_loops(edges),
+        _with_loops(edges.where(present("source", "target"))),
         "links",
         n_nodes=F.count_if(F.col("source") == F.col("target")),
         weight=F.sum("weight"),

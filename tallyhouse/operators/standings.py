@@ -61,23 +61,24 @@ def _in_one_task_per_key(
 def _spread(
     rows: DataFrame, keys: Sequence[str], order: tuple[str, str], value: str, trailing_days: int
 ) -> DataFrame:
+    """Compute the same columns in slices: by time first, then by value, and from daily totals."""
     row_id, amount, one = order[1], F.col(value), F.lit(1)
     in_time = Sequences.of(rows, keys, order).add(
         position=RunningSum(one), previous_value=Previous(amount), running_total=RunningSum(amount)
     )
 
-    descending = rows.select(*keys, row_id, (-amount).alias(value))
-    ranks = (
-        Sequences.of(descending, keys, [value, row_id])
+    # Equal values share the place of the first of them.
+    first_of_equals = F.when(~amount.eqNullSafe(F.col("_above")), F.col("_place"))
+    by_value = materialize(in_time.rows, "hot-keys").withColumn("_negated", -amount)
+    ranked = (
+        Sequences.of(by_value, keys, ["_negated", row_id])
         .add(_place=RunningSum(one), _above=Previous(amount))
-        .add(value_rank=LastKnown(F.when(~amount.eqNullSafe(F.col("_above")), F.col("_place"))))
-        .rows.select(*keys, row_id, "value_rank")
+        .add(value_rank=LastKnown(first_of_equals))
+        .rows.drop("_negated", "_place", "_above")
     )
 
     trailing = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1 - trailing_days, 0)
-    totals = rows.groupBy(*keys, "_day").agg(
-        F.sum(F.sum(value)).over(trailing).alias("trailing_total")
-    )
-    days = rows.select(*keys, row_id, "_day")
-    trailing_totals = lookup_join(days, totals, [*keys, "_day"], row_id=[row_id]).drop("_day")
-    return in_time.rows.join(ranks, [*keys, row_id]).join(trailing_totals, [*keys, row_id])
+    days = rows.groupBy(*keys, "_day").agg(F.sum(value).alias("_total"))
+    totals = days.select(*keys, "_day", F.sum("_total").over(trailing).alias("trailing_total"))
+    totals = materialize(totals, "trailing-totals")
+    return lookup_join(ranked, totals, [*keys, "_day"], row_id=[row_id], like=rows)

@@ -10,7 +10,7 @@ from tallyhouse.sources.catalog import CHANGE_ORDER, is_deletion, read_table
 from tallyhouse.sources.formats import EXPORT_FORMATS
 from tallyhouse.sources.loads import pending_monthly_loads
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import KeyedTable, Table
 
 PROFILE_COLUMNS = ("display_name", "email", "country", "tier")
 
@@ -19,16 +19,17 @@ def accounts_merge(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Merge the change feed into the stored ``accounts``, in one load per month of arrival.
 
     The table remembers each account's deciding change, deletions included, so changes may arrive
-    late or twice. A rerun takes up the loads that are not finished. Returns the live accounts.
+    late or twice. A load writes only the accounts it touches, and a rerun takes up the loads that
+    are not finished. Returns the live accounts.
     """
     work_dir = work_dir or scratch_folder(spark, "accounts")
     opening = _opening_state(spark, data_dir)
-    table = Table(spark, f"{work_dir}/accounts", opening.schema)
+    table = KeyedTable(spark, f"{work_dir}/accounts", opening.schema, ["account_id"])
     table.replace(opening, "opening")
     feed = read_table(spark, data_dir, "account_updates", verify=True)
     for load, changes in pending_monthly_loads(feed, "received_ts", table):
         changes = changes.select(*opening.columns)
-        table.replace(merge_changes(table.read(), changes, ["account_id"], CHANGE_ORDER), load)
+        table.upsert(merge_changes(table.read(), changes, ["account_id"], CHANGE_ORDER), load)
     live = table.read().where(~is_deletion())
     return live.select("account_id", *PROFILE_COLUMNS, F.col("change_id").alias("last_change_id"))
 
@@ -92,9 +93,8 @@ def format_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None =
     rerun replaces the export.
     """
     work_dir = work_dir or scratch_folder(spark, "account-exports")
-    accounts = (
-        read_table(spark, data_dir, "accounts")
-        .withColumn("created_year", F.year("created_ts"))
+    accounts = read_table(spark, data_dir, "accounts").withColumn(
+        "created_year", F.year("created_ts")
     )
     copies = []
     for file_format in EXPORT_FORMATS:

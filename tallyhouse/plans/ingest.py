@@ -20,7 +20,7 @@ from tallyhouse.sources.settlements import (
     REJECTED,
     parse_settlement_lines,
 )
-from tallyhouse.sources.tables import PartitionedTable, Table
+from tallyhouse.sources.tables import AppendTable, PartitionedTable, Table
 
 EVENT_TYPES = ("visit", "search", "view", "cart", "purchase", "error")
 # An event that seems to have taken longer than this comes from a device with a wrong clock.
@@ -39,8 +39,8 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     is_ok = F.col("status") == "ok"
     valid = events.where(is_ok).drop("status").withColumn("event_date", date_of("event_ts"))
 
-    clean = Table(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
-    quarantine = Table(spark, f"{work_dir}/bad_events", events.schema)
+    clean = AppendTable(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
+    quarantine = AppendTable(spark, f"{work_dir}/bad_events", events.schema)
     _append_new_events(clean, valid, "event_date")
     _append_new_events(quarantine, events.where(~is_ok), "received_ts")
     return (
@@ -62,7 +62,7 @@ def _event_status() -> Column:
     )
 
 
-def _append_new_events(table: Table, events: DataFrame, time: str) -> None:
+def _append_new_events(table: AppendTable, events: DataFrame, time: str) -> None:
     """Append the events that the table lacks, each once, in few and evenly sized files."""
     if table.loads():
         # A copy has the same times as its original, so only that part of the table is searched.

@@ -45,7 +45,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole. Its subclasses add ways to change only a part."""
 
     def __init__(
         self,
@@ -71,13 +71,9 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _BASE, load)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, _DELTA, load)
-
     def read(self) -> DataFrame:
         """Return the table as committed now. Later writes do not change the DataFrame."""
-        return self._read_with_version().select(*self.schema.names)
+        return self._read_with_version(self.live_folders()).select(*self.schema.names)
 
     def live_folders(self) -> list[str]:
         """List the folders that make up the table now, for readers other than this class."""
@@ -94,7 +90,7 @@ class Table:
 
     def _versions(self) -> list[_Version]:
         markers = list_names(self.spark, f"{self.path}/_commits")
-        return [_Version(*marker.split("-", 3)) for marker in markers]
+        return [_Version(*marker.split("-", 3)) for marker in markers if marker[0].isdigit()]
 
     def _live_subfolders(self) -> list[str]:
         """Return the folders that make up the table, relative to it and oldest first."""
@@ -102,9 +98,8 @@ class Table:
         last_base = max((i for i, v in enumerate(versions) if v.kind == _BASE), default=0)
         return [f"{_VERSION}={version.name}" for version in versions[last_base:]]
 
-    def _read_with_version(self) -> DataFrame:
+    def _read_with_version(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(_VERSION, StringType())])
-        folders = self.live_folders()
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema)
@@ -128,6 +123,14 @@ class Table:
         create_marker(self.spark, f"{self.path}/_commits/{version.name}")
 
 
+class AppendTable(Table):
+    """A table that grows by whole loads."""
+
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add ``rows`` to the table."""
+        self._write(rows, _DELTA, load)
+
+
 class PartitionedTable(Table):
     """A table in which a write replaces the partitions it has rows for and keeps the others."""
 
@@ -169,16 +172,20 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or overwrite ``rows``, which must hold each key at most once. Null is a key."""
-        if len(self._live_subfolders()) < self.max_versions:
+        folders = self.live_folders()
+        if len(folders) < self.max_versions:
             self._write(rows, _DELTA, load)
             return
         # Stored version names start with a digit, so this one sorts after all of them.
         incoming = rows.select(*self.schema.names, F.lit("incoming").alias(_VERSION))
-        self._write(self._newest(self._read_with_version().unionByName(incoming)), _BASE, load)
+        everything = self._read_with_version(folders).unionByName(incoming)
+        self._write(self._newest(everything), _BASE, load)
 
     def read(self) -> DataFrame:
         """Return each key's newest row."""
-        return self._newest(self._read_with_version())
+        folders = self.live_folders()
+        rows = self._read_with_version(folders)
+        return self._newest(rows) if len(folders) > 1 else rows.drop(_VERSION)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])

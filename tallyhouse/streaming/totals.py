@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.operators.sequences import RunningSum, Sequences
-from tallyhouse.sources.tables import KeyedTable, Table, empty_table
+from tallyhouse.sources.tables import AppendTable, KeyedTable, empty_table
 from tallyhouse.streaming.sinks import StreamJob, once_per_batch
 
 
@@ -58,7 +58,7 @@ def threshold_alerts(
         F.lit(1).cast("bigint").alias("n_rows"),
         F.lit(False).alias("alerted"),
     )
-    alerts = Table(spark, f"{folder}/table", steps.drop("alerted").schema)
+    alerts = AppendTable(spark, f"{folder}/table", steps.drop("alerted").schema)
     totals = KeyedTable(spark, f"{folder}/totals", steps.drop(*order).schema, [key])
 
     def advance(batch: DataFrame, load: str) -> None:

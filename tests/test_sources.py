@@ -13,7 +13,7 @@ from tallyhouse.sources.catalog import SchemaMismatch, read_table
 from tallyhouse.sources.formats import CSV, EXPORT_FORMATS, JSON
 from tallyhouse.sources.scratch import materialize_measured, shared_folder
 from tallyhouse.sources.settlements import FIELDS, parse_settlement_lines
-from tallyhouse.sources.tables import KeyedTable, PartitionedTable, Table
+from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, Table
 from tests.support import assert_same_rows, frame, tuples, write_rows
 
 
@@ -50,7 +50,7 @@ def test_only_a_single_machine_may_do_without_a_shared_folder(master):
 
 
 def test_table_replaces_appends_and_skips_committed_loads(spark, tmp_path):
-    table = Table(spark, str(tmp_path), pairs(spark).schema)
+    table = AppendTable(spark, str(tmp_path), pairs(spark).schema)
     assert table.read().count() == 0
     table.append(pairs(spark, ("old", 0)), "first")
     before = table.read()
@@ -76,9 +76,17 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [("b", 2)])
 
 
+def test_checksum_files_are_not_taken_for_commits(spark, tmp_path):
+    table = Table(spark, str(tmp_path), pairs(spark).schema)
+    table.replace(pairs(spark, ("a", 1)), "only")
+    (marker,) = (tmp_path / "_commits").glob("0*")
+    marker.with_name(f".{marker.name}.crc").touch()
+    assert table.loads() == ["only"]
+
+
 def test_load_names_cannot_leave_the_table_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="load name"):
-        Table(spark, str(tmp_path), pairs(spark).schema).append(pairs(spark), "../elsewhere")
+        Table(spark, str(tmp_path), pairs(spark).schema).replace(pairs(spark), "../elsewhere")
 
 
 def test_partitioned_table_replaces_only_the_partitions_written(spark, tmp_path):
