@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 
 def present(*names: str) -> Column:
     """Test that none of the columns is null. Unlike ``dropna``, this reaches the scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names), F.lit(True))
+    return reduce(and_, [F.col(name).isNotNull() for name in names]) if names else F.lit(True)

@@ -19,19 +19,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
-def merge_changes(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Return the rows to upsert into ``stored``: per changed key, its last row by ``order``.
-
-    Both tables have the same columns. Keep deletions in the table as marked rows. Then the result
-    is the same however the changes are cut into loads, ordered or repeated, since a late older
-    change cannot revive a key.
-    """
-    affected = stored.join(changes.select(*keys).distinct(), list(keys), "left_semi")
-    return latest_per_key(affected.unionByName(changes), keys, order)
-
-
 def validity_periods(
     changes: DataFrame,
     keys: Sequence[str],

@@ -37,10 +37,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     state = _degrees(links).withColumn("score", 1 + F.col("in_weight") * score_per_weight)
 
     while graph["n_nodes"]:
-        for _ in range(STEPS_PER_PASS):
-            state = _step(state, links, hubs, damping)
         state, sums = materialize_measured(
-            state,
+            _pass(state, links, hubs, damping),
             "scores",
             change=F.max(F.abs(F.col("score") - F.col("previous"))),
             total=F.sum("score"),
@@ -79,16 +77,15 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _step(state: DataFrame, links: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+def _pass(state: DataFrame, links: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+    """Pass the scores along the links ``STEPS_PER_PASS`` times, keeping the last but one too."""
     is_loop = F.col("source") == F.col("target")
     passed = F.when(F.col("weight") > 0, F.col("score") * F.col("weight") / F.col("out_weight"))
-    return (
-        hubs.join(links, state.select("source", "out_weight", "score"))
-        .groupBy("target")
-        .agg(
-            F.max(F.when(is_loop, F.col("out_weight"))).alias("out_weight"),
-            F.max(F.when(is_loop, F.col("score"))).alias("previous"),
-            (1 + damping * F.sum(passed.otherwise(0.0))).alias("score"),
-        )
-        .withColumnRenamed("target", "source")
-    )
+    gathered = [
+        F.max(F.when(is_loop, F.col("out_weight"))).alias("out_weight"),
+        F.max(F.when(is_loop, F.col("score"))).alias("previous"),
+        (1 + damping * F.sum(passed.otherwise(0.0))).alias("score"),
+    ]
+    for _ in range(STEPS_PER_PASS):
+        state = hubs.join(links, state).groupBy(F.col("target").alias("source")).agg(*gathered)
+    return state

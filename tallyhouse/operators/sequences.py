@@ -36,6 +36,8 @@ from tallyhouse.operators.skew import (
     planning_sample,
 )
 
+SMALL_SEQUENCE_SLICES = 16
+
 SLICE = "_slice"
 IS_SLICED = "_is_sliced"
 
@@ -241,11 +243,16 @@ class Sequences:
 
 def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Choose the cut points of the hot keys, if there are any, in a single scan of ``rows``."""
-    spark, small = rows.sparkSession, is_small(rows)
-    if keys and small:
-        return None
-    identity, all_parts = [*keys, *order], n_shares(spark) * PARTS_PER_SHARE
-    rate = 1.0 if small else planning_rate(spark)
+    spark, identity = rows.sparkSession, [*keys, *order]
+    all_parts = n_shares(spark) * PARTS_PER_SHARE
+    if is_small(rows):
+        if keys:
+            return None
+        # A single sequence is always cut, but a few arbitrary rows divide a small one well enough.
+        picks = rows.select(*order).orderBy(F.xxhash64(*order)).limit(SMALL_SEQUENCE_SLICES)
+        return _Cuts.even(picks.withColumn(PARTS, F.lit(SMALL_SEQUENCE_SLICES)), keys, order)
+
+    rate = planning_rate(spark)
     sample = planning_sample(rows.select(*identity), rate, identity).persist()
     try:
         if not keys:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import merge_changes, validity_periods
+from tallyhouse.operators.changes import latest_per_key, validity_periods
 from tallyhouse.sources.catalog import CHANGE_ORDER, is_deletion, read_table
 from tallyhouse.sources.formats import EXPORT_FORMATS
 from tallyhouse.sources.loads import pending_monthly_loads
@@ -18,18 +18,17 @@ PROFILE_COLUMNS = ("display_name", "email", "country", "tier")
 def accounts_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored ``accounts``, in one load per month of arrival.
 
-    The table remembers each account's deciding change, deletions included, so changes may arrive
-    late or twice. A load writes only the accounts it touches, and a rerun takes up the loads that
-    are not finished. Returns the live accounts.
+    A change replaces the stored row only if it is newer, and deletions stay as marked rows. So
+    changes may arrive late or twice, and cannot revive an account. A load writes only the accounts
+    it touches, and a rerun takes up the loads that are not finished. Returns the live accounts.
     """
     work_dir = work_dir or scratch_folder(spark, "accounts")
     opening = _opening_state(spark, data_dir)
-    table = KeyedTable(spark, f"{work_dir}/accounts", opening.schema, ["account_id"])
+    table = KeyedTable(spark, f"{work_dir}/accounts", opening.schema, ["account_id"], CHANGE_ORDER)
     table.replace(opening, "opening")
     feed = read_table(spark, data_dir, "account_updates", verify=True)
     for load, changes in pending_monthly_loads(feed, "received_ts", table):
-        changes = changes.select(*opening.columns)
-        table.upsert(merge_changes(table.read(), changes, ["account_id"], CHANGE_ORDER), load)
+        table.upsert(latest_per_key(changes, ["account_id"], CHANGE_ORDER), load)
     live = table.read().where(~is_deletion())
     return live.select("account_id", *PROFILE_COLUMNS, F.col("change_id").alias("last_change_id"))
 

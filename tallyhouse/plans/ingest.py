@@ -149,19 +149,20 @@ def daily_metrics_refresh(
     )
     for load, deliveries in pending_monthly_loads(feed, "received_ts", summary):
         days = _replace_details(details, _account_days(deliveries))
-        touched = F.col("month").isin(*map(month_start, days)) & F.col("event_date").isin(*days)
+        months = {f"{day[:-2]}01" for day in days}
+        touched = F.col("month").isin(months) & F.col("event_date").isin(days)
         metrics = _daily_metrics(details.read().where(touched))
         writers = min(len(days), shuffle_partitions(spark))
         summary.replace_partitions(metrics.repartition(writers, "event_date"), load)
     return summary.read()
 
 
-def _replace_details(details: PartitionedTable, account_days: DataFrame) -> list[Column]:
-    """Store a load's totals, and return as literals the days that they touch."""
+def _replace_details(details: PartitionedTable, account_days: DataFrame) -> list[str]:
+    """Store a load's totals, and return the days that they touch as ISO dates."""
     seen = Observation()
     days = F.collect_set(F.col("event_date").cast("string")).alias("days")
     details.replace_partitions(account_days.observe(seen, days))
-    return [F.lit(day).cast("date") for day in seen.get["days"]]
+    return list(seen.get["days"])
 
 
 def _account_days(deliveries: DataFrame) -> DataFrame:

@@ -5,11 +5,17 @@ They go through Hadoop with the session's configuration, so they work wherever S
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,8 +31,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # The paths cross into Python as one string, since a call per entry is slow for large folders.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 

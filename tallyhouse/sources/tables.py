@@ -156,6 +156,9 @@ class KeyedTable(Table):
 
     An upsert writes only its own rows, and reading picks each key's newest. Once ``max_versions``
     versions are live, the next upsert folds them into one, so reading stays cheap too.
+
+    The newest row is the one written last, unless ``order`` names columns that decide instead. An
+    upsert then leaves a stored row alone if that row is later by them; nulls are earliest.
     """
 
     def __init__(
@@ -164,10 +167,12 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        order: Sequence[str] = (),
         max_versions: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.order = list(order)
         self.max_versions = max_versions
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
@@ -189,5 +194,6 @@ class KeyedTable(Table):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_values"))
+        recency = F.struct(*self.order, _VERSION)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, recency).alias("_values"))
         return newest.select(*self.keys, "_values.*").select(*self.schema.names)

@@ -106,6 +106,14 @@ def test_keyed_table_upserts_and_keeps_few_versions_live(spark, tmp_path):
         assert len(table.live_folders()) <= 2
 
 
+def test_keyed_table_with_an_order_ignores_older_rows(spark, tmp_path):
+    schema = pairs(spark).schema
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["value"], max_versions=2)
+    for value, expected in [(None, None), (5, 5), (3, 5), (None, 5), (6, 6)]:
+        table.upsert(pairs(spark, ("a", value)))
+        assert_same_rows(table.read(), [("a", expected)])
+
+
 EXPORT_SCHEMA = "id int, first string, time timestamp_ntz, last string, part int"
 
 
