@@ -1 +1,5 @@
-"""DataFrame operators that Spark lacks, or that need care when one key dominates the data."""
+"""DataFrame operators that Spark lacks, or that need care when one key dominates the data.
+
+Operators take column names and know nothing about the shop. They expect times as ``timestamp_ntz``
+and use column names that start with an underscore for their own intermediate values.
+"""

@@ -36,14 +36,14 @@ def join_asof(
     states = right.where(present(*keys, right_time)).select(
         *keys,
         F.col(right_time).alias(left_time),
-        F.col(right_id).alias(left_id),
+        F.col(right_id).alias("_state_id"),
         F.lit(False).alias("_is_left"),
         F.struct(*added).alias("_state"),
     )
     probes = left.withColumn("_is_left", F.lit(True))
     timeline = probes.unionByName(states, allowMissingColumns=True)
     matched = (
-        Sequences.of_distinct(timeline, keys, [left_time, "_is_left", left_id])
+        Sequences.of_distinct(timeline, keys, [left_time, "_is_left", "_state_id", left_id])
         .add(_match=LastKnown(F.col("_state")))
         .rows.where("_is_left")
     )

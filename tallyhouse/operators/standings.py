@@ -24,7 +24,7 @@ def with_standings(
     - ``trailing_total``: the sum over the ``trailing_days`` whole dates that end with the row's.
     - ``value_rank``: 1 plus the number of rows with a greater value.
 
-    Ordinary keys need a single shuffle. Only the rows of hot keys take the longer way round.
+    Ordinary keys need a single shuffle. Only the rows of hot keys take the longer route.
     """
     time, row_id = order
     dated = rows.withColumn("_day", F.unix_date(date_of(time)))

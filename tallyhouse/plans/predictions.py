@@ -1,7 +1,7 @@
 """Jobs that learn from the activity log.
 
 Those that predict take a ``cutoff`` date and learn from the days before it alone, so that their
-output can be judged against what happened next.
+output can be compared with what happened next.
 """
 
 from datetime import date, timedelta

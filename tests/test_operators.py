@@ -77,13 +77,13 @@ def test_period_join_handles_brief_endless_and_far_off_periods(spark, at_scale):
 
 def test_asof_join_takes_one_whole_row_and_respects_its_limits(spark, either_scale):
     probes = [(0, at(hours=0)), (1, at(hours=1)), (2, at(hours=3)), (3, at(hours=3, seconds=1))]
-    states = [(7, at(hours=1), "first"), (8, at(hours=1), None), (9, None, "timeless")]
+    states = [("a", at(hours=1), "first"), ("b", at(hours=1), None), ("c", None, "timeless")]
     left = frame(spark, [*probes, (4, None)], "id int, time timestamp_ntz")
-    right = frame(spark, states, "state int, since timestamp_ntz, label string")
+    right = frame(spark, states, "state string, since timestamp_ntz, label string")
     joined = join_asof(left, right, [], ("time", "id"), ("since", "state"), timedelta(hours=2))
     assert_same_rows(
         joined.select("id", "state", "label"),
-        [(0, None, None), (1, 8, None), (2, 8, None), (3, None, None), (4, None, None)],
+        [(0, None, None), (1, "b", None), (2, "b", None), (3, None, None), (4, None, None)],
     )
     with pytest.raises(ValueError, match="Both sides"):
         join_asof(left, left, [], ("time", "id"), ("time", "id"))
