@@ -9,8 +9,8 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# An affinity is a share of an item's neighbouring views, less this much. What is left of a chance
-# meeting is nothing, and as shares add up to 1, no item is related to more than 1 / this others.
+# An affinity is a share of an item's neighbouring views minus this noise level, which cancels
+# chance meetings. Shares add up to 1, so an item has fewer than 1 / NOISE_SHARE related items.
 NOISE_SHARE = 0.015
 # Added to each item's count of neighbouring views, so that rarely viewed items say less.
 PRIOR_VIEWS = 5

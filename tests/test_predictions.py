@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models import recommendations, segments
 from tallyhouse.models.forecast import HALF_LIVES_DAYS, ShareForecast
@@ -160,6 +161,26 @@ def test_accounts_without_related_products_get_popular_ones(spark, at_scale, tmp
     _assert_complete_lists(tuples(product_recommendations(spark, shop)), _seen_by_account(shop))
 
 
+def test_lists_are_the_exact_top_of_all_unseen_items(spark, either_scale):
+    rng = np.random.default_rng(0)
+    views = [(int(user), int(item)) for user, item in rng.integers(0, [15, 25], size=(90, 2))]
+    viewers = Counter(item for _, item in set(views))
+    affinity = {(a, b): (a + b) % 3 + 1 for a in viewers for b in viewers if rng.random() < 0.04}
+
+    expected = []
+    for user in {user for user, _ in views}:
+        own = [item for viewer, item in views if viewer == user]
+        pull = {b: sum(affinity.get((a, b), 0) for a in own) for b in viewers if b not in own}
+        best = sorted((-total, 0 if total else -viewers[b], b) for b, total in pull.items())[:5]
+        expected += [(user, place, item) for place, (_, _, item) in enumerate(best, start=1)]
+
+    related = F.collect_list(F.struct(F.col("other").alias("item"), "affinity")).alias("related")
+    pairs = [(a, b, value) for (a, b), value in affinity.items()]
+    model = frame(spark, pairs, "item int, other int, affinity bigint").groupBy("item").agg(related)
+    lists = recommendations.recommend(frame(spark, views, "u int, i int"), model, "u", "i", k=5)
+    assert sorted(tuples(lists.drop("score"))) == sorted(expected)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sample_shop):
     views = {(c, day): n for c, day, n in tuples(run_sql(sample_shop, CATEGORY_VIEWS_SQL))}
     forecasts = tuples(demand_forecast(spark, sample_shop))
