@@ -171,8 +171,12 @@ def is_small(rows: DataFrame) -> bool:
     ``spark.sql.autoBroadcastJoinThreshold``. PySpark has no public way to ask for it.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= min(limit, MAX_SMALL_BYTES)
+    return estimated_bytes(rows) <= min(limit, MAX_SMALL_BYTES)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's estimate of a table's size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def n_shares(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 They go through Hadoop with the session's configuration, so they work wherever Spark can write.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -52,6 +54,18 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent`` and remove it after the ``with`` block."""
+    folder = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
     """Set a file's modification time, failing on stores that ignore the request."""
     file_system, location = _locate(spark, path)

@@ -1,14 +1,19 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyhouse.sources.folders import create_temporary_folder
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources.folders import create_temporary_folder, short_lived_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffles behind them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it computes the
     rows once, stores them by column, and gives the optimizer their true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_measured(
@@ -54,3 +56,18 @@ def materialize_measured(
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
+
+
+@contextmanager
+def short_lived_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but give the table's space back when the ``with`` block ends."""
+    spark = rows.sparkSession
+    with short_lived_folder(spark, shared_folder(spark), f"tallyhouse-{label}") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
