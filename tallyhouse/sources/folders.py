@@ -45,6 +45,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its path in full."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return qualified(spark, folder)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the folder that it goes into."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder under ``parent`` that lasts until the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
