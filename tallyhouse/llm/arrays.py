@@ -130,18 +130,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy(), lengths, encoded.dictionary)
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, by_first: bool = False) -> bytes:
     """Compress arrays of non-negative integers into one value for a shuffle or a table.
 
     As Spark rows they would take ten times the space. Each byte of the integers is compressed as
-    a plane of its own, which brings small numbers close to their entropy.
+    a plane of its own, which brings small numbers close to their entropy. ``by_first`` says that
+    the first array mostly ascends, so that its steps are better stored than its values.
     """
+    if by_first:
+        arrays = (np.diff(arrays[0], prepend=0).view(np.uint64), *arrays[1:])
     widths = [(int(array.max(initial=0)).bit_length() + 7) // 8 for array in arrays]
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=6, min_match=7
     )
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
-    header = np.array([len(arrays), *map(len, arrays), *widths], "<u4")
+    header = np.array([len(arrays), by_first, *map(len, arrays), *widths], "<u4")
     chunks = [stream.compress(header.tobytes())]
     for array, width in zip(arrays, widths):
         planes = np.ascontiguousarray(array, "<i8").view(np.uint8)
@@ -154,16 +157,24 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> list[np.ndarray]:
     """Return the arrays given to :func:`pack`, as 64-bit integers."""
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
-    n_arrays = int.from_bytes(data[:4], "little")
-    header = np.frombuffer(data, "<u4", 2 * n_arrays, 4).tolist()
-    arrays, at = [], 4 + 8 * n_arrays
+    n_arrays, by_first = np.frombuffer(data, "<u4", 2).tolist()
+    header = np.frombuffer(data, "<u4", 2 * n_arrays, 8).tolist()
+    arrays, at = [], 8 + 8 * n_arrays
     for length, width in zip(header[:n_arrays], header[n_arrays:]):
         array = np.zeros(length, "<i8")
         for plane in range(width):
             array.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, at)
             at += length
         arrays.append(array)
-    return arrays
+    return [np.cumsum(arrays[0]), *arrays[1:]] if by_first else arrays
+
+
+def pack_by_shard(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Turn rows that are sorted by shard and first column into one ``message`` per ``shard``."""
+    parts = list(runs(shards))
+    messages = [pack(*[column[part] for column in columns], by_first=True) for _, part in parts]
+    schema = pa.schema({"shard": pa.int64(), "message": pa.binary()})
+    return pa.record_batch([[shard for shard, _ in parts], messages], schema=schema)
 
 
 def concatenate(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:

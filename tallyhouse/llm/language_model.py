@@ -162,16 +162,8 @@ def _messages(blocks: DataFrame, column: str, compose: Callable) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch[column]):
-                shards, *columns = compose(*arrays.unpack(packed.as_py()))
-                rows = [
-                    {
-                        "shard": shard,
-                        "block": block,
-                        "message": arrays.pack(*[values[part] for values in columns]),
-                    }
-                    for shard, part in arrays.runs(shards)
-                ]
-                yield pa.RecordBatch.from_pylist(rows)
+                messages = arrays.pack_by_shard(*compose(*arrays.unpack(packed.as_py())))
+                yield messages.add_column(1, "block", pa.repeat(block, len(messages)))
 
     return blocks.select("block", column).mapInArrow(send, _MESSAGE_SCHEMA)
 
@@ -239,7 +231,7 @@ def _tokenise_block(block: pa.RecordBatch) -> pa.RecordBatch:
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
             "tokens": [arrays.pack(words.lengths + 1, codes, places)],
-            "words": [arrays.pack(hashes, np.bincount(places[codes]))],
+            "words": [arrays.pack(hashes, np.bincount(places[codes]), by_first=True)],
             "n_tokens": [len(codes)],
             "n_entries": [len(hashes)],
         }
