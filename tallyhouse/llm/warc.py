@@ -27,7 +27,7 @@ from tallyhouse.llm.corpus import spread, whole_text
 from tallyhouse.llm.files import create_file, open_file
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.folders import list_names, qualified
+from tallyhouse.sources.folders import create_folder, list_names
 from tallyhouse.sources.scratch import materialize
 
 RECORD_SCHEMA = pa.schema(
@@ -90,7 +90,7 @@ def write_warc(
     spark = pages.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    target = qualified(spark, folder)
+    target = create_folder(spark, folder)
     captured = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
