@@ -15,12 +15,7 @@ from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quality import QualityModel, fit_quality_model, score_quality
 from tallyhouse.llm.secret_scan import BASE_RULES, scan_history
-from tallyhouse.llm.sentence_pieces import (
-    PieceCodec,
-    decode_documents,
-    encode_documents,
-    load_codec,
-)
+from tallyhouse.llm.sentence_pieces import PieceCodec, encode_documents, load_codec
 from tallyhouse.llm.simhash import group_near_duplicates
 from tallyhouse.llm.warc import index_pages, read_warc, write_warc
 from tallyhouse.sources.scratch import scratch_folder
@@ -56,7 +51,7 @@ def secret_findings(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Report where each document has passwords, keys and tokens.
 
     ``spans`` lists them as ``kind:start:end``. The three base kinds are also counted, and their
-    spans digested as ``base_sha256``. With the ledger in ``work_dir``, a rerun scans only new texts.
+    spans digested as ``base_sha256``. A rerun with the same ``work_dir`` scans only new texts.
     """
 
     def spans(findings: Column) -> Column:
@@ -91,7 +86,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The labels of the quarter that is ``held_out`` are not learned from.
     """
-    scored = score_quality(read_corpus(spark, data_dir), stored_quality_model(data_dir, spark))
+    scored = score_quality(read_corpus(spark, data_dir), stored_quality_model(spark, data_dir))
     return scored.select(
         "doc_id",
         _has_hidden_label().alias("held_out"),
@@ -101,7 +96,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the lines that repeat an earlier one, or all but a word of it."""
+    """Return every document without the lines that repeat an earlier one, or all but a word."""
     cleaned = remove_repeated_lines(read_corpus(spark, data_dir))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -132,14 +127,8 @@ def tokenised_documents(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    codec = piece_codec(model_path)
-    encoded = encode_documents(read_corpus(spark, data_dir), codec)
-    return decode_documents(encoded, codec, output="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == whole_text()).alias("round_trips"),
-    )
+    encoded = encode_documents(read_corpus(spark, data_dir), piece_codec(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
 
 
 def source_mixture(
@@ -149,7 +138,7 @@ def source_mixture(
     return mix_sources(read_corpus(spark, data_dir), exponent=exponent, epochs=epochs, seed=seed)
 
 
-def stored_quality_model(data_dir: str, spark: SparkSession) -> QualityModel:
+def stored_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Fit the quality model on the stored documents whose labels are not held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~_has_hidden_label())
     return fit_quality_model(read_corpus(spark, data_dir), labels)

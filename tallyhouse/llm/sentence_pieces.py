@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.corpus import in_batches, spread, whole_text
+from tallyhouse.llm.corpus import in_batches, restore_rows, spread, whole_row, whole_text
 from tallyhouse.llm.piece_viterbi import NO_PIECE, PieceViterbi
 
 # How a space is written in a piece.
@@ -143,22 +143,35 @@ def load_codec(model_path: str) -> PieceCodec:
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Return all columns of ``docs`` and ``token_ids``, without marks for the start and end.
+    """Return all columns of ``docs``, ``token_ids``, ``n_tokens`` and ``round_trips``.
 
-    An empty or null text has no tokens. The names of special tokens in a text are ordinary text.
+    The ids are decoded again on the spot, and ``round_trips`` tells whether that gave the text.
+    There are no marks for the start and end, so an empty or null text has no tokens. The names of
+    special tokens in a text are ordinary text.
     """
-    token_ids = in_batches(codec.encode, whole_text(), "array<int>")
-    return spread(docs).withColumn("token_ids", token_ids)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        is_exact = pc.equal(codec.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, is_exact], ["ids", "exact"])
+
+    encoded = in_batches(encode, whole_text(), "struct<ids: array<int>, exact: boolean>")
+    return restore_rows(
+        spread(docs).select(whole_row(), encoded.alias("encoded")),
+        token_ids=F.col("encoded.ids"),
+        n_tokens=F.size("encoded.ids").cast("bigint"),
+        round_trips=F.col("encoded.exact"),
+    )
 
 
-def decode_documents(rows: DataFrame, codec: PieceCodec, output: str = "text") -> DataFrame:
-    """Return all columns of ``rows`` and, as ``output``, the text of their ``token_ids``.
+def decode_documents(rows: DataFrame, codec: PieceCodec) -> DataFrame:
+    """Return all columns of ``rows`` and the ``text`` of their ``token_ids``.
 
     A null list is an empty text, null ids and control tokens stand for nothing, and bytes that are
     not UTF-8 become U+FFFD. A model with byte pieces that does not normalise gives back the encoded
     text exactly, except that the format cannot tell ``SPACE`` from a space.
     """
-    return rows.withColumn(output, in_batches(codec.decode, F.col("token_ids"), "string"))
+    return rows.withColumn("text", in_batches(codec.decode, F.col("token_ids"), "string"))
 
 
 def _split_before_spaces(texts: pa.Array) -> arrays.Words:
