@@ -21,7 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, empty and null ones among them."""
-    scored = score_quality(docs.select(COLUMNS), stored_quality_model(sf_dir, spark))
+    scored = score_quality(docs.select(COLUMNS), stored_quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select(COLUMNS)
 
 
@@ -46,9 +46,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, repeated ones included."""
-    encoded = encode_documents(docs.select(COLUMNS), piece_codec())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips`` to every row, repeated ones included."""
+    return encode_documents(docs.select(COLUMNS), piece_codec())
 
 
 STAGES = [
