@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,24 +17,28 @@ from tallyhouse.session import build_session
 _PARSERS = {int: int, float: float, date: date.fromisoformat, str | None: str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions in ``plans`` that take a session and a folder, by name."""
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Return by name the public functions from a session and a folder to a DataFrame.
+
+    They are looked for in ``modules``, or else in all those of ``plans``.
+    """
+    listed = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     jobs = {}
-    for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(module_info.name)
+    for module in modules or [importlib.import_module(entry.name) for entry in listed]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == module.__name__ and not name.startswith("_")
-            parameters = list(inspect.signature(function).parameters)
-            if is_public and parameters[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(function)
+            takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            if is_public and takes_tables and signature.return_annotation is DataFrame:
                 jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """Make each job a subcommand, with its keyword parameters as options."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the shop's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(*modules).items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -51,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, output, cores = options.pop("job"), options.pop("output"), options.pop("local")
     result = job(build_session(cores), **options)
     if output:
