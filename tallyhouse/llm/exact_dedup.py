@@ -46,8 +46,9 @@ def find_exact_copies(
         F.octet_length(text).alias("n_bytes"),
         F.unhex(F.sha2(text, 256)).alias("sha256"),
     )
+    row = F.monotonically_increasing_id().alias("row")
     rows, largest = materialize_measured(
-        docs.select("doc_id", content.alias("content"), F.monotonically_increasing_id().alias("row")),
+        docs.select("doc_id", content.alias("content"), row),
         "digests",
         run=F.max(F.shiftright("row", _ROW_BITS)),
         offset=F.max(F.col("row") % 2**_ROW_BITS),

@@ -83,8 +83,9 @@ def train_language_model(
     with ExitStack() as tables:
         with _tokenised(docs, block_bytes) as (blocks, size):
             n_word_shards = size["n_entries"] // shard_entries + 1
+            word_counts = partial(_word_messages, n_word_shards, with_counts=True)
             n_words = _build_shards(
-                _messages(blocks, "words", partial(_word_messages, n_word_shards, with_counts=True)),
+                _messages(blocks, "words", word_counts),
                 n_word_shards,
                 f"{folder}/words",
                 partial(_vocabulary_shard, n_word_shards),
@@ -206,7 +207,9 @@ def _replies(questions: DataFrame, folder: str, answer: Callable, load: float) -
     return by_shard.mapInArrow(reply, _MESSAGE_SCHEMA)
 
 
-def _join_replies(blocks: DataFrame, replies: DataFrame, finish: Callable, schema: str) -> DataFrame:
+def _join_replies(
+    blocks: DataFrame, replies: DataFrame, finish: Callable, schema: str
+) -> DataFrame:
     """Apply ``finish`` to each block and the columns of its replies, in the order of the shards."""
 
     def join(block: pa.Table, received: pa.Table) -> pa.Table:
@@ -260,7 +263,8 @@ def _look_up_words(
 ) -> list[np.ndarray]:
     found, is_known = EliasFano(shard["hashes"]).successor(question[0])
     ids, counts = np.full(len(found), NO_WORD), np.zeros(len(found), np.int64)
-    ids[is_known], counts[is_known] = shard["ids"][found[is_known]], shard["counts"][found[is_known]]
+    ids[is_known] = shard["ids"][found[is_known]]
+    counts[is_known] = shard["counts"][found[is_known]]
     return [ids, counts]
 
 

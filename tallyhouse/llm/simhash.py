@@ -34,7 +34,7 @@ def group_near_duplicates(
     """Return ``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
     Words are separated by ASCII white space, and A-Z is read as a-z. A bit of the fingerprint is
-    set if it is set in the XXH64, with seed 42, of more than half of the shingles, repeats included.
+    set if it is set in the XXH64, with seed 42, of over half of the shingles, repeats included.
     A shorter text than a shingle is one shingle. A null text, or one without words, gets 0.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, 0 like any other.
@@ -122,10 +122,9 @@ def _buckets(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFra
     crowd, masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], None
     while masks:
         finer = [_longs(_add_each_block(mask, max_distance + 1)) for mask in masks]
-        members = crowd.select(
-            "fingerprint",
-            F.explode(F.map_from_arrays(_longs(masks), F.array(*finer))[F.col("mask")]).alias("mask"),
-        ).withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        own_finer = F.map_from_arrays(_longs(masks), F.array(*finer))[F.col("mask")]
+        members = crowd.select("fingerprint", F.explode(own_finer).alias("mask"))
+        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded, found = materialize_measured(
             members.groupBy(*bucket)
             .agg(F.count_distinct("fingerprint").alias("size"))

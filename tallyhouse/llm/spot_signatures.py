@@ -120,7 +120,7 @@ def compare_texts(
 ) -> DataFrame:
     """Compare each row's ``text`` with the texts in its columns ``others``, such as its revisions.
 
-    Returns all columns, the text's ``fingerprint``, and for each other column ``<name>_fingerprint``
+    Returns all columns, the text's ``fingerprint``, and per other column ``<name>_fingerprint``
     and ``near_<name>``, which is the :func:`pruned_jaccard` of the two.
     """
     fingerprints = {f"{name}_fingerprint": scheme.of(name) for name in others}
@@ -149,7 +149,8 @@ def match_fingerprints(
     )
     classes = materialize(fingerprints.drop("doc_id").dropDuplicates(["class_id"]), "classes")
     pair = ["class_id", "other_class_id"]
-    candidates = materialize(_candidates(_rarest_signatures(classes, threshold), threshold), "pairs")
+    index = _rarest_signatures(classes, threshold)
+    candidates = materialize(_candidates(index, threshold), "class-pairs")
     others = classes.select(
         F.col("class_id").alias("other_class_id"), F.col("fingerprint").alias("other")
     )

@@ -55,7 +55,8 @@ def documents(spark, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """Build documents from ids and texts, with further columns whose names invite clashes."""
     extras = {name: F.lit("extra") for name in CLASHING_NAMES}
     extras["odd.name"] = F.create_map(F.lit(1), F.lit(2))
-    return frame(spark, rows, "doc_id bigint, text string").repartition(partitions).withColumns(extras)
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    return docs.repartition(partitions).withColumns(extras)
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:

@@ -51,4 +51,5 @@ def test_empty_table(spark):
 
 
 def test_job_matches_its_sql(spark, sample_shop):
-    assert assert_matches_sql(jobs.exact_copies(spark, sample_shop), sample_shop, jobs.EXACT_COPIES_SQL)
+    copies = jobs.exact_copies(spark, sample_shop)
+    assert assert_matches_sql(copies, sample_shop, jobs.EXACT_COPIES_SQL)

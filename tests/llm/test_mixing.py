@@ -12,7 +12,7 @@ from tests.support import frame, tuples
 
 
 def corpus(spark, partitions=3):
-    """Return 9,000 documents of ``big``, 900 twice as long of ``small`` and 100 without a source."""
+    """Return 9,000 documents of ``big``, 900 twice as long of ``small`` and 100 of no source."""
     rows = [(n, "x" * (20 if 9000 <= n < 9900 else 10)) for n in range(10_000)]
     source = F.when(F.col("doc_id") < 9000, "big").when(F.col("doc_id") < 9900, "small")
     return documents(spark, rows, partitions).withColumn("source", source)
@@ -25,9 +25,10 @@ def characters(mixed):
 @pytest.mark.parametrize("rate", [0.01, 1.0, 7.5, 200.0, 201.0, 40_000.0])
 def test_quantiles_invert_the_distribution_function(spark, rate):
     counts = range(int(2 * rate) + 60)
-    below = list(accumulate(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in counts))
+    masses = [math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in counts]
+    below, quantile = list(accumulate(masses)), poisson_quantile(F.col("u"), F.lit(rate))
     uniforms = [(n / 200,) for n in range(1, 200)] + [(1e-7,), (1 - 1e-7,)]
-    drawn = frame(spark, uniforms, "u double").select("u", poisson_quantile(F.col("u"), F.lit(rate)))
+    drawn = frame(spark, uniforms, "u double").select("u", quantile)
     assert all(count == bisect_right(below, u) for u, count in tuples(drawn))
 
 

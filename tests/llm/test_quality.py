@@ -13,7 +13,7 @@ LABELS = "doc_id bigint, quality int"
 
 
 def labelled_rows(n):
-    """Return made-up prose under odd ids, and the same kind deliberately spoiled under even ones."""
+    """Return made-up prose under odd ids, and deliberately spoiled prose under even ones."""
     return [(i, prose(i, 80) if i % 2 else prose(i, 80).replace(" ", "?! ")) for i in range(n)]
 
 
@@ -41,7 +41,8 @@ def test_a_bounded_sample_scores_all_awkward_rows_alike_on_any_partitions(spark)
         docs = documents(spark, rows, partitions)
         model = fit_quality_model(docs, frame(spark, labels, LABELS), max_examples=60)
         assert 59 <= len(model.labels) <= 60
-        return sorted(tuples(score_quality(docs, model).select("doc_id", "text", "score")), key=repr)
+        result = score_quality(docs, model).select("doc_id", "text", "score")
+        return sorted(tuples(result), key=repr)
 
     scored = scores(2)
     assert scored == scores(5) and len(scored) == len(rows)

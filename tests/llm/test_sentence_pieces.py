@@ -70,7 +70,8 @@ def test_random_models_equal_the_librarys(tmp_path, algorithm, seed):
     path = write_model(tmp_path / "model", algorithm, {piece: -draw(1, 9) for piece in pieces})
     texts = ["".join(rng.choices("abc  xé", [5, 5, 5, 1, 1, 1, 1], k=30)) for _ in range(300)]
     library = SentencePieceProcessor(model_file=path)
-    for got, wanted in zip(load_codec(path).encode(pa.array(texts)).to_pylist(), library.encode(texts)):
+    encoded = load_codec(path).encode(pa.array(texts))
+    for got, wanted in zip(encoded.to_pylist(), library.encode(texts)):
         assert library.decode(got) == library.decode(wanted)
         # A unigram model gives one score to the same pieces in another order.
         assert sorted(got) == sorted(wanted) if algorithm == TrainerSpec.UNIGRAM else got == wanted

@@ -51,16 +51,18 @@ def test_comparisons_equal_brute_force(spark, chain_length, spot_distance):
     pairs = [(a, b) for a in texts for b in texts if len(a or "") + len(b or "") < 1000 or a is b]
     pairs += [(prose(n, 100), edited(prose(n, 100), n)) for n in range(30)]
     rows = frame(spark, pairs, "text string, other string").withColumn("fingerprint", F.lit(1))
-    compared = compare_texts(rows, ["other"], 0.5, SpotSignatures(COMMON_WORDS, chain_length, spot_distance))
+    scheme = SpotSignatures(COMMON_WORDS, chain_length, spot_distance)
+    compared = compare_texts(rows, ["other"], 0.5, scheme).withColumn("n", F.size("fingerprint"))
     sets = [[signatures(text, chain_length, spot_distance) for text in pair] for pair in pairs]
     expected = [(*pair, len(a), jaccard(a, b, 0.5)) for pair, (a, b) in zip(pairs, sets)]
-    assert_same_rows(compared.select("text", "other", F.size("fingerprint"), "near_other"), expected)
+    assert_same_rows(compared.select("text", "other", "n", "near_other"), expected)
     assert not runs_python(compared)
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 0.8, 1.0])
 def test_sizes_that_can_match_are_in_neighbouring_partitions(spark, threshold):
-    partition = dict(tuples(spark.range(1, 700).select("id", length_partition(F.col("id"), threshold))))
+    sizes = spark.range(1, 700)
+    partition = dict(tuples(sizes.select("id", length_partition(F.col("id"), threshold))))
     close = [(a, b) for a, b in combinations(partition, 2) if a / b >= threshold]
     assert all(partition[b] - partition[a] <= 1 for a, b in close)
     assert partition[699] - partition[1] > 1

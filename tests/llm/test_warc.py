@@ -52,7 +52,8 @@ def test_records_are_framed_by_length_across_chunks():
 
 def test_folded_headers_and_other_digests_are_understood():
     digest = hashlib.sha256(b"abc").hexdigest()
-    [record] = read(member(b"abc", f"Note: one\r\n two\r\nWARC-Payload-Digest: SHA-256:{digest}\r\n"))
+    headers = f"Note: one\r\n two\r\nWARC-Payload-Digest: SHA-256:{digest}\r\n"
+    [record] = read(member(b"abc", headers))
     assert (record["headers"]["note"], record["payload_digest"]) == ("one two", digest)
     assert "problem" not in record
 
