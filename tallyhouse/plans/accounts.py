@@ -10,7 +10,7 @@ from tallyhouse.sources.catalog import CHANGE_ORDER, is_deletion, read_table
 from tallyhouse.sources.formats import EXPORT_FORMATS
 from tallyhouse.sources.loads import pending_monthly_loads
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import KeyedTable, Table, export
 
 PROFILE_COLUMNS = ("display_name", "email", "country", "tier")
 
@@ -89,7 +89,7 @@ def format_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Export the accounts as Parquet, ORC, CSV and JSON lines, by year, and read them all back.
 
     No value changes on the way, so the result holds the same rows once per ``file_format``. A
-    rerun replaces the export.
+    rerun replaces the export, so that a plain reader of its folder sees each account once.
     """
     work_dir = work_dir or scratch_folder(spark, "account-exports")
     accounts = read_table(spark, data_dir, "accounts").withColumn(
@@ -97,10 +97,9 @@ def format_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
     copies = []
     for file_format in EXPORT_FORMATS:
-        path = f"{work_dir}/accounts_{file_format.name}"
-        export = Table(spark, path, accounts.schema, ["created_year"], file_format)
-        export.replace(accounts)
-        copies.append(export.read().select(F.lit(file_format.name).alias("file_format"), "*"))
+        name = f"accounts_{file_format.name}"
+        copy = export(accounts, work_dir, name, file_format, ["created_year"])
+        copies.append(copy.select(F.lit(file_format.name).alias("file_format"), "*"))
     return reduce(DataFrame.unionByName, copies)
 
 

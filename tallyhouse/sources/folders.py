@@ -27,6 +27,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names of a folder's entries; a missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -76,14 +82,11 @@ def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterato
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove_own_folder(spark, folder)
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time, failing on stores that ignore the request."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_seconds * 1000, -1)
-    if file_system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
-        raise OSError(f"{path} is on a file system that cannot set modification times")
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Only for one that the caller has itself named and created in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -1,7 +1,7 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
@@ -40,13 +40,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return create_temporary_folder(spark, shared_folder(spark), f"tallyhouse-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a scratch table and return them as read back.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it computes the
     rows once, stores them by column, and gives the optimizer their true size.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, label))
+    return _stored(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_measured(
@@ -59,15 +59,17 @@ def materialize_measured(
 
 
 @contextmanager
-def short_lived_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def short_lived_table(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but give the table's space back when the ``with`` block ends."""
     spark = rows.sparkSession
     with short_lived_folder(spark, shared_folder(spark), f"tallyhouse-{label}") as folder:
-        yield _stored(rows, folder)
+        yield _stored(rows, folder, partition_by)
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
+def _stored(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     with temporary_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

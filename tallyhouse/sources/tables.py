@@ -5,28 +5,45 @@ leave a broken table. Here each write goes to a new ``version=...`` folder inste
 only once an empty marker of the same name exists in ``_commits``. A write may carry the name of
 its *load*; a load that is already committed is not written again.
 
-Nothing is ever deleted. :meth:`Table.obsolete_folders` tells a retention job what may go. A table
-may have many readers, but only one writer at a time.
+Only a :class:`KeyedTable` removes anything: long superseded versions that the same object wrote.
+:meth:`Table.obsolete_folders` tells a retention job what else may go. A table may have many
+readers, but only one writer at a time.
 """
 
 import re
+from collections import deque
 from collections.abc import Sequence
-from typing import NamedTuple
+from threading import Lock
+from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.sources.folders import create_marker, list_names
-from tallyhouse.sources.formats import PARQUET, FileFormat
+from tallyhouse.sources.folders import (
+    create_folder,
+    create_marker,
+    exists,
+    list_names,
+    move,
+    remove_own_folder,
+)
+from tallyhouse.sources.formats import FileFormat
+
+# Up to this many values of a key are looked up in the files' indexes; more take a scan.
+MAX_POINT_LOOKUPS = 256
+KEYED_ROWS_PER_PAGE = 1000
+# A reader has this many further folds to finish with the versions that a fold has replaced.
+FOLDS_OF_GRACE = 32
 
 _VERSION = "version"
-_BASE, _DELTA = "base", "delta"
+_BASE, _DELTA, _FOLD = "base", "delta", "fold"
+_EXPORT_MARKER = "_EXPORT"
 
 
 class _Version(NamedTuple):
-    """One write. A base holds the whole table; a delta adds to the versions before it."""
+    """One write. A base is the whole table, a delta adds to it, and foldN replaces the last N."""
 
     number: str
     kind: str
@@ -37,6 +54,74 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return "-".join(self)
 
+    @property
+    def folder(self) -> str:
+        return f"{_VERSION}={self.name}"
+
+
+class _Commits:
+    """A table's commit markers, listed once and then again only if someone else has written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._lock = spark, path, Lock()
+        self.versions: list[_Version] = []
+        self.live: list[_Version] = []
+        self.loads: set[str] = set()
+
+    def current(self) -> Self:
+        if not self.versions or exists(self._spark, self._notice(len(self.versions) + 1)):
+            for marker in list_names(self._spark, f"{self._path}/_commits"):
+                if marker[0].isdigit():
+                    self._note(_Version(*marker.split("-", 3)))
+        return self
+
+    def add(self, version: _Version) -> None:
+        create_folder(self._spark, self._notice(int(version.number)))
+        create_marker(self._spark, f"{self._path}/_commits/{version.name}")
+        self._note(version)
+
+    def _notice(self, number: int) -> str:
+        """A path that exists from just before a commit on, and whose name readers can foresee."""
+        return f"{self._path}/_notices/{number}"
+
+    def _note(self, version: _Version) -> None:
+        with self._lock:
+            if int(version.number) <= len(self.versions):
+                return
+            kept = [] if version.kind == _BASE else self.live
+            if version.kind.startswith(_FOLD):
+                kept = kept[: -int(version.kind.removeprefix(_FOLD))]
+            self.live = [*kept, version]
+            self.versions.append(version)
+            self.loads.add(version.load)
+
+
+def export(
+    rows: DataFrame,
+    parent: str,
+    name: str,
+    file_format: FileFormat,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write a plain folder that any reader can use, and return its rows as read back.
+
+    The folder gets its name only when it is complete. An earlier export is kept under
+    ``_replaced``; any other folder of that name is left alone, and is an error.
+    """
+    spark, target, attempt = rows.sparkSession, f"{parent}/{name}", f"{name}-{uuid4().hex[:12]}"
+    is_rerun = exists(spark, target)
+    if is_rerun and not exists(spark, f"{target}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{target} exists and is not an export")
+    draft = f"{parent}/_drafts/{attempt}"
+    writer = rows.write.format(file_format.name).options(**file_format.write_options)
+    writer.partitionBy(*partition_by).save(draft)
+    create_marker(spark, f"{draft}/{_EXPORT_MARKER}")
+    if is_rerun:
+        move(spark, target, f"{parent}/_replaced/{attempt}")
+    move(spark, draft, target)
+    reader = spark.read.format(file_format.name).options(**file_format.read_options)
+    return reader.schema(rows.schema).load(target).select(*rows.columns)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a table without rows, which the optimizer removes from unions and joins."""
@@ -48,12 +133,7 @@ class Table:
     """A table that is replaced whole. Its subclasses add ways to change only a part."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
         if _VERSION in schema.names:
             raise ValueError(f"The column name '{_VERSION}' is reserved for the table's folders")
@@ -61,11 +141,19 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.file_format = file_format
+        self._commits = _Commits(spark, path)
 
     def loads(self) -> list[str]:
         """Return the names of the committed loads, oldest first."""
-        return [version.load for version in self._versions()]
+        return [version.load for version in self._commits.current().versions]
+
+    def has_load(self, load: str) -> bool:
+        """Tell whether a load is committed, at a cost that does not grow with their number."""
+        return load in self._commits.current().loads
+
+    def n_writes(self) -> int:
+        """Return the number of committed writes."""
+        return len(self._commits.current().versions)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -88,39 +176,29 @@ class Table:
             if name.startswith(f"{_VERSION}=") and name not in live
         ]
 
-    def _versions(self) -> list[_Version]:
-        markers = list_names(self.spark, f"{self.path}/_commits")
-        return [_Version(*marker.split("-", 3)) for marker in markers if marker[0].isdigit()]
-
     def _live_subfolders(self) -> list[str]:
         """Return the folders that make up the table, relative to it and oldest first."""
-        versions = self._versions()
-        last_base = max((i for i, v in enumerate(versions) if v.kind == _BASE), default=0)
-        return [f"{_VERSION}={version.name}" for version in versions[last_base:]]
+        return [version.folder for version in self._commits.current().live]
 
     def _read_with_version(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(_VERSION, StringType())])
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        return reader.options(basePath=self.path, **self.file_format.read_options).load(folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, load: str | None) -> _Version | None:
+        """Write and commit a version, unless its load is committed already."""
         if load is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"A load name may hold letters, digits, '_', '.' and '-': {load!r}")
-        committed = self._versions()
-        if any(version.load == load for version in committed):
-            return
-        number = int(committed[-1].number) + 1 if committed else 1
-        version = _Version(f"{number:08d}", kind, uuid4().hex[:12], load or "unnamed")
-        (
-            rows.select(*self.schema.names)
-            .write.format(self.file_format.name)
-            .options(**self.file_format.write_options)
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{_VERSION}={version.name}")
-        )
-        create_marker(self.spark, f"{self.path}/_commits/{version.name}")
+        if self.has_load(load):
+            return None
+        version = _Version(f"{self.n_writes() + 1:08d}", kind, uuid4().hex[:12], load or "unnamed")
+        self._writer(rows.select(*self.schema.names)).parquet(f"{self.path}/{version.folder}")
+        self._commits.add(version)
+        return version
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_by)
 
 
 class AppendTable(Table):
@@ -130,6 +208,13 @@ class AppendTable(Table):
         """Add ``rows`` to the table."""
         self._write(rows, _DELTA, load)
 
+    def read_as_of(self, load: str) -> DataFrame:
+        """Return the table without what was appended after one of its loads."""
+        live = self._commits.current().live
+        end = [version.load for version in live].index(load) + 1
+        folders = [f"{self.path}/{version.folder}" for version in live[:end]]
+        return self._read_with_version(folders).select(*self.schema.names)
+
 
 class PartitionedTable(Table):
     """A table in which a write replaces the partitions it has rows for and keeps the others."""
@@ -155,7 +240,9 @@ class KeyedTable(Table):
     """A table with one row per key, made for frequent small upserts.
 
     An upsert writes only its own rows, and reading picks each key's newest. Once ``max_versions``
-    versions are live, the next upsert folds them into one, so reading stays cheap too.
+    versions are live, the next upsert folds the recent ones into one, so reading stays cheap too.
+    An older version joins in only if it stands for no more upserts than they do, so the bulk of the
+    table is rewritten ever more rarely.
 
     The newest row is the one written last, unless ``order`` names columns that decide instead. An
     upsert then leaves a stored row alone if that row is later by them; nulls are earliest.
@@ -174,17 +261,44 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.order = list(order)
         self.max_versions = max_versions
+        self._own: set[_Version] = set()
+        self._superseded: deque[set[_Version]] = deque()
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or overwrite ``rows``, which must hold each key at most once. Null is a key."""
-        folders = self.live_folders()
-        if len(folders) < self.max_versions:
+        live = self._commits.current().live
+        if len(live) < self.max_versions:
             self._write(rows, _DELTA, load)
             return
+        ends = [0, *(int(version.number) for version in live)]
+        start = len(live) - 1
+        while start and ends[start] - ends[start - 1] <= ends[-1] + 1 - ends[start]:
+            start -= 1
+        folded = live[start:]
         # Stored version names start with a digit, so this one sorts after all of them.
         incoming = rows.select(*self.schema.names, F.lit("incoming").alias(_VERSION))
-        everything = self._read_with_version(folders).unionByName(incoming)
-        self._write(self._newest(everything), _BASE, load)
+        stored = self._read_with_version([f"{self.path}/{version.folder}" for version in folded])
+        kind = f"{_FOLD}{len(folded)}" if start else _BASE
+        if self._write(self._newest(stored.unionByName(incoming)), kind, load):
+            self._retire(folded)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Return the newest rows of the keys that occur in ``wanted``, which is scanned now.
+
+        Files are sorted by key and have small pages. So for a few values of the first key column,
+        only the pages that may hold them are read.
+        """
+        leading = F.col(self.keys[0])
+        # As text, dates and times pass through Python unchanged.
+        spelled = wanted.select(leading.cast("string")).distinct()
+        values = [row[0] for row in spelled.take(MAX_POINT_LOOKUPS + 1)]
+        stored = self._read_with_version(self.live_folders())
+        if len(values) <= MAX_POINT_LOOKUPS:
+            is_wanted = leading.isin([value for value in values if value is not None])
+            stored = stored.where(is_wanted | leading.isNull() if None in values else is_wanted)
+        key = F.struct(*self.keys)
+        keys = wanted.select(key.alias("_key")).distinct()
+        return self._newest(stored.join(keys, key == F.col("_key"), "left_semi"))
 
     def read(self) -> DataFrame:
         """Return each key's newest row."""
@@ -192,6 +306,22 @@ class KeyedTable(Table):
         rows = self._read_with_version(folders)
         return self._newest(rows) if len(folders) > 1 else rows.drop(_VERSION)
 
+    def _write(self, rows: DataFrame, kind: str, load: str | None) -> _Version | None:
+        if version := super()._write(rows, kind, load):
+            self._own.add(version)
+        return version
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.sortWithinPartitions(*self.keys)
+        return in_order.write.option("parquet.page.row.count.limit", KEYED_ROWS_PER_PAGE)
+
+    def _retire(self, folded: Sequence[_Version]) -> None:
+        self._superseded.append(self._own.intersection(folded))
+        self._own.difference_update(folded)
+        if len(self._superseded) > FOLDS_OF_GRACE:
+            for version in self._superseded.popleft():
+                remove_own_folder(self.spark, f"{self.path}/{version.folder}")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
         recency = F.struct(*self.order, _VERSION)

@@ -20,6 +20,8 @@ def spark():
         # A zone with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "ERROR",
+        # Tests that count scanned rows look their stages up afterwards.
+        "spark.ui.retainedStages": "100000",
     }
     return build_session(local_cores=4, settings=settings)
 
@@ -38,6 +40,8 @@ def either_scale(request, spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

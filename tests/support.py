@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -74,6 +75,26 @@ def stop_at_commit(number: int, committed: bool = False):
         yield
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Yield a function that tells how many rows Spark has read from files since the block began."""
+    context = spark.sparkContext
+    group = uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import tables
 from tallyhouse.sources.catalog import SchemaMismatch, read_table
 from tallyhouse.sources.formats import CSV, EXPORT_FORMATS, JSON
-from tallyhouse.sources.scratch import materialize_measured, shared_folder
+from tallyhouse.sources.scratch import materialize_measured, shared_folder, short_lived_table
 from tallyhouse.sources.settlements import FIELDS, parse_settlement_lines
-from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, Table
-from tests.support import assert_same_rows, frame, tuples, write_rows
+from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, Table, export
+from tests.support import assert_same_rows, frame, rows_scanned, tuples, write_rows
 
 
 def pairs(spark, *rows):
@@ -114,14 +115,59 @@ def test_keyed_table_with_an_order_ignores_older_rows(spark, tmp_path):
         assert_same_rows(table.read(), [("a", expected)])
 
 
+def test_keyed_table_folds_recent_versions_and_removes_its_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDS_OF_GRACE", 1)
+    earlier_run = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"])
+    earlier_run.upsert(pairs(spark, ("first", 0)))
+    (inherited,) = earlier_run.live_folders()
+    table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"], max_versions=3)
+    for n in range(14):
+        table.upsert(pairs(spark, (str(n % 5), n)))
+    expected = [("first", 0), *[(str(n % 5), n) for n in range(9, 14)]]
+    assert_same_rows(earlier_run.read(), expected)
+    assert len(list(tmp_path.glob("_commits/*base*"))) <= 2
+    assert inherited in table.obsolete_folders() and len(table.obsolete_folders()) <= 4
+
+
+def test_looking_up_a_key_reads_a_small_part_of_the_table(spark, tmp_path):
+    stored = spark.range(0, 50_000, numPartitions=2).withColumn("value", F.col("id") * 2)
+    table = KeyedTable(spark, str(tmp_path), stored.schema, ["id"])
+    table.upsert(stored)
+    table.upsert(frame(spark, [(7, 0), (None, 1), (8, 2)], "id bigint, value bigint"))
+    with rows_scanned(spark) as scanned:
+        found = table.look_up(frame(spark, [(7,), (40_000,), (None,), (-1,)], "id bigint"))
+        assert_same_rows(found, [(7, 0), (40_000, 80_000), (None, 1)])
+    assert scanned() < 3 * tables.KEYED_ROWS_PER_PAGE
+    assert table.look_up(spark.range(5000)).count() == 5000
+
+
+def test_a_writer_does_not_list_its_commits_again(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), pairs(spark).schema)
+    table.append(pairs(spark, ("a", 1)), "first")
+    monkeypatch.delattr(tables, "list_names")
+    table.append(pairs(spark, ("b", 2)), "second")
+    assert table.has_load("first") and table.read().count() == 2
+
+
+def test_a_short_lived_table_is_gone_after_its_block(spark):
+    with short_lived_table(spark.range(5), "numbers") as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+
+
 EXPORT_SCHEMA = "id int, first string, time timestamp_ntz, last string, part int"
 
 
 def _assert_round_trip(spark, folder, file_format, rows):
     table = frame(spark, rows, EXPORT_SCHEMA).coalesce(1)
-    export = Table(spark, str(folder), table.schema, ["part"], file_format)
-    export.replace(table)
-    assert_same_rows(export.read(), rows)
+    assert_same_rows(export(table, str(folder), "rows", file_format, ["part"]), rows)
+
+
+def test_export_leaves_a_folder_that_it_did_not_write_alone(spark, tmp_path):
+    (tmp_path / "rows").mkdir()
+    with pytest.raises(FileExistsError):
+        export(pairs(spark), str(tmp_path), "rows", JSON)
 
 
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS, ids=lambda file_format: file_format.name)
