@@ -2,18 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
-from tallyhouse.functions.times import date_of, month_start
+from tallyhouse.functions.times import date_of
 from tallyhouse.operators.sequences import Next, Sequences
-from tallyhouse.operators.skew import collapse_floods
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.catalog import MAX_CLOCK_LEAD, of_type, read_table
 from tallyhouse.sources.loads import pending_monthly_loads
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import (
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    short_lived_table,
+)
 from tallyhouse.sources.settlements import (
     FIELDS,
     PARSED_SETTLEMENT_LINES_SQL,
@@ -35,14 +39,14 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     work_dir = work_dir or scratch_folder(spark, "activity")
     deliveries = read_table(spark, data_dir, "activity_log", verify=True)
-    events = collapse_floods(deliveries, ["event_id"]).withColumn("status", _event_status())
+    events = deliveries.distinct().withColumn("status", _event_status())
     is_ok = F.col("status") == "ok"
-    valid = events.where(is_ok).drop("status").withColumn("event_date", date_of("event_ts"))
-
-    clean = AppendTable(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
-    quarantine = AppendTable(spark, f"{work_dir}/bad_events", events.schema)
-    _append_new_events(clean, valid, "event_date")
-    _append_new_events(quarantine, events.where(~is_ok), "received_ts")
+    with short_lived_table(events, "classified-events", ["status"]) as classified:
+        valid = classified.where(is_ok).drop("status").withColumn("event_date", date_of("event_ts"))
+        clean = AppendTable(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
+        quarantine = AppendTable(spark, f"{work_dir}/bad_events", classified.schema)
+        _append_new_events(clean, valid, "event_date")
+        _append_new_events(quarantine, classified.where(~is_ok), "received_ts")
     return (
         clean.read()
         .withColumn("status", F.lit("ok"))
@@ -63,15 +67,15 @@ def _event_status() -> Column:
 
 
 def _append_new_events(table: AppendTable, events: DataFrame, time: str) -> None:
-    """Append the events that the table lacks, each once, in few and evenly sized files."""
-    if table.loads():
+    """Append those of some distinct events that the table lacks, in few and even files."""
+    if table.n_writes():
         # A copy has the same times as its original, so only that part of the table is searched.
         first, last = events.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
         overlap = table.read().where(F.col(time).between(first, last))
         events = events.join(overlap, "event_id", "left_anti")
     if table.partition_by:
-        events = events.repartitionByRange(*table.partition_by, "event_id")
-    table.append(events.distinct())
+        events = events.hint("rebalance", *table.partition_by)
+    table.append(events)
 
 
 VALIDATED_EVENTS_SQL = """
@@ -135,58 +139,44 @@ def daily_metrics_refresh(
 ) -> DataFrame:
     """Bring ``daily_metrics`` up to date, in one load per month of arrival, and return it.
 
-    Distinct accounts cannot be added up across loads. So each load first stores its totals per
-    day, event type and account in ``account_days``; then only the days it touched are summarised
-    again. A load counts as finished once its summary is committed, and a rerun takes up the rest.
+    Neither distinct events nor distinct accounts can be added up across loads. So a load first adds
+    its new events to the narrow table ``counted_events``, by day; then only the days it touched are
+    summarised again. The input may therefore hold any part of a month, new or seen before. A load
+    counts as finished once its summary is committed, and a rerun takes up the rest.
     """
     work_dir = work_dir or scratch_folder(spark, "daily-metrics")
-    feed = read_table(spark, data_dir, "activity_log", verify=True).where(present("event_ts"))
-    details = PartitionedTable(
-        spark, f"{work_dir}/account_days", _account_days(feed).schema, ["month", "arrival_month"]
+    feed = (
+        read_table(spark, data_dir, "activity_log", verify=True)
+        .where(present("event_ts"))
+        .withColumn("event_date", date_of("event_ts"))
+        .select("received_ts", "event_id", "event_date", "event_type", "account_id", "amount")
     )
+    schema, by_day = feed.drop("received_ts").schema, ["event_date"]
+    counted = AppendTable(spark, f"{work_dir}/counted_events", schema, by_day)
     summary = PartitionedTable(
-        spark, f"{work_dir}/daily_metrics", _daily_metrics(details.read()).schema, ["event_date"]
+        spark, f"{work_dir}/daily_metrics", _daily_metrics(feed).schema, by_day
     )
     for load, deliveries in pending_monthly_loads(feed, "received_ts", summary):
-        days = _replace_details(details, _account_days(deliveries))
-        months = {f"{day[:-2]}01" for day in days}
-        touched = F.col("month").isin(months) & F.col("event_date").isin(days)
-        metrics = _daily_metrics(details.read().where(touched))
+        events, touched = materialize_measured(
+            deliveries.drop("received_ts").distinct(),
+            "load",
+            days=F.collect_set(F.col("event_date").cast("string")),
+        )
+        days = list(touched["days"])
+        earlier = counted.read().where(F.col("event_date").isin(days))
+        new = events.join(earlier, "event_id", "left_anti")
+        counted.append(new.hint("rebalance", *by_day), load)
+        metrics = _daily_metrics(earlier.unionByName(new))
         writers = min(len(days), shuffle_partitions(spark))
-        summary.replace_partitions(metrics.repartition(writers, "event_date"), load)
+        summary.replace_partitions(metrics.repartition(writers, *by_day), load)
     return summary.read()
 
 
-def _replace_details(details: PartitionedTable, account_days: DataFrame) -> list[str]:
-    """Store a load's totals, and return the days that they touch as ISO dates."""
-    seen = Observation()
-    days = F.collect_set(F.col("event_date").cast("string")).alias("days")
-    details.replace_partitions(account_days.observe(seen, days))
-    return list(seen.get["days"])
-
-
-def _account_days(deliveries: DataFrame) -> DataFrame:
-    # Copies share their arrival time, so an event never falls into two loads.
-    events = deliveries.select(
-        "event_id",
-        month_start("received_ts").alias("arrival_month"),
-        date_of("event_ts").alias("event_date"),
-        "event_type",
-        "account_id",
-        "amount",
-    ).distinct()
-    return (
-        events.groupBy("arrival_month", "event_date", "event_type", "account_id")
-        .agg(F.count("*").alias("n_events"), money_total("amount").alias("amount_total"))
-        .withColumn("month", month_start("event_date"))
-    )
-
-
-def _daily_metrics(account_days: DataFrame) -> DataFrame:
-    return account_days.groupBy("event_date", "event_type").agg(
-        F.sum("n_events").alias("n_events"),
+def _daily_metrics(events: DataFrame) -> DataFrame:
+    return events.groupBy("event_date", "event_type").agg(
+        F.count("*").alias("n_events"),
         F.count_distinct("account_id").alias("n_accounts"),
-        money_total("amount_total").alias("amount_total"),
+        money_total("amount").alias("amount_total"),
     )
 
 

@@ -1,27 +1,36 @@
 """Cutting a feed into loads that can be applied, and recorded, one at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_start, timestamp
 from tallyhouse.sources.tables import Table
 
 
+def content_name(columns: Sequence[str]) -> Column:
+    """Aggregate rows into a name that changes with their values, but not with their order."""
+    # The hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    total = F.pmod(F.sum(row_hash.cast("decimal(38,0)")), F.lit(10**18))
+    return F.concat_ws("-", F.count("*"), total)
+
+
 def pending_monthly_loads(
     feed: DataFrame, arrival: str, target: Table
 ) -> Iterator[tuple[str, DataFrame]]:
     """Yield the name and rows of each calendar month of ``arrival`` that ``target`` still lacks.
 
-    The name includes the month's row count. A month that has grown since it was loaded therefore
-    comes up again in full, and applying it must be safe to repeat.
+    A load is named after its content. So a month comes up again whenever the feed has other rows
+    for it, be they more, fewer or different ones. Applying it must add to what is stored, and must
+    be safe for rows that were applied before.
     """
-    finished = set(target.loads())
-    for first_day, n_rows in sorted(feed.groupBy(month_start(arrival)).count().collect()):
-        name = f"{first_day:%Y-%m}-{n_rows}-rows"
-        if name not in finished:
+    months = feed.groupBy(month_start(arrival)).agg(content_name(feed.columns))
+    for first_day, content in sorted(months.collect()):
+        name = f"{first_day:%Y-%m}-{content}"
+        if not target.has_load(name):
             next_first_day = (first_day + timedelta(days=31)).replace(day=1)
             since, until = timestamp(first_day), timestamp(next_first_day)
             yield name, feed.where((F.col(arrival) >= since) & (F.col(arrival) < until))

@@ -114,3 +114,32 @@ def test_refresh_rewrites_only_touched_days_and_reloads_a_month_that_grew(spark,
         assert len(_commits(work / "daily_metrics")) == run + 1
     days = sorted(day.name for day in _last_version(work / "daily_metrics").glob("event_date=*"))
     assert days == ["event_date=2024-01-31", "event_date=2024-02-03"]
+
+
+def test_merge_applies_a_new_delivery_of_the_same_size(spark, tmp_path):
+    for account in (1, 2):
+        deletion = (account, account, "D", at(days=account), at(days=account))
+        tables = {"accounts": [(1,), (2,), (3,)], "account_updates": [deletion]}
+        shop = write_tables(tmp_path / f"run-{account}", **tables)
+        result = accounts.accounts_merge(spark, shop, str(tmp_path / "work"))
+    assert tuples(result.select("account_id")) == [(3,)]
+
+
+def test_refresh_adds_equally_sized_partial_and_overlapping_deliveries(spark, tmp_path):
+    log = [event(i, at(days=i), event_ts=at(days=i % 2), account_id=i % 3) for i in range(6)]
+    for run, part in enumerate([log[:2], log[2:4], log[4:5], log[3:]]):
+        shop = write_tables(tmp_path / f"run-{run}", activity_log=part)
+        summary = ingest.daily_metrics_refresh(spark, shop, str(tmp_path / "work"))
+    whole = write_tables(tmp_path / "whole", activity_log=log)
+    assert_matches_sql(summary, whole, ingest.DAILY_METRICS_SQL)
+
+
+def test_plain_readers_see_each_account_once_after_a_second_export(spark, tmp_path):
+    for run, rows in enumerate([[(1, at(days=-400)), (2, at())], [(2, at()), (3, at())]]):
+        shop = write_tables(tmp_path / f"run-{run}", accounts=rows)
+        accounts.format_roundtrip(spark, shop, str(tmp_path / "work"))
+    for name in ("parquet", "orc", "csv", "json"):
+        folder = tmp_path / "work" / f"accounts_{name}"
+        plain = spark.read.format(name).options(header=True, inferSchema=True).load(str(folder))
+        assert_same_rows(plain.select("account_id"), [(2,), (3,)])
+        assert [entry.name for entry in folder.glob("*=*")] == ["created_year=2024"]
