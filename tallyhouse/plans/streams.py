@@ -5,18 +5,17 @@ and returns a job that can be started with any trigger. The function after it ru
 replay of the stored table until it has caught up, and returns the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
-from tallyhouse.functions.times import date_of
-from tallyhouse.operators.skew import collapse_floods
+from tallyhouse.functions.times import date_of, epoch_micros
 from tallyhouse.sources.catalog import SESSION_GAP, TICK_ORDER, of_type, read_table
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.events import (
@@ -25,7 +24,7 @@ from tallyhouse.streaming.events import (
     first_deliveries,
     timely_events,
 )
-from tallyhouse.streaming.joins import join_within
+from tallyhouse.streaming.joins import SHARED_CLOCK, join_within
 from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.sinks import StreamJob, append_to_table, upsert_into_table
 from tallyhouse.streaming.totals import accumulate, threshold_alerts
@@ -142,7 +141,7 @@ def viewed_purchases_job(events: DataFrame, folder: str) -> StreamJob:
         F.col("cause.event_ts").alias("view_ts"),
         F.col("effect.event_ts").alias("purchase_ts"),
     )
-    return append_to_table(pairs, folder)
+    return replace(append_to_table(pairs, folder), settings=SHARED_CLOCK)
 
 
 def stream_interval_join(
@@ -208,7 +207,7 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep a table of current prices up to date from the out-of-order tick stream."""
     ticks = read_table(spark, data_dir, "price_ticks")
-    return _backfill(latest_prices_job, ticks, work_dir, order=["tick_id"])
+    return _backfill(latest_prices_job, ticks, work_dir, position=F.col("tick_id"))
 
 
 LATEST_PRICES_SQL = """
@@ -266,7 +265,7 @@ DAILY_CATEGORY_REVENUE_SQL = """
 
 def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Read the activity log with its arrival order and ``columns``, or else with all columns."""
-    log = collapse_floods(read_table(spark, data_dir, "activity_log"), ["event_id"])
+    log = read_table(spark, data_dir, "activity_log")
     return log.select(*ARRIVAL_ORDER, *columns) if columns else log
 
 
@@ -274,11 +273,15 @@ def _backfill(
     build_job: Callable[..., StreamJob],
     rows: DataFrame,
     work_dir: str | None,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    position: Column | None = None,
     **static_tables: DataFrame,
 ) -> DataFrame:
-    """Run a job over a replay of ``rows``, in a subfolder of ``work_dir`` named after the job."""
+    """Run a job over a replay of ``rows``, in a subfolder of ``work_dir`` named after the job.
+
+    The rows follow ``position``, by default their time of arrival.
+    """
+    position = epoch_micros("received_ts") if position is None else position
     work_dir = work_dir or scratch_folder(rows.sparkSession, "stream")
     folder = f"{work_dir}/{build_job.__name__.removesuffix('_job')}"
-    feed = replay(rows, order, f"{folder}/replay")
-    return build_job(feed.stream, folder, **static_tables).catch_up(feed.width)
+    feed = replay(rows, position, f"{folder}/replay")
+    return feed.run(build_job(feed.stream, folder, **static_tables))

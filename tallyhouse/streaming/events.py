@@ -4,12 +4,15 @@ The stream's first deliveries must follow ``received_ts``. Copies are identical
 later time: one is either still remembered or already behind the watermark, and dropped both ways.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import to_instant
+from tallyhouse.functions.times import from_instant, to_instant
 from tallyhouse.sources.catalog import MAX_CLOCK_LEAD
 
 ARRIVAL_ORDER = ("received_ts", "event_id")
@@ -17,6 +20,9 @@ MAX_LATENESS = timedelta(hours=2)
 
 # Spark also drops rows that lie exactly on the watermark, which it keeps in milliseconds.
 _WATERMARK_MARGIN = timedelta(seconds=1)
+# Spark's first watermark is the start of 1970, which is also what an unset clock shows. Watermarked
+# columns therefore run this far ahead of the real time, which puts every date from year 1 after it.
+CLOCK_OFFSET = timedelta(days=720_000)
 
 
 def interval_text(duration: timedelta) -> str:
@@ -24,10 +30,38 @@ def interval_text(duration: timedelta) -> str:
     return f"{duration // timedelta(microseconds=1)} microseconds"
 
 
+def to_stream_time(time: str) -> Column:
+    """Return a time in the form that a watermark can be put on."""
+    return to_instant(F.col(time) + F.lit(CLOCK_OFFSET))
+
+
+def from_stream_time(stream_time: str) -> Column:
+    """Invert :func:`to_stream_time`."""
+    return from_instant(stream_time) - F.lit(CLOCK_OFFSET)
+
+
+def thin_copies(events: DataFrame) -> DataFrame:
+    """Drop copies that come close together in one task, without a shuffle and without state.
+
+    Spark's deduplication has no step before its shuffle, so a flood of copies of one event would
+    all reach the same task. After this, about one is left of those that each task has read.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = np.zeros(0, np.int64)
+        for batch in batches:
+            ids, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            firsts, recent = firsts[~np.isin(ids, recent, assume_unique=True)], ids
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    return events.mapInArrow(thin, events.schema)
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Pass each event once, however late it is. Only the latest arrivals are kept in state."""
     return (
-        events.withColumn("_received", to_instant("received_ts"))
+        thin_copies(events)
+        .withColumn("_received", to_stream_time("received_ts"))
         .withWatermark("_received", interval_text(_WATERMARK_MARGIN))
         .dropDuplicates(["event_id", "_received"])
         .drop("_received")
@@ -35,7 +69,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def timely_events(events: DataFrame) -> DataFrame:
-    """Pass each timely event once, and add the watermarked column ``event_time``.
+    """Pass each timely event once, and add its watermarked stream time as ``event_time``.
 
     An event is timely if it happened at most ``MAX_LATENESS`` before it was received, and at most
     ``MAX_CLOCK_LEAD`` after. That depends on the row alone. The watermark trails far enough never
@@ -44,8 +78,8 @@ def timely_events(events: DataFrame) -> DataFrame:
     lateness = F.col("received_ts") - F.col("event_ts")
     delay = MAX_LATENESS + MAX_CLOCK_LEAD + _WATERMARK_MARGIN
     return (
-        events.where(lateness.between(F.lit(-MAX_CLOCK_LEAD), F.lit(MAX_LATENESS)))
-        .withColumn("event_time", to_instant("event_ts"))
+        thin_copies(events.where(lateness.between(F.lit(-MAX_CLOCK_LEAD), F.lit(MAX_LATENESS))))
+        .withColumn("event_time", to_stream_time("event_ts"))
         .withWatermark("event_time", interval_text(delay))
         .dropDuplicates(["event_id", "event_time"])
     )

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import micros
 
+# For two streams that are cut from one ordered feed, so that time has passed for both when it has
+# for either. By default Spark waits for the slower one, and keeps all state while that is quiet.
+SHARED_CLOCK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
 
 def join_within(
     causes: DataFrame, effects: DataFrame, keys: Sequence[str], within: timedelta

@@ -2,60 +2,87 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.folders import list_names, set_modification_time
+from tallyhouse.sources.folders import create_folder, list_names, move
+from tallyhouse.sources.loads import content_name
 from tallyhouse.sources.tables import Table
+from tallyhouse.streaming.sinks import StreamJob
 
-MIN_BATCHES = 3
-# A batch has one file per task. It widens until all tasks have work; only then do files grow, and
-# once they are full the number of batches does.
-MIN_ROWS_PER_FILE = 20_000
-MAX_ROWS_PER_FILE = 1_000_000
+MIN_BATCHES, MAX_BATCHES = 3, 1024
+# A batch widens until all tasks have work; only then do their shares grow, and once those are
+# full the number of batches does.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+_RANGE = "replay_range"
+# The next range will move the watermark on, so no empty batch is needed for that.
+_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A streaming DataFrame, with the number of tasks that one of its batches keeps busy."""
+    """A streaming DataFrame, and the ranges of rows that wait to be delivered to its folder."""
 
     stream: DataFrame
+    waiting: str
+    delivered: str
     width: int
 
+    def run(self, job: StreamJob) -> DataFrame:
+        """Deliver one range at a time to a job on ``stream``, and return the job's result.
+
+        The job runs only between deliveries, so the order owes nothing to the store's clocks or to
+        how it renames a folder.
+        """
+        between_ranges = replace(job, settings={**job.settings, **_MORE_TO_COME})
+        ranges = [name for name in list_names(job.spark, self.waiting) if name.startswith(_RANGE)]
+        for name in ranges:
+            move(job.spark, f"{self.waiting}/{name}", f"{self.delivered}/{name}")
+            if name != ranges[-1]:
+                between_ranges.consume(self.width)
+        return job.catch_up(self.width)
+
 
 def replay(
-    rows: DataFrame, order: Sequence[str], folder: str, min_batches: int = MIN_BATCHES
+    rows: DataFrame, position: Column, folder: str, min_batches: int = MIN_BATCHES
 ) -> Replay:
-    """Stream ``rows``, unchanged, in batches that follow ``order``.
+    """Prepare to stream ``rows``, unchanged, in batches that follow the integer ``position``.
 
-    The rows are laid out in ``folder`` as files of consecutive ranges, which Spark's file source
-    then takes oldest first. A second call reuses the files, so a stopped job can resume. It raises
-    an error if the number of rows has changed, since the new ones would silently be missed.
+    The rows are written to ``folder`` by ranges of about equal size, without a shuffle. A second
+    call goes on where the first one stopped. It raises an error if the rows are different ones,
+    since a job's watermark may already have passed them.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
-    table, load = Table(spark, folder, rows.schema), f"{n_rows}-rows"
+    shares = F.expr(f"array({', '.join(f'{n / MAX_BATCHES}d' for n in range(MAX_BATCHES))})")
+    load, n_rows, quantiles = rows.agg(
+        content_name(rows.columns), F.count("*"), F.percentile_approx(position, shares)
+    ).first()
+
+    width = min(shuffle_partitions(spark), n_rows // (min_batches * MIN_ROWS_PER_TASK) + 2)
+    n_batches = max(min_batches, math.ceil(n_rows / (width * MAX_ROWS_PER_TASK)))
+    cuts = {quantiles[n * MAX_BATCHES // n_batches] for n in range(1, n_batches) if n_rows}
+    name = _range_name(F.col(_RANGE), sorted(cuts))
+    ranged = rows.withColumn(_RANGE, position).withColumn(_RANGE, name)
+    table = Table(spark, f"{folder}/waiting", ranged.schema, [_RANGE])
     if table.loads() not in ([], [load]):
         raise ValueError(f"{folder} holds the replay of a different input; use a new folder")
+    table.replace(ranged, load)
+
+    delivered = create_folder(spark, f"{folder}/delivered")
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    return Replay(reader.parquet(delivered), *table.live_folders(), delivered, width)
+
 
-    width = min(shuffle_partitions(spark), n_rows // (min_batches * MIN_ROWS_PER_FILE) + 2)
-    n_files = width * max(min_batches, math.ceil(n_rows / (width * MAX_ROWS_PER_FILE)))
-    table.replace(rows.repartitionByRange(n_files, *order), load)
-
-    (files_folder,) = table.live_folders()
-    files = [name for name in list_names(spark, files_folder) if name.startswith("part-")]
-    for position, name in enumerate(sorted(files, key=_part_number), start=1):
-        set_modification_time(spark, f"{files_folder}/{name}", position)
-    stream = (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", width)
-        .option("maxFileAge", f"{len(files) + 1}s")
-        .parquet(files_folder)
-    )
-    return Replay(stream, width)
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+def _range_name(position: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """Number the ranges between sorted cuts by a binary search, in names that sort in order."""
+    if not cuts:
+        return F.lit(f"{first:04}")
+    middle = len(cuts) // 2
+    below = _range_name(position, cuts[:middle], first)
+    above = _range_name(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position < cuts[middle], below).otherwise(above)

@@ -36,12 +36,16 @@ class StreamJob:
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all the input that is there now, stop, and return the result."""
+        self.consume(state_partitions)
+        return self.result()
+
+    def consume(self, state_partitions: int | None = None) -> None:
+        """Process all the input that is there now, and stop."""
         query = self.start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result()
 
 
 def checkpoint_folder(spark: SparkSession, folder: str) -> str:
@@ -66,6 +70,11 @@ def upsert_into_table(aggregates: DataFrame, keys: Sequence[str], folder: str) -
     return StreamJob(table.spark, writer, table.read)
 
 
+def batch_load(batch_id: int) -> str:
+    """Return the name under which a batch is committed to a table."""
+    return f"batch-{batch_id}"
+
+
 def once_per_batch(
     stream: DataFrame, folder: str, ledger: Table, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
@@ -76,8 +85,8 @@ def once_per_batch(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        if load in ledger.loads():
+        load = batch_load(batch_id)
+        if ledger.has_load(load):
             # Stateful steps save their state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,6 +1,7 @@
-"""Totals that never close, kept in tables that each batch updates."""
+"""Totals that never close, kept in tables. A batch reads and writes only those of its own keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.operators.sequences import RunningSum, Sequences
-from tallyhouse.sources.tables import AppendTable, KeyedTable, empty_table
+from tallyhouse.sources.tables import AppendTable, KeyedTable, Table, empty_table
 from tallyhouse.streaming.sinks import StreamJob, once_per_batch
 
 
@@ -27,14 +28,10 @@ def accumulate(
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
 
     def add(batch: DataFrame, load: str) -> None:
-        updated = (
-            summarize(batch)
-            .withColumn("_changed", F.lit(True))
-            .unionByName(totals.read(), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.bool_or("_changed").alias("_changed"), *sums)
-        )
-        totals.upsert(updated.where("_changed"), load)
+        with _cached(summarize(batch)) as changes:
+            if changes.count():
+                both = changes.unionByName(totals.look_up(changes))
+                totals.upsert(both.groupBy(*keys).agg(*sums), load)
 
     return StreamJob(spark, once_per_batch(stream, folder, totals, add), totals.read)
 
@@ -44,9 +41,13 @@ def threshold_alerts(
 ) -> StreamJob:
     """Append one alert per key, at the first row that takes its running total above ``limit``.
 
-    Batches must follow ``order``, whose columns have no nulls. An alert has the key, the row's
+    ``order`` names a time and what breaks its ties, without nulls. An alert has the key, the row's
     ``order`` columns, and the ``running_total`` and ``n_rows`` up to and including it.
 
+    Batches need only follow the time. More rows with the newest time may still come and precede
+    those at hand, so these stay *pending* until a later time arrives. The job's result includes the
+    alerts that they would raise; the table gets them once they are certain.
+
     The totals live in a table, not in per-key state, because a stateful function would have to
     gather and sort all of a busy key's rows of a batch in one task.
     """
@@ -60,18 +61,39 @@ def threshold_alerts(
     )
     alerts = AppendTable(spark, f"{folder}/table", steps.drop("alerted").schema)
     totals = KeyedTable(spark, f"{folder}/totals", steps.drop(*order).schema, [key])
+    pending = Table(spark, f"{folder}/pending", steps.schema)
+
+    def outcome_of(rows: DataFrame) -> DataFrame:
+        return _first_crossings(rows, totals.look_up(rows), key, order, limit)
+
+    def raised(outcome: DataFrame) -> DataFrame:
+        return outcome.where(present("alert")).select(key, "alert.*")
 
     def advance(batch: DataFrame, load: str) -> None:
-        batch.persist()
-        outcome = _first_crossings(batch, totals.read(), key, order, limit).persist()
-        try:
-            alerts.append(outcome.where(present("alert")).select(key, "alert.*"), load)
-            totals.upsert(outcome, load)
-        finally:
-            outcome.unpersist()
-            batch.unpersist()
+        with _cached(batch):
+            if (newest := batch.agg(F.max(order[0]).cast("string")).first()[0]) is None:
+                return
+            rows, is_newest = batch.unionByName(pending.read()), F.col(order[0]) >= newest
+            with _cached(outcome_of(rows.where(~is_newest))) as outcome:
+                alerts.append(raised(outcome), load)
+                totals.upsert(outcome, load)
+            pending.replace(rows.where(is_newest), load)
+
+    def all_alerts() -> DataFrame:
+        n_batches = pending.n_writes()
+        certain, likely = alerts.read(), raised(outcome_of(pending.read()))
+        # While a batch is half committed, the pending rows may be in the other tables already.
+        return certain.unionByName(likely) if alerts.n_writes() == n_batches else alerts.read()
+
+    return StreamJob(spark, once_per_batch(steps, folder, pending, advance), all_alerts)
+
 
-    return StreamJob(spark, once_per_batch(steps, folder, totals, advance), alerts.read)
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def _first_crossings(
@@ -79,8 +101,7 @@ def _first_crossings(
 ) -> DataFrame:
     """Return the new totals of the keys in ``steps``, with the ``alert`` that is due, if any."""
     # A key's stored totals become its first step: their order columns are null, which sorts first.
-    openings = stored.join(steps.select(key).distinct(), key, "left_semi")
-    timeline = steps.unionByName(openings, allowMissingColumns=True)
+    timeline = steps.unionByName(stored, allowMissingColumns=True)
     running = Sequences.of(timeline, [key], order, like=steps).add(
         _total=RunningSum(F.col("running_total")), _count=RunningSum(F.col("n_rows"))
     )

@@ -2,21 +2,20 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import from_instant
 from tallyhouse.sources.folders import list_names
-from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.events import interval_text
+from tallyhouse.sources.tables import AppendTable, empty_table
+from tallyhouse.streaming.events import CLOCK_OFFSET, from_stream_time, interval_text
 from tallyhouse.streaming.sinks import (
     StreamJob,
-    append_to_table,
+    batch_load,
     checkpoint_folder,
+    once_per_batch,
     upsert_into_table,
 )
 
@@ -37,12 +36,13 @@ def window_totals(
     Windows overlap if ``slide`` is shorter than ``size``. A window's row appears with its first
     event and is corrected until the watermark passes it, at which point its state is dropped.
     """
-    window = F.window("event_time", interval_text(size), interval_text(slide or size))
+    slide = slide or size
+    window = F.window("event_time", *map(interval_text, (size, slide, CLOCK_OFFSET % slide)))
     totals = events.groupBy(window, *keys).agg(F.struct(*aggregates).alias("_totals"))
     rows = totals.select(
-        from_instant("window.start").alias("window_start"),
+        from_stream_time("window.start").alias("window_start"),
         *keys,
-        from_instant("window.end").alias("window_end"),
+        from_stream_time("window.end").alias("window_end"),
         "_totals.*",
     )
     return upsert_into_table(rows, ["window_start", *keys], folder)
@@ -56,8 +56,9 @@ def session_totals(
     A pause longer than ``gap`` ends a session, and a late event may unite two. A row has the key,
     ``start_ts``, ``end_ts`` and, per named condition, the number of events that meet it.
 
-    The job's result also has the sessions that are still open. They are copied from the checkpoint
-    to a table of their own rather than forced shut, so the stream can go on and extend them.
+    The job's result also has the sessions that are still open. They are read from the checkpoint
+    rather than forced shut, so the stream can go on and extend them. Open and closed sessions are
+    both taken as of the last finished batch, so none is seen twice while it passes between them.
     """
     checkpoint = checkpoint_folder(events.sparkSession, folder)
     if re.search(r"[\s%?#]", checkpoint):
@@ -68,25 +69,26 @@ def session_totals(
         .agg(F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), *counts)
         .drop("session_window")
     )
-    closed = append_to_table(sessions, folder)
-    still_open = Table(closed.spark, f"{folder}/open_sessions", sessions.schema)
+    closed = AppendTable(events.sparkSession, f"{folder}/table", sessions.schema)
 
     def all_sessions() -> DataFrame:
-        _copy_open_sessions(checkpoint, still_open)
-        return closed.result().unionByName(still_open.read())
+        names = list_names(closed.spark, f"{checkpoint}/commits")
+        last_batch = max((int(name) for name in names if name.isdigit()), default=None)
+        if last_batch is None:
+            return empty_table(closed.spark, closed.schema)
+        still_open = _open_sessions(closed.spark, checkpoint, last_batch, closed.schema)
+        return closed.read_as_of(batch_load(last_batch)).unionByName(still_open)
 
-    return replace(closed, result=all_sessions, settings={_MERGE_SESSIONS_EARLY: "true"})
+    writer = once_per_batch(sessions, folder, closed, closed.append)
+    return StreamJob(closed.spark, writer, all_sessions, {_MERGE_SESSIONS_EARLY: "true"})
 
 
-def _copy_open_sessions(checkpoint: str, table: Table) -> None:
-    names = list_names(table.spark, f"{checkpoint}/commits")
-    last_batch = max((int(name) for name in names if name.isdigit()), default=None)
-    if last_batch is None:
-        return
-    state = table.spark.read.format("statestore").option("batchId", last_batch).load(checkpoint)
+def _open_sessions(
+    spark: SparkSession, checkpoint: str, batch_id: int, schema: StructType
+) -> DataFrame:
+    state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint)
     # The state holds the key and the window, then the aggregates in order but without our names.
-    key, *aggregates = table.schema
+    key, *aggregates = schema
     window = state.schema["value"].dataType["session_window"]
     named = F.col("value").cast(StructType([key, window, *aggregates]).toNullable())
-    sessions = state.select(named).select("value.*")
-    table.replace(sessions, f"batch-{last_batch}")
+    return state.select(named).select("value.*").select(*schema.names)

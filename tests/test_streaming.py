@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import streams
 from tallyhouse.sources.catalog import SCHEMAS, read_table
 from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.sinks import StreamJob
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -20,6 +22,7 @@ from tests.support import (
     run_sql,
     stop_at_commit,
     write_rows,
+    write_tables,
 )
 
 
@@ -144,14 +147,71 @@ def test_older_tick_is_counted_but_does_not_replace_a_newer_one(spark, tmp_path)
 def test_replay_delivers_every_row_once_in_several_ordered_batches(spark, tmp_path):
     rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("n"))
     batches = []
-    feed = replay(rows, ["n"], str(tmp_path / "replay"), min_batches=6)
+    feed = replay(rows, F.col("n"), str(tmp_path / "replay"), min_batches=6)
     writer = feed.stream.writeStream.foreachBatch(
         lambda batch, _: batches.append(sorted(row.n for row in batch.collect()))
-    )
-    checkpoint = str(tmp_path / "checkpoint")
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    ).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    feed.run(StreamJob(spark, writer, result=lambda: rows))
     assert len(batches) == 6
     assert [n for batch in batches for n in batch] == list(range(1000))
 
-    with pytest.raises(ValueError, match="different input"):
-        replay(rows.where("n > 0"), ["n"], str(tmp_path / "replay"))
+    for other in (rows.where("n > 0"), rows.withColumn("n", F.col("n") + 1)):
+        with pytest.raises(ValueError, match="different input"):
+            replay(other, F.col("n"), str(tmp_path / "replay"))
+
+
+def test_a_flood_of_copies_is_thinned_before_the_keyed_shuffle(spark, tmp_path):
+    feed = LiveFeed(spark, tmp_path)
+    for n in range(4):
+        feed.deliver([event(0, at())] * 50_000 + [event(n + 1, at())])
+    job = streams.unique_events_job(feed.stream, str(tmp_path / "job"))
+    query = job.start(2, availableNow=True)
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    assert progress.numInputRows == 200_004 and job.result().count() == 5
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 4
+
+
+@pytest.mark.parametrize("first, rest", [("purchase", "view"), ("view", "purchase")])
+def test_join_drops_state_while_one_side_is_quiet(spark, tmp_path, first, rest):
+    feed = LiveFeed(spark, tmp_path)
+    feed.deliver(
+        [event(i, at(days=i), event_type=rest if i else first, product_id=1) for i in range(100)]
+    )
+    assert _rows_in_state(streams.viewed_purchases_job(feed.stream, str(tmp_path / "job"))) <= 3
+
+
+def test_ties_that_are_split_across_batches_raise_no_false_alert(spark, tmp_path):
+    feed = LiveFeed(spark, tmp_path)
+    job = streams.spend_alerts_job(feed.stream, str(tmp_path / "job"))
+    for event_id, day, amount, alerts in [
+        (2, 0, 300, [(2,)]),
+        (1, 0, -100, []),
+        (3, 1, 60, [(3,)]),
+        (4, 2, 1, [(3,)]),
+    ]:
+        feed.deliver([event(event_id, at(days=day), event_type="purchase", amount=Decimal(amount))])
+        assert_same_rows(job.catch_up(1).select("event_id"), alerts)
+
+
+@pytest.mark.parametrize("build_job", EVENT_JOBS)
+def test_events_from_an_unset_clock_are_not_lost(spark, tmp_path, build_job):
+    times = [datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1), at(), at(days=1)]
+    sale = {"product_id": 1, "amount": Decimal(100)}
+    log = [event(i, t, event_type="purchase" if i else "view", **sale) for i, t in enumerate(times)]
+    shop = write_tables(tmp_path / "shop", activity_log=log, products=[], categories=[])
+    feed = LiveFeed(spark, tmp_path)
+    feed.deliver(log)
+    result = _build(spark, build_job, feed, shop).catch_up(1)
+    assert assert_matches_sql(result, shop, EVENT_JOBS[build_job]) > 0
+
+
+def test_a_session_is_seen_once_between_its_table_and_checkpoint_commits(spark, tmp_path):
+    feed = LiveFeed(spark, tmp_path)
+    feed.deliver([event(1, at()), event(2, at(days=9))])
+    job = streams.device_sessions_job(feed.stream, str(tmp_path / "job"))
+    with stop_at_commit(2, committed=True), pytest.raises(StreamingQueryException):
+        job.catch_up(1)
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(job.result().select("start_ts"), [(at(),), (at(days=9),)])
+    assert set(tmp_path.rglob("*")) == files
