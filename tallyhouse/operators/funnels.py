@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, is_small
+from tallyhouse.sources.scratch import materialize
 
 
 def count_funnel(
@@ -29,6 +30,9 @@ def count_funnel(
     """
     time = order[0]
     events = events.where(present(*keys, time) & F.col(step).isin(*steps))
+    if not is_small(events):
+        # Stored by step, so that each step reads only its own events.
+        events = materialize(events.select(*keys, *order, step), "funnel-steps", [step])
     hot = HotKeys.find(events, keys)
 
     def candidates(name: str) -> DataFrame:

@@ -1,13 +1,20 @@
-"""Exact quantiles of groups that are too large for one task."""
+"""Exact quantiles of groups that are too large for one task.
 
-from collections.abc import Sequence
+Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a first
+pass uses a sketch with a guaranteed error to put a narrow bracket around each quantile. The second
+pass merely counts the rows between the brackets, and sorts only the values inside them.
+
+Null is a key like any other. Null values are skipped, and keys without other values give no row.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.sequences import RunningSum, Sequences
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import HotKeys, is_small
 from tallyhouse.sources.scratch import materialize
 
 # The sketch misplaces a value by at most 1 / ACCURACY of the rows; the bracket allows for more.
@@ -16,33 +23,11 @@ BRACKET_MARGIN = 3 / ACCURACY
 
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
-    """Return per key the interpolated ``quantile`` of its non-null values; 0.5 is the median.
-
-    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a
-    first pass uses a sketch with a guaranteed error to put a narrow bracket around the quantile.
-    The second pass merely counts the rows below the bracket, and sorts only the values inside it.
-    Null is a key like any other. Keys without values give no row.
-    """
-    if not 0 <= q <= 1:
-        raise ValueError(f"A quantile lies between 0 and 1, not at {q}")
-    values = rows.where(present(value)).select(F.struct(*keys).alias("_group"), value)
-    brackets = materialize(_brackets(values, value, q), "brackets")
-    below, above = F.col(value) < F.col("_bracket")[0], F.col(value) > F.col("_bracket")[1]
-    # All that lies below the bracket is counted under null, which sorts first.
-    counts = materialize(
-        lookup_join(values, brackets, ["_group"])
-        .where(~above.eqNullSafe(True))
-        .groupBy("_group", "_total", F.when(below, None).otherwise(F.col(value)).alias(value))
-        .count(),
-        "bracketed-values",
-    )
-
+    """Return per key the interpolated ``quantile`` of its values; 0.5 is the median."""
     # The quantile's place in the sorted group, counted from 0, may lie between two rows.
     place, up_to = (F.col("_total") - 1) * float(q), F.col("_up_to")
-    neighbours = (
-        Sequences.of(counts, ["_group"], [value])
-        .add(_up_to=RunningSum(F.col("count")))
-        .rows.where((up_to > F.floor(place)) & (up_to - F.col("count") <= F.ceil(place)))
+    neighbours = _ranked_near(rows, keys, value, [q]).where(
+        (up_to > F.floor(place)) & (up_to - F.col("count") <= F.ceil(place))
     )
     lower, upper, fraction = F.min(value), F.max(value), F.max(place % 1)
     between = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
@@ -50,11 +35,48 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, q: float) -
     return quantiles.select("_group.*", "quantile")
 
 
-def _brackets(values: DataFrame, value: str, q: float) -> DataFrame:
-    """Return each group's ``_total`` and two values between which its quantile must lie.
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Return per key and name the least value that so many percent of its values do not exceed."""
+    ranked = _ranked_near(rows, keys, value, [percent / 100 for percent in percents.values()])
+    reached = [
+        F.min(F.when(F.col("_up_to") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return ranked.groupBy("_group").agg(*reached).select("_group.*", *percents)
+
+
+def _ranked_near(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float]
+) -> DataFrame:
+    """Return the values near the quantiles, with ``count``, ``_up_to`` and ``_total`` rows."""
+    if not all(0 <= q <= 1 for q in quantiles):
+        raise ValueError(f"Quantiles lie between 0 and 1, not at {quantiles}")
+    values = rows.where(present(value)).select(F.struct(*keys).alias("_group"), value)
+    brackets = materialize(_brackets(values, value, sorted(quantiles)), "brackets")
+    hot = HotKeys(["_group"])
+    if not is_small(brackets):
+        hot = HotKeys.by_size(brackets, F.col("_total"), ["_group"])
+
+    # A value between brackets is counted at the start of the next one, which changes no quantile.
+    own, bounds = F.col(value), F.col("_bounds")
+    counted_as = F.when(bounds.isNull(), own)
+    for low in range(0, 2 * len(quantiles), 2):
+        counted_as = counted_as.when(own <= bounds[low + 1], F.greatest(own, bounds[low]))
+    counts = materialize(
+        hot.join(values, brackets).groupBy("_group", "_total", counted_as.alias(value)).count(),
+        "bracketed-values",
+    ).where(present(value))
+    return Sequences.of(counts, ["_group"], [value]).add(_up_to=RunningSum(F.col("count"))).rows
+
+
+def _brackets(values: DataFrame, value: str, quantiles: Sequence[float]) -> DataFrame:
+    """Return each group's ``_total`` and, per quantile, two ``_bounds`` that it must lie between.
 
-    A small group gets no bracket, because there the margin would be less than a few rows.
+    A small group gets none, because there the margin would be less than a few rows.
     """
-    ranks = [max(q - BRACKET_MARGIN, 0.0), min(q + BRACKET_MARGIN, 1.0)]
-    bracket = F.when(F.count("*") >= 2 * ACCURACY, F.percentile_approx(value, ranks, ACCURACY))
-    return values.groupBy("_group").agg(F.count("*").alias("_total"), bracket.alias("_bracket"))
+    margins = (-BRACKET_MARGIN, BRACKET_MARGIN)
+    ranks = [min(max(q + margin, 0.0), 1.0) for q in quantiles for margin in margins]
+    bounds = F.when(F.count("*") >= 2 * ACCURACY, F.percentile_approx(value, ranks, ACCURACY))
+    return values.groupBy("_group").agg(F.count("*").alias("_total"), bounds.alias("_bounds"))

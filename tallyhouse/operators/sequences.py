@@ -25,16 +25,14 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.skew import (
     PARTS,
-    PARTS_PER_SHARE,
     SAMPLED_ROWS_PER_PART,
     HotKeys,
     attach_bounded,
-    collapse_floods,
     is_small,
-    n_shares,
     planning_rate,
     planning_sample,
 )
+from tallyhouse.sources.scratch import materialize
 
 SMALL_SEQUENCE_SLICES = 16
 
@@ -177,7 +175,7 @@ class Sequences:
         ``order`` must leave no ties within a key, and puts nulls first. Without keys, all rows
         form one sequence.
         """
-        cuts = _plan_cuts(rows if like is None else like, keys, order)
+        cuts = _plan_cuts(rows if like is None else like, keys, order, row_id=[*keys, *order])
         return cls(cuts.assign(rows, keys, order) if cuts else rows, keys, order)
 
     @classmethod
@@ -185,9 +183,15 @@ class Sequences:
         """Like ``of(rows.distinct(), ...)``, for rows that tie in ``order`` only if identical.
 
         Copies are neighbours once the rows are sorted, so dropping them takes no extra shuffle.
+        Only the rows of hot keys, which is where a flood of copies would be, are made distinct
+        first. They are stored, so that what they carry between slices costs no scan of the rest.
         """
-        bounded = collapse_floods(rows, [*keys, *order])
-        sequences = cls.of(bounded, keys, order, like=rows.select(*keys, *order).distinct())
+        if cuts := _plan_cuts(rows, keys, order):
+            sliced = cuts.assign(rows, keys, order)
+            hot = materialize(sliced.where(IS_SLICED).distinct(), "hot-rows")
+            ordinary = sliced.where(~F.col(IS_SLICED)).withColumn(IS_SLICED, F.lit(False))
+            rows = hot.unionByName(ordinary)
+        sequences = cls(rows, keys, order)
         position = F.struct(*order)
         is_copy = position.eqNullSafe(F.lag(position).over(sequences._window()))
         marked = sequences._rows.withColumn("_is_copy", is_copy)
@@ -241,10 +245,10 @@ class Sequences:
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _plan_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()
+) -> _Cuts | None:
     """Choose the cut points of the hot keys, if there are any, in a single scan of ``rows``."""
-    spark, identity = rows.sparkSession, [*keys, *order]
-    all_parts = n_shares(spark) * PARTS_PER_SHARE
     if is_small(rows):
         if keys:
             return None
@@ -252,12 +256,14 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
         picks = rows.select(*order).orderBy(F.xxhash64(*order)).limit(SMALL_SEQUENCE_SLICES)
         return _Cuts.even(picks.withColumn(PARTS, F.lit(SMALL_SEQUENCE_SLICES)), keys, order)
 
-    rate = planning_rate(spark)
-    sample = planning_sample(rows.select(*identity), rate, identity).persist()
+    rate = planning_rate(rows.sparkSession)
+    sample = planning_sample(rows.select(*keys, *order), rate, row_id).persist()
     try:
+        hot = HotKeys.in_sample(sample, rate, keys)
+        all_parts = hot.n_parts or SMALL_SEQUENCE_SLICES
         if not keys:
             hot_rows = sample.withColumn(PARTS, F.lit(all_parts))
-        elif hot := HotKeys.in_sample(sample, rate, keys):
+        elif hot:
             hot_rows = hot.tag(sample).where(present(PARTS))
         else:
             return None

@@ -1,9 +1,10 @@
 """Finding the keys that dominate a table, and joining on them without overloading one task.
 
-A key is *hot* if it holds more rows than a fair share of one shuffle partition, so there are never
-more hot keys than partitions. That bound is what makes it safe to broadcast them. They are found
-from a thin sample, but the sample only decides how work is spread: every row is processed, and
-results are the same whichever keys are taken for hot.
+A key is *hot* if it holds more than one *share* of the rows: those of one shuffle partition, or as
+many as one task should have to take if that is fewer. A table has at most ``MAX_SHARES`` shares and
+so at most as many hot keys, which is what makes it safe to broadcast them. They are found from a
+thin sample, but the sample only decides how work is spread: every row is processed, and results are
+the same whichever keys are taken for hot.
 
 Adaptive execution also splits skewed joins, but not full outer joins, joins that feed or follow
 an aggregation on the same key, or windows.
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
@@ -22,12 +23,15 @@ from tallyhouse.session import shuffle_partitions
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
+# A key with more rows than this is split, however small a part of the table it is.
+MAX_TASK_ROWS_SETTING = "spark.tallyhouse.maxKeyRowsPerTask"
+DEFAULT_MAX_TASK_ROWS = 10_000_000
 # However high the broadcast limit is set, a larger table than this does not count as small.
 MAX_SMALL_BYTES = 64 * 2**20
 
 # Parts are hashed to partitions, so several small ones even out better than a single full one.
 PARTS_PER_SHARE = 4
-MAX_SHARES = 4096
+MAX_SHARES = 2**17
 SAMPLED_ROWS_PER_PART = 40
 
 PARTS = "_parts"
@@ -41,6 +45,7 @@ class HotKeys:
     keys: Sequence[str]
     row_id: Sequence[str] = ()
     parts: DataFrame | None = None
+    n_parts: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()) -> Self:
@@ -59,16 +64,24 @@ class HotKeys:
         cls, sample: DataFrame, rate: float, keys: Sequence[str], row_id: Sequence[str] = ()
     ) -> Self:
         """Return the hot keys of a table, given a sample that was taken from it at ``rate``."""
-        spark = sample.sparkSession
-        size, share = F.col("_size"), F.col("_share")
-        sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
+        sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
+        return cls.by_size(sizes, F.col("_size"), keys, row_id)
+
+    @classmethod
+    def by_size(
+        cls, sizes: DataFrame, size: Column, keys: Sequence[str], row_id: Sequence[str] = ()
+    ) -> Self:
+        """Return the hot keys of a table, given one row per key with its number of rows."""
+        spark, share = sizes.sparkSession, F.col("_share")
         hot = (
-            sizes.withColumn("_share", sizes.agg(F.sum(size) / n_shares(spark)).scalar())
-            .where(size > F.greatest(share, F.lit(_min_hot_rows(spark) * rate)))
+            sizes.withColumn("_share", sizes.agg(_share_of(spark, F.sum(size))).scalar())
+            .where(size > F.greatest(share, F.lit(_min_hot_rows(spark))))
             .select(*keys, F.ceil(size / share * PARTS_PER_SHARE).cast("int").alias(PARTS))
         )
-        found = hot.toArrow()
-        return cls(keys, row_id, spark.createDataFrame(found, hot.schema) if len(found) else None)
+        if not len(found := hot.toArrow()):
+            return cls(keys, row_id)
+        parts = spark.createDataFrame(found, hot.schema)
+        return cls(keys, row_id, parts, sum(found[PARTS].to_pylist()))
 
     def __bool__(self) -> bool:
         return self.parts is not None
@@ -142,19 +155,6 @@ def full_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     return joined.where(F.col("_is_fact") | unmatched).drop("_is_fact", PARTS, SALT)
 
 
-def collapse_floods(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """Reduce to one row each group of identical copies that is large enough to be a hot key.
-
-    Other copies stay, and other rows are not shuffled. Use this ahead of a step that removes copies
-    only after its shuffle, where a flood of them would all reach the same task.
-    """
-    floods = HotKeys.find(rows, row_id)
-    if not floods:
-        return rows
-    ordinary, flooded = floods.split(rows)
-    return ordinary.unionByName(flooded.distinct())
-
-
 def spread_if_small(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Deal a small table out to all tasks before costly work on each row.
 
@@ -179,11 +179,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def n_shares(spark: SparkSession) -> int:
-    """Return the number of equal shares of a table; a key with more than one of them is hot."""
-    return min(shuffle_partitions(spark), MAX_SHARES)
-
-
 def planning_rate(spark: SparkSession) -> float:
     """Return the thinnest sampling rate at which the smallest hot key still stands out."""
     return min(1.0, SAMPLED_ROWS_PER_PART / _min_hot_rows(spark))
@@ -216,5 +211,11 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     return rows.select("*", key).join(small, "_key", "left").drop("_key")
 
 
+def _share_of(spark: SparkSession, n_rows: Column) -> Column:
+    per_task = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+    wanted = F.least(n_rows / shuffle_partitions(spark), F.lit(per_task))
+    return F.greatest(wanted, n_rows / MAX_SHARES)
+
+
 def _min_hot_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))

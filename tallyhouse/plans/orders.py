@@ -191,19 +191,29 @@ def subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``total_level`` tells a column that was totalled over from one that is really null: it adds 4
     for the year, 2 for the status and 1 for the priority, so 7 is the grand total.
+
+    A cube would shuffle every order once per level to count customers. Here orders shrink to a row
+    per customer and cell, and are copied to the levels only once a customer's rows are together.
     """
-    dimensions = ["order_year", "o_orderstatus", "o_orderpriority"]
+    dimensions = {"order_year": 4, "o_orderstatus": 2, "o_orderpriority": 1}
+    level = F.col("total_level")
+    totals = [F.sum(name).alias(name) for name in ("n_orders", "total_price")]
+    kept = {
+        name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()
+    }
     return (
         read_table(spark, data_dir, "orders")
         .withColumn("order_year", F.year("o_orderdate"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("n_orders"),
-            F.count_distinct("o_custkey").alias("n_customers"),
-            F.sum(finite("o_totalprice")).alias("total_price"),
-        )
-        .select("total_level", *dimensions, "n_orders", "n_customers", "total_price")
+        .groupBy("o_custkey", *dimensions)
+        .agg(F.count("*").alias("n_orders"), F.sum(finite("o_totalprice")).alias("total_price"))
+        .repartition("o_custkey")
+        .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("o_custkey", level, *dimensions)
+        .agg(*totals)
+        .groupBy(level, *dimensions)
+        .agg(*totals, F.count("o_custkey").alias("n_customers"))
+        .select(level, *dimensions, "n_orders", "n_customers", "total_price")
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sequences import SLICE, LastKnown, Next, Previous, RunningSum, Sequences
 from tallyhouse.operators.skew import (
+    MAX_TASK_ROWS_SETTING,
     SALT,
     HotKeys,
-    collapse_floods,
     full_lookup_join,
     is_small,
     lookup_join,
@@ -106,10 +106,18 @@ def test_measures_equal_plain_windows(spark, either_scale, keys):
     assert_same_rows(actual.rows, tuples(expected))
 
 
-def test_only_floods_of_copies_are_collapsed(spark, at_scale):
-    rows = [(1, None)] * 50 + [(i, "x") for i in range(2, 30)] * 2
-    collapsed = collapse_floods(frame(spark, rows, "id int, note string"), ["id"])
-    assert_same_rows(collapsed, rows[49:])
+def test_a_flood_of_copies_is_collapsed_before_it_is_sorted(spark, at_scale):
+    rows = [(1, 1)] * 500 + [(i, i) for i in range(2, 30)] * 2
+    distinct = Sequences.of_distinct(frame(spark, rows, "key int, id int"), ["key"], ["id"]).rows
+    assert spark.read.parquet(*distinct.inputFiles()).count() == 1
+    assert_same_rows(distinct, list(set(rows)))
+
+
+def test_a_key_is_split_for_its_size_although_it_is_a_small_part_of_the_table(spark):
+    rows = spark.range(4 * N_ROWS).withColumn("key", F.greatest("id", F.lit(200_000)))
+    assert not HotKeys.find(rows, ["key"], ["id"])
+    with temporary_settings(spark, {MAX_TASK_ROWS_SETTING: 100_000}):
+        assert tuples(HotKeys.find(rows, ["key"], ["id"]).parts.select("key")) == [(200_000,)]
 
 
 def test_distinct_sequences_count_each_row_once(spark, either_scale):
