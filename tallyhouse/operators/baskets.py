@@ -23,14 +23,17 @@ def co_occurrences(
 
     The pairs are the result, so a basket of n items gives n(n-1)/2 rows and none is left out. To
     keep that work off any single task, a basket is cut into sorted blocks of at most
-    ``block_size`` items, and each pair of blocks is expanded on its own.
+    ``block_size`` items, and each pair of blocks is expanded on its own. Items carry their counts
+    into the pairs, which therefore pass through a single aggregation and no join.
     """
-    items = lines.where(present(basket, item)).select(basket, item).distinct()
+    items = materialize(lines.where(present(basket, item)).select(basket, item).distinct(), "items")
+    support = items.groupBy(item).agg(F.count("*").alias("_support"))
+    counted = lookup_join(items, support, [item], row_id=[basket, item])
     blocks, totals = materialize_measured(
-        Sequences.of(items, [basket], [item])
+        Sequences.of(counted, [basket], [item], like=items)
         .add(_place=RunningSum(F.lit(1)))
         .rows.groupBy(basket, floor_div(F.col("_place") - 1, block_size).alias("_block"))
-        .agg(F.sort_array(F.collect_list(item)).alias("_items")),
+        .agg(F.sort_array(F.collect_list(F.struct(item, "_support"))).alias("_items")),
         "basket-blocks",
         n_baskets=F.count_if(F.col("_block") == 0),
         n_blocks=F.count("*"),
@@ -38,16 +41,15 @@ def co_occurrences(
     pairs = _pairs_within_blocks(blocks)
     if totals["n_blocks"] > totals["n_baskets"]:
         pairs = pairs.unionByName(_pairs_across_blocks(blocks, basket))
-    pair = ["item_a", "item_b"]
-    counted = materialize(pairs.groupBy(*pair).agg(F.count("*").alias("n_both")), "item-pairs")
-
-    support = blocks.select(F.explode("_items").alias("item")).groupBy("item").count()
-    described = counted
-    for end, name in zip(pair, ("n_a", "n_b")):
-        lookup = support.toDF(end, name)
-        described = lookup_join(described, lookup, [end], row_id=pair, like=counted)
+    a, b = F.col("item_a"), F.col("item_b")
     lift = F.col("n_both") / F.col("n_a") * totals["n_baskets"] / F.col("n_b")
-    return described.select(*pair, "n_both", "n_a", "n_b", lift.alias("lift"))
+    return (
+        pairs.select(a[item], b[item], a["_support"], b["_support"])
+        .toDF("item_a", "item_b", "n_a", "n_b")
+        .groupBy("item_a", "item_b", "n_a", "n_b")
+        .agg(F.count("*").alias("n_both"))
+        .select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+    )
 
 
 def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:

@@ -17,36 +17,25 @@ from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.sequences import RunningSum, Sequences
 from tallyhouse.operators.skew import lookup_join, planning_rate, planning_sample
 
-BINS_PER_PERIOD = 4
-MAX_BINS = 65_536
-
 
 @dataclass(frozen=True)
-class _Bins:
-    """Equally wide bins of epoch microseconds. The outer two also take all that lies beyond."""
+class _Span:
+    """The epoch microseconds between which the bulk of some points lies."""
 
     first: int
     last: int
-    width: int
 
     @classmethod
-    def fit(cls, points: DataFrame, time: str, periods: DataFrame, start: str, end: str) -> Self:
-        """Choose bins such that the average period covers about ``BINS_PER_PERIOD`` of them.
-
-        They span the bulk of the points, so neither a stray date nor a far end stretches them.
-        """
+    def of(cls, points: DataFrame, time: str) -> Self:
+        """Measure the span so that a stray date does not stretch it."""
         bulk = points.agg(F.percentile_approx(epoch_micros(time), [0.005, 0.995])).first()[0]
-        if bulk is None:
-            return cls(0, 0, 1)
-        span = cls(*bulk, width=1)
-        mean_length = periods.agg(F.avg(span.number(end) - span.number(start))).first()[0] or 0
-        narrowest = (span.last - span.first) // MAX_BINS + 1
-        return cls(*bulk, width=max(int(mean_length / BINS_PER_PERIOD), narrowest))
-
-    def number(self, time: str) -> Column:
-        """Return the bin of a time; null falls into the last one."""
+        # Too few points to tell leave every date from year 1 to 9999 inside.
+        return cls(*(bulk or (-(2**58), 2**58)))
+
+    def offset(self, time: str) -> Column:
+        """Return how far into the span a time is. Others count as its ends, null as the last."""
         clamped = F.greatest(F.least(epoch_micros(time), F.lit(self.last)), F.lit(self.first))
-        return floor_div(clamped - self.first, self.width)
+        return clamped - self.first
 
 
 def join_periods(
@@ -59,22 +48,80 @@ def join_periods(
 ) -> DataFrame:
     """Return one row per point and period of the same key that contains the point's time.
 
-    Joining on the key alone would test each point against all the periods of its key. Periods are
-    therefore copied to the time bins they touch, and a point meets only those in its own bin.
+    Joining on the key alone would test each point against all the periods of its key. Here it is
+    tested only against those of :func:`nearby_periods`.
+    """
+    start, end = bounds
+    contained = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
+    return nearby_periods(points, periods, keys, time, bounds, point_id).where(contained)
+
+
+def nearby_periods(
+    points: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    bounds: tuple[str, str],
+    point_id: Sequence[str] = (),
+) -> DataFrame:
+    """Pair each point with its key's periods that contain it or come within half their length.
+
+    Periods fall into classes by length, each with bins four times as wide as the last. A period is
+    copied to the three to nine bins that it touches, and a point looks into its own bin of each
+    class that its key has. So long periods do not coarsen the search among short ones.
     """
     start, end = bounds
     points = points.where(present(*keys, time))
     periods = periods.where(present(*keys) & _is_not_empty(start, end))
-    sample = planning_sample(points, planning_rate(points.sparkSession), point_id)
-    bins = _Bins.fit(sample, time, periods, start, end)
+    span = _Span.of(planning_sample(points, planning_rate(points.sparkSession), point_id), time)
+
+    def bin_of(offset: Column) -> Column:
+        return F.call_function("shiftright", offset, F.col("_class"))
+
+    first, last = F.col("_first"), F.col("_last")
+    width_bits = 2 * F.floor(F.log(4.0, F.greatest((last - first) / 2, F.lit(1)))).cast("int")
+    classed = periods.withColumns({"_first": span.offset(start), "_last": span.offset(end)})
+    classed = classed.withColumn("_class", width_bits)
+    classes = classed.groupBy(*keys).agg(F.collect_set("_class").alias("_classes"))
+    probes = lookup_join(points, classes, keys, row_id=point_id).withColumn(
+        "_class", F.explode("_classes")
+    )
     pairs = lookup_join(
-        points.withColumn("_bin", bins.number(time)),
-        periods.withColumn("_bin", F.explode(F.sequence(bins.number(start), bins.number(end)))),
-        [*keys, "_bin"],
+        probes.withColumn("_bin", bin_of(span.offset(time))),
+        classed.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last)))),
+        [*keys, "_class", "_bin"],
         row_id=point_id,
     )
-    contained = (F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))
-    return pairs.where(contained).drop("_bin")
+    return pairs.drop("_first", "_last", "_classes", "_class", "_bin")
+
+
+def merge_periods(periods: DataFrame, keys: Sequence[str], bounds: tuple[str, str]) -> DataFrame:
+    """Unite each key's periods that overlap or touch.
+
+    Returns the keys, ``period_no`` from 1, the ``bounds`` and ``n_merged``. No pairs are formed:
+    a running sum along their starts and ends tells where none is open.
+    """
+    start, end = bounds
+    time, change, n_open = F.col("_time"), F.col("_change"), F.col("_n_open")
+    edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("_time", "_change")
+    moments = (
+        periods.where(_is_not_empty(start, end))
+        .select(*keys, edges)
+        .where(present("_time"))
+        .groupBy(*keys, time)
+        .agg(F.sum(change).alias("_change"), F.count_if(change > 0).alias("_n_started"))
+    )
+    return (
+        Sequences.of(moments, keys, ["_time"])
+        .add(_n_open=RunningSum(change))
+        .add(period_no=RunningSum((n_open == change).cast("int")))
+        .rows.groupBy(*keys, "period_no")
+        .agg(
+            F.min(time).alias(start),
+            F.max(F.when(n_open == 0, time)).alias(end),
+            F.sum("_n_started").alias("n_merged"),
+        )
+    )
 
 
 def period_totals(

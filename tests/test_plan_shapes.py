@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from tallyhouse.plans import catalogue, engagement, orders, revenue
+from tallyhouse.operators.periods import nearby_periods
+from tallyhouse.operators.skew import MIN_HOT_ROWS_SETTING
+from tallyhouse.plans import catalogue, engagement, ingest, orders, revenue
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.catalog import read_table
+from tests.support import at, frame, rows_scanned
 
 
 @pytest.fixture
@@ -53,3 +57,34 @@ def test_ordered_jobs_take_a_single_shuffle_without_skew(plan_of, job):
 )
 def test_time_conditions_never_become_nested_loops(plan_of, at_scale, job):
     assert not re.search("NestedLoop|Cartesian", plan_of(job))
+
+
+def test_endless_periods_do_not_coarsen_the_search_among_short_ones(spark, at_scale):
+    hourly = [(0, at(hours=n), at(hours=n + 1)) for n in range(2000)]
+    endless = [(key, at(), None) for key in range(2000)]
+    periods = frame(spark, hourly + endless, "key int, since timestamp_ntz, until timestamp_ntz")
+    times = [(0, at(minutes=6 * n)) for n in range(20_000)]
+    points, n_matches = frame(spark, times, "key int, time timestamp_ntz"), 2 * len(times)
+    tested = nearby_periods(points, periods, ["key"], "time", ("since", "until"))
+    assert tested.count() < 2 * n_matches
+
+
+def test_basket_pairs_are_shuffled_once_and_not_joined(plan_of, at_scale):
+    plan = plan_of(catalogue.basket_pairs)
+    assert plan.count("Exchange") == 1 and "Generate" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "job, table, passes",
+    [
+        (engagement.funnel, "activity_log", 3),
+        (engagement.sessionize, "activity_log", 3.5),
+        (ingest.activity_ingest, "activity_log", 3),
+        (orders.group_summary, "lineitem", 3.1),
+    ],
+)
+def test_large_table_plans_read_few_rows_twice(spark, at_scale, sample_shop, job, table, passes):
+    """Reads of scratch tables and of the stored result count too."""
+    with temporary_settings(spark, {MIN_HOT_ROWS_SETTING: 500}), rows_scanned(spark) as scanned:
+        job(spark, sample_shop).write.format("noop").mode("append").save()
+    assert scanned() <= passes * read_table(spark, sample_shop, table).count()
