@@ -17,8 +17,6 @@ from tallyhouse.sources.scratch import materialize_measured
 
 LOOKBACK_DAYS = (7, 28, 56)
 FEATURES = ("absence", *[f"active_days_{days}" for days in LOOKBACK_DAYS])
-# Longer absences count as this long, so that a wrong device clock cannot tilt the fit.
-LONGEST_ABSENCE_DAYS = 365
 RIDGE_PENALTY = 0.01
 # Distributed sums differ in their last bits between runs; rounded weights do not.
 WEIGHT_DECIMALS = 4
@@ -39,8 +37,7 @@ def snapshot(days: DataFrame, key: str, cutoff: date, horizon_days: int) -> Data
     age = F.datediff(F.lit(cutoff), "day")
     last_seen = F.max(F.when(age > 0, F.col("last_seen_ts")))
     days_away = (timestamp(cutoff) - last_seen).cast("bigint") / DAY.total_seconds()
-    absence = F.least(days_away, F.lit(LONGEST_ABSENCE_DAYS))
-    measures = [absence, *[F.count_if(age.between(1, lookback)) for lookback in LOOKBACK_DAYS]]
+    measures = [days_away, *[F.count_if(age.between(1, lookback)) for lookback in LOOKBACK_DAYS]]
     return (
         days.groupBy(key)
         .agg(

@@ -1,26 +1,28 @@
-"""Suggesting items from what is viewed just before and after the items a user has seen."""
+"""Suggesting items from the topics that a user browses.
 
-from pyspark.sql import DataFrame
+A *topic* is a community of items that are viewed one after another. All such pairs of views shape
+the topics, yet the model is one topic and one share for each item. That is what lets lists be
+exact without pairing a user with the whole catalogue, or with all of a popular item's neighbours.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.communities import find_communities, undirected_links
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.sequences import Next, Previous, RunningSum, Sequences
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# An affinity is a share of an item's neighbouring views minus this noise level, which cancels
-# chance meetings. Shares add up to 1, so an item has fewer than 1 / NOISE_SHARE related items.
-NOISE_SHARE = 0.015
-# Added to each item's count of neighbouring views, so that rarely viewed items say less.
-PRIOR_VIEWS = 5
-# Affinities are whole multiples of 1 / this, so their sums are exact and rankings repeatable.
-AFFINITY_SCALE = 1_000_000
+TOPIC_PASSES = 3
+# Added to each topic's number of viewers, so that rarely viewed topics say less.
+PRIOR_VIEWERS = 5
 RANKS_PER_CHUNK = 10_000
 
 
-def learn_affinities(views: DataFrame, user: str, item: str, order: tuple[str, str]) -> DataFrame:
-    """Return per ``item`` the array ``related`` of other items and their ``affinity`` to it.
+def learn_topics(views: DataFrame, user: str, item: str, order: tuple[str, str]) -> DataFrame:
+    """Return the ``topic`` of each ``item`` that was viewed next to another one.
 
     Two views are neighbours if at most one lies between them in a user's ``order``. Each view adds
     a fixed number of pairs, so the work is linear even for a user who has seen everything.
@@ -28,94 +30,67 @@ def learn_affinities(views: DataFrame, user: str, item: str, order: tuple[str, s
     around = (
         Sequences.of(views.select(user, *order, F.col(item).alias("_item")), [user], order)
         .add(_before=Previous(F.col("_item")), _after=Next(F.col("_item")))
-        .rows
-    )
-    neighbours = [
-        F.struct(F.col(one).alias("item"), F.col(other).alias("other"))
-        for pair in (("_before", "_item"), ("_before", "_after"))
-        for one, other in (pair, reversed(pair))
-    ]
-    pairs = materialize(
-        around.select(F.inline(F.array(*neighbours)))
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .count(),
-        "neighbouring-views",
-    )
-    totals = pairs.groupBy("item").agg((F.sum("count") + PRIOR_VIEWS).alias("total"))
-    affinity = F.floor((F.col("count") / F.col("total") - NOISE_SHARE) * AFFINITY_SCALE)
-    return (
-        lookup_join(pairs, totals, ["item"], row_id=["item", "other"])
-        .withColumn("affinity", affinity)
-        .where(F.col("affinity") > 0)
-        .groupBy("item")
-        .agg(F.collect_list(F.struct(F.col("other").alias("item"), "affinity")).alias("related"))
+        .rows.select("_before", F.explode(F.array("_item", "_after")).alias("_later"))
     )
+    members = find_communities(undirected_links(around, "_before", "_later"), TOPIC_PASSES)
+    return members.select(F.col("node").alias("item"), F.col("community").alias("topic"))
 
 
-def recommend(views: DataFrame, affinities: DataFrame, user: str, item: str, k: int) -> DataFrame:
+def recommend(views: DataFrame, topics: DataFrame, user: str, item: str, k: int) -> DataFrame:
     """Return each user's ``k`` best unseen items, with ``place`` and ``score``.
 
-    An item scores its summed affinity to the user's views. Items without any affinity follow in
-    order of their number of viewers and score below 0. The result is the exact top ``k`` of all
-    the viewed items by that score, yet users are never paired with the whole catalogue.
+    An item scores the user's views of its topic times its share of that topic's viewers. Items of
+    other topics follow in order of their number of viewers and score below 0. The result is the
+    exact top ``k`` of all the viewed items by that score.
     """
-    seen = materialize(
-        views.groupBy(F.col(user).alias("user"), F.col(item).alias("item")).count(), "seen"
-    )
-    order = [F.desc("score"), "item"]
-    related = materialize(top_k(_unseen_related(seen, affinities), order, k, ["user"]), "related")
-    lists = related.unionByName(_popular_fill(seen, related, k))
-    return lists.select(F.col("user").alias(user), "place", F.col("item").alias(item), "score")
+    counts = views.groupBy(F.col(user).alias("user"), F.col(item).alias("item")).count()
+    with_topics = lookup_join(counts, topics, ["item"], "left", ["user", "item"])
+    seen = materialize(with_topics.withColumn("chart", _charts()).drop("topic"), "seen")
 
-
-def _unseen_related(seen: DataFrame, affinities: DataFrame) -> DataFrame:
-    # The seen item joins its own list without an affinity, which rules it out in the same shuffle.
-    itself = F.struct("item", F.lit(None).cast("bigint").alias("affinity"))
-    entries = F.coalesce(F.array_append("related", itself), F.array(itself))
-    return (
-        lookup_join(seen, affinities, ["item"], "left", ["user", "item"])
-        .select("user", "count", F.inline(entries))
+    viewers = materialize(
+        seen.groupBy("chart", "item").agg((-F.count("*")).alias("negated_viewers")), "viewers"
+    )
+    ranked = Sequences.of(viewers, ["chart"], ["negated_viewers", "item"])
+    ranked = materialize(ranked.add(rank=RunningSum(F.lit(1))).rows, "charts")
+    tried = lookup_join(
+        _ranks_to_try(seen, viewers, k), ranked, ["chart", "rank"], row_id=["user", "chart", "rank"]
+    )
+    by_topic = F.col("n_views") * -F.col("negated_viewers") / (F.col("n_viewers") + PRIOR_VIEWERS)
+    score = F.when(F.isnull("chart.topic"), 1 / (F.col("rank") + 1) - 1).otherwise(by_topic)
+    # A seen item joins the candidates without a score, which rules it out in the same shuffle.
+    unseen = (
+        tried.select("user", "item", score.alias("score"))
+        .unionByName(seen.select("user", "item"), allowMissingColumns=True)
         .groupBy("user", "item")
-        .agg(
-            (F.sum(F.col("count") * F.col("affinity")) / AFFINITY_SCALE).alias("score"),
-            F.every(F.col("affinity").isNotNull()).alias("is_new"),
-        )
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
     )
+    lists = top_k(unseen, [F.desc("score"), "item"], k, ["user"])
+    return lists.select(F.col("user").alias(user), "place", F.col("item").alias(item), "score")
 
 
-def _popular_fill(seen: DataFrame, related: DataFrame, k: int) -> DataFrame:
-    """Complete the lists that have fewer than ``k`` related items with the most viewed others."""
-    viewers = seen.groupBy("item").agg((-F.count("*")).alias("negated_viewers"))
-    chart = Sequences.of(viewers, [], ["negated_viewers", "item"]).add(rank=RunningSum(F.lit(1)))
-    taken = seen.select("user", "item").unionByName(
-        related.select("user", "item", "place"), allowMissingColumns=True
-    )
-    ranks = materialize(_ranks_to_try(taken, k), "ranks-to-try")
-    candidates = lookup_join(ranks, chart.rows, ["rank"], row_id=["user", "rank"])
-    return (
-        top_k(candidates.join(taken, ["user", "item"], "left_anti"), ["rank"], k, ["user"])
-        .withColumn("place", (F.col("place") + F.col("n_related")).cast("int"))
-        .where(F.col("place") <= k)
-        .select("user", "item", (1 / (F.col("rank") + 1) - 1).alias("score"), "place")
-    )
+def _charts() -> Column:
+    """Put an item into the chart of all items, which has no topic, and into that of its topic."""
+    charts = [F.struct(topic.alias("topic")) for topic in (F.lit(None), F.col("topic"))]
+    return F.explode(F.array_distinct(F.array(*charts)))
 
 
-def _ranks_to_try(taken: DataFrame, k: int) -> DataFrame:
-    """List the chart ranks 1 to n_seen + k for each short list; enough of those are still free.
+def _ranks_to_try(seen: DataFrame, viewers: DataFrame, k: int) -> DataFrame:
+    """List the ranks 1 to n_seen + k of each of a user's charts; enough of those are still free.
 
     They are generated in chunks, which spreads a user who has seen nearly everything over tasks.
     """
-    first, last = F.col("first"), F.col("n_seen") + k
+    sizes = viewers.groupBy("chart").agg(
+        F.count("*").alias("n_items"), (-F.sum("negated_viewers")).alias("n_viewers")
+    )
+    interests = seen.groupBy("user", "chart").agg(
+        F.count("*").alias("n_seen"), F.sum("count").alias("n_views")
+    )
+    first, last = F.col("first"), F.least(F.col("n_seen") + k, "n_items")
     chunk_end = F.least(first + RANKS_PER_CHUNK - 1, last)
     return (
-        taken.groupBy("user")
-        .agg(F.count("place").alias("n_related"), F.count_if(F.isnull("place")).alias("n_seen"))
-        .where(F.col("n_related") < k)
+        lookup_join(interests, sizes, ["chart"], row_id=["user", "chart"])
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_CHUNK))))
-        .repartition(shuffle_partitions(taken.sparkSession), "user", "first")
+        .repartition(shuffle_partitions(seen.sparkSession), "user", "first")
         .withColumn("rank", F.explode(F.sequence(first, chunk_end)))
-        .select("user", "n_related", "rank")
     )

@@ -15,15 +15,6 @@ MAX_ITERATIONS = 100
 # Iteration stops once no centre moves farther than this; features should be of about unit scale.
 CENTRE_TOLERANCE = 0.01
 
-# How to seed the centres and for how long to move them, tried in turn until no segment is empty.
-# The last attempt cannot fail, because its centres stay on distinct points.
-ATTEMPTS = (
-    ("k-means||", MAX_ITERATIONS),
-    ("random", MAX_ITERATIONS),
-    ("random", MAX_ITERATIONS),
-    ("random", 0),
-)
-
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -46,29 +37,42 @@ class SegmentModel:
         if size["n"] <= n_segments:
             return cls(features, _in_order([row.point for row in points.collect()]))
         training = points.select(array_to_vector(F.col("point")).alias("features"), "count")
-        for seed, (seeding, iterations) in enumerate(ATTEMPTS):
-            fitted = KMeans(
-                k=n_segments,
-                initMode=seeding,
-                maxIter=iterations,
-                tol=CENTRE_TOLERANCE,
-                seed=seed,
-                weightCol="count",
-            ).fit(training)
-            if all(fitted.summary.clusterSizes):
-                break
-        return cls(features, _in_order([centre.tolist() for centre in fitted.clusterCenters()]))
+        fitted = KMeans(
+            k=n_segments, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, seed=0, weightCol="count"
+        ).fit(training)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        if sum(map(bool, fitted.summary.clusterSizes)) < n_segments:
+            centres = reseed_empty_segments(points, centres, n_segments)
+        return cls(features, _in_order(centres))
 
     def segment(self) -> Column:
         """Return the number of a row's nearest centre, from 0."""
-        options = [
-            F.struct(self._squared_distance(centre), F.lit(number).alias("number"))
-            for number, centre in enumerate(self.centres)
-        ]
-        return F.array_min(F.array(*options))["number"] if options else F.lit(0)
-
-    def _squared_distance(self, centre: Sequence[float]) -> Column:
-        return sum((feature - value) ** 2 for feature, value in zip(self.features, centre))
+        return _nearest(self.features, self.centres)["number"] if self.centres else F.lit(0)
+
+
+def reseed_empty_segments(
+    points: DataFrame, centres: list[list[float]], n_segments: int
+) -> list[list[float]]:
+    """Keep the centres that have points, and add the worst served ``point`` until all have some."""
+    coordinates = [F.col("point")[axis] for axis in range(len(centres[0]))]
+    while True:
+        centres = _in_order(centres)
+        nearest = _nearest(coordinates, centres)
+        farthest = F.max(F.struct(nearest["distance"], "point"))
+        used = dict(points.groupBy(nearest["number"]).agg(farthest).collect())
+        if len(used) == n_segments:
+            return centres
+        centres = [*(centres[number] for number in used), max(used.values()).point]
+
+
+def _nearest(features: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    """Return the squared ``distance`` and the ``number`` of the nearest centre."""
+    distances = [
+        sum((feature - value) ** 2 for feature, value in zip(features, centre)).alias("distance")
+        for centre in centres
+    ]
+    options = [F.struct(distance, F.lit(n).alias("number")) for n, distance in enumerate(distances)]
+    return F.array_min(F.array(*options))
 
 
 def _in_order(centres: list[list[float]]) -> list[list[float]]:

@@ -13,7 +13,7 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.functions.times import date_of, timestamp
 from tallyhouse.models.churn import ChurnModel, active_days, snapshot
 from tallyhouse.models.forecast import ShareForecast
-from tallyhouse.models.recommendations import learn_affinities, recommend
+from tallyhouse.models.recommendations import learn_topics, recommend
 from tallyhouse.models.segments import SegmentModel
 from tallyhouse.sources.catalog import EVENT_ORDER, of_type, read_events, read_table
 from tallyhouse.sources.scratch import materialize
@@ -58,8 +58,8 @@ def product_recommendations(
     columns = ["account_id", "product_id", "event_ts"]
     in_history = of_type("view") & present(*columns) & (F.col("event_ts") < timestamp(cutoff))
     views = materialize(read_events(spark, data_dir, *columns, where=in_history), "views")
-    affinities = learn_affinities(views, "account_id", "product_id", EVENT_ORDER)
-    return recommend(views, affinities, "account_id", "product_id", k)
+    topics = learn_topics(views, "account_id", "product_id", EVENT_ORDER)
+    return recommend(views, topics, "account_id", "product_id", k)
 
 
 def demand_forecast(

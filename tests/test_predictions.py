@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import recommendations, segments
+from tallyhouse.models import churn, recommendations, segments
 from tallyhouse.models.forecast import HALF_LIVES_DAYS, ShareForecast
 from tallyhouse.plans.predictions import (
     CUTOFF,
@@ -111,11 +111,16 @@ def test_few_points_still_fill_as_many_segments_as_they_can(spark, tmp_path, vie
     assert {label for _, label in labelled} == set(range(min(5, len(set(views)))))
 
 
-def test_last_attempt_at_segments_leaves_none_empty(spark, monkeypatch):
-    monkeypatch.setattr(segments, "ATTEMPTS", segments.ATTEMPTS[-1:])
-    rows = spark.range(7)
-    model = segments.SegmentModel.fit(rows, [rows["id"] * 1.0], n_segments=6)
-    assert rows.select(model.segment()).distinct().count() == 6
+def test_only_empty_segments_are_seeded_again(spark):
+    points = frame(spark, [([float(x)],) for x in (0, 1, 5, 6, 9, 30)], "point array<double>")
+    centres = segments.reseed_empty_segments(points, [[0.5], [6.0], [-99.0]], n_segments=4)
+    assert centres == [[0.5], [6.0], [9.0], [30.0]]
+
+
+def test_absences_of_over_a_year_do_not_tie(spark):
+    events = frame(spark, [(1, at(days=-400)), (2, at(days=-900))], "key int, time timestamp_ntz")
+    described = churn.snapshot(churn.active_days(events, "key", "time"), "key", CUTOFF, 14)
+    assert described.select("absence").distinct().count() == 2
 
 
 def _seen_by_account(shop: str) -> dict[int, set[int]]:
@@ -165,22 +170,34 @@ def test_lists_are_the_exact_top_of_all_unseen_items(spark, either_scale):
     rng = np.random.default_rng(0)
     views = [(int(user), int(item)) for user, item in rng.integers(0, [15, 25], size=(90, 2))]
     viewers = Counter(item for _, item in set(views))
-    affinity = {(a, b): (a + b) % 3 + 1 for a in viewers for b in viewers if rng.random() < 0.04}
+    topic = {item: item % 9 for item in viewers if item % 5}
+    members = {item: [other for other in topic if topic[other] == topic[item]] for item in topic}
 
     expected = []
     for user in {user for user, _ in views}:
         own = [item for viewer, item in views if viewer == user]
-        pull = {b: sum(affinity.get((a, b), 0) for a in own) for b in viewers if b not in own}
+        pull = {
+            item: sum(map(own.count, members.get(item, [])))
+            * viewers[item]
+            / (sum(map(viewers.get, members.get(item, []))) + recommendations.PRIOR_VIEWERS)
+            for item in viewers
+            if item not in own
+        }
         best = sorted((-total, 0 if total else -viewers[b], b) for b, total in pull.items())[:5]
         expected += [(user, place, item) for place, (_, _, item) in enumerate(best, start=1)]
 
-    related = F.collect_list(F.struct(F.col("other").alias("item"), "affinity")).alias("related")
-    pairs = [(a, b, value) for (a, b), value in affinity.items()]
-    model = frame(spark, pairs, "item int, other int, affinity bigint").groupBy("item").agg(related)
+    model = frame(spark, list(topic.items()), "item int, topic int")
     lists = recommendations.recommend(frame(spark, views, "u int, i int"), model, "u", "i", k=5)
     assert sorted(tuples(lists.drop("score"))) == sorted(expected)
 
 
+def test_every_neighbour_of_a_much_viewed_item_is_learned(spark):
+    views = [(user, item, time) for user in range(1, 200) for time, item in enumerate([0, user])]
+    table = frame(spark, views, "u int, i int, t int").withColumn("id", F.col("t"))
+    topics = dict(tuples(recommendations.learn_topics(table, "u", "i", ("t", "id"))))
+    assert topics == dict.fromkeys(range(200), topics[0])
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sample_shop):
     views = {(c, day): n for c, day, n in tuples(run_sql(sample_shop, CATEGORY_VIEWS_SQL))}
     forecasts = tuples(demand_forecast(spark, sample_shop))
