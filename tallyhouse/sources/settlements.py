@@ -49,16 +49,19 @@ def parse_settlement_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-PARSED_SETTLEMENT_LINES_SQL = f"""
+PARSED_SETTLEMENT_LINES_SQL = """
     SELECT line_id, payment_ref, order_ref, try_cast(time_text AS TIMESTAMP) AS paid_ts,
            try_cast(amount_text AS DECIMAL(12,2)) AS amount, nullif(memo, '') AS memo,
            CASE WHEN coalesce(trim(raw_line, ' '), '') = '' THEN 'blank'
                 WHEN payment_ref = 'payment_ref' THEN 'header'
                 WHEN len(parts) < 5 THEN 'short'
                 WHEN payment_ref = '' OR order_ref = '' THEN 'no_ref'
-                WHEN NOT regexp_full_match(time_text, '{TIME_PATTERN}')
-                     OR try_cast(time_text AS TIMESTAMP) IS NULL THEN 'bad_time'
-                WHEN NOT regexp_full_match(amount_text, '{AMOUNT_PATTERN}') THEN 'bad_amount'
+                WHEN strftime(try_cast(time_text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+                     IS DISTINCT FROM time_text THEN 'bad_time'
+                WHEN translate(amount_text, '123456789', '000000000') NOT IN (
+                     SELECT sign || repeat('0', digits) || cents
+                     FROM unnest(['', '-']) s(sign), range(1, 11) d(digits),
+                          unnest(['', '.0', '.00']) c(cents)) THEN 'bad_amount'
                 ELSE 'ok' END AS status
     FROM (SELECT *, trim(parts[1], ' ') AS payment_ref, trim(parts[2], ' ') AS order_ref,
                  trim(parts[3], ' ') AS time_text, trim(parts[4], ' ') AS amount_text,
