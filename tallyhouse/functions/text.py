@@ -15,3 +15,8 @@ def normalize_term(term: Column) -> Column:
 def display_text(value: Column, data_type: DataType) -> Column:
     """Write a value as text, so that columns of different types can share one report column."""
     return time_text(value) if isinstance(data_type, TimestampNTZType) else value.cast("string")
+
+
+def term_words(text: Column | str) -> Column:
+    """Return the lower-case pieces of a text that lie between spaces."""
+    return F.array_remove(F.split(F.lower(text), " "), "")

@@ -14,6 +14,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.timeseries import resample_daily, weekly_bars
 from tallyhouse.sources.catalog import (
     EVENT_ORDER,
+    PROMOTION_BOUNDS,
     TICK_ORDER,
     of_type,
     read_deliveries,
@@ -22,8 +23,6 @@ from tallyhouse.sources.catalog import (
 )
 from tallyhouse.sources.scratch import materialize
 
-PROMOTION_BOUNDS = ("starts_ts", "ends_ts")
-
 
 def equi_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each event with its account and product, dropping it if either is unknown."""

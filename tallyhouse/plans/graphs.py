@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
+from tallyhouse.operators.communities import find_communities, undirected_links
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hierarchies import find_roots, subtree_totals
 from tallyhouse.operators.pagerank import pagerank
@@ -151,18 +152,42 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores average 1 and are within 1% of their limit.
     """
+    # A view that is no step is an edge without weight, so that its product is scored too.
+    weight = (F.col("source") != F.col("target")).cast("int")
+    edges = _browsing_steps(spark, data_dir).withColumn("weight", weight)
+    return pagerank(edges).withColumnRenamed("node", "product_id")
+
+
+def product_communities(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:
+    """Group the products that shoppers browse together, by their steps from view to view alone.
+
+    A community is named by its smallest product. ``link_weight`` counts a product's steps in either
+    direction and ``inner_weight`` those inside its community. The category is only for comparison.
+    """
+    links = undirected_links(_browsing_steps(spark, data_dir), "source", "target")
+    members = find_communities(links, passes)
+    neighbours = members.select(F.col("node").alias("other"), "community")
+    by_community = lookup_join(links, neighbours, ["other"]).groupBy("node", "community")
+    names = members.groupBy("community").agg(F.min("node").alias("community_id"))
+    return (
+        lookup_join(members, names, ["community"], row_id=["node"])
+        .join(by_community.agg(F.sum("weight").alias("inner")), ["node", "community"], "left")
+        .withColumnsRenamed({"node": "product_id", "degree": "link_weight"})
+        .join(read_table(spark, data_dir, "products"), "product_id", "left")
+        .withColumn("inner_weight", F.coalesce("inner", F.lit(0)))
+        .select("product_id", "category_id", "link_weight", "community_id", "inner_weight")
+    )
+
+
+def _browsing_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each view's product as ``target``, and as ``source`` the one just before or itself."""
     columns = ["device_id", "product_id", "event_ts"]
     views = read_deliveries(spark, data_dir, *columns, where=of_type("view") & present(*columns))
     steps = Sequences.of_distinct(views, ["device_id"], EVENT_ORDER).add(
         came_from=Previous(F.col("product_id")), left_at=Previous(F.col("event_ts"))
     )
-    is_step = (F.col("came_from") != F.col("product_id")) & (
-        F.col("event_ts") - F.col("left_at") <= F.lit(SESSION_GAP)
-    )
-    # Any other view becomes an edge without weight, so that its product is scored too.
-    edges = steps.rows.select(
+    is_step = F.col("event_ts") - F.col("left_at") <= F.lit(SESSION_GAP)
+    return steps.rows.select(
         F.when(is_step, F.col("came_from")).otherwise(F.col("product_id")).alias("source"),
         F.col("product_id").alias("target"),
-        F.when(is_step, 1).otherwise(0).alias("weight"),
     )
-    return pagerank(edges).withColumnRenamed("node", "product_id")

@@ -5,9 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import date_of, epoch_micros
 from tallyhouse.operators.audits import diff_tables, duplicate_keys, orphan_keys, profile_columns
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.sketches import frequent_values
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.catalog import read_deliveries, read_table
+from tallyhouse.sources.scratch import materialize
 
 # Columns that should be unique, as (table, column).
 UNIQUE_KEYS = (("activity_log", "event_id"), ("account_mirror", "account_id"))
@@ -105,3 +108,42 @@ def approx_heavy_hitters(
     deliveries = read_table(spark, data_dir, "activity_log")
     columns = ["account_id", "device_id", "product_id"]
     return frequent_values(deliveries, columns, min_share, max_error)
+
+
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each day's share of repeated deliveries and its exact percentiles of delay.
+
+    Use them to choose watermarks. An event's delay runs from its own time to its arrival, in
+    microseconds, and counts once however often the event came. Wrong clocks are not corrected.
+    """
+    day = date_of("received_ts").alias("received_date")
+    delay = (epoch_micros("received_ts") - epoch_micros("event_ts")).alias("delay")
+    deliveries = read_deliveries(spark, data_dir, day, delay)
+    events = deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("n_copies"))
+    events = materialize(events.drop("event_id"), "delays")
+
+    n_deliveries, n_events = F.sum("n_copies"), F.count("*")
+    totals = events.groupBy("received_date").agg(
+        n_deliveries.alias("n_deliveries"),
+        n_events.alias("n_events"),
+        ((n_deliveries - n_events) / n_deliveries).alias("repeat_share"),
+        F.count("delay").alias("n_timed"),
+        F.max("delay").alias("delay_max_us"),
+    )
+    percents = {f"delay_p{percent}_us": percent for percent in (50, 90, 95, 99)}
+    percentiles = exact_percentiles(events, ["received_date"], "delay", percents)
+    report = totals.join(percentiles, "received_date", "left")
+    return report.select(*totals.columns[:-1], *percents, "delay_max_us")
+
+
+DELIVERY_HEALTH_SQL = """
+    SELECT received_date, sum(n_copies)::BIGINT AS n_deliveries, count(*) AS n_events,
+           (n_deliveries - n_events) / n_deliveries AS repeat_share, count(delay) AS n_timed,
+           quantile_disc(delay, 0.5) AS delay_p50_us, quantile_disc(delay, 0.9) AS delay_p90_us,
+           quantile_disc(delay, 0.95) AS delay_p95_us, quantile_disc(delay, 0.99) AS delay_p99_us,
+           max(delay) AS delay_max_us
+    FROM (SELECT event_id, received_ts::DATE AS received_date, count(*) AS n_copies,
+                 epoch_us(received_ts) - epoch_us(event_ts) AS delay
+          FROM activity_log GROUP BY ALL)
+    GROUP BY received_date
+"""

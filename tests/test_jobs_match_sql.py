@@ -9,8 +9,11 @@ from tallyhouse.plans import (
     graphs,
     ingest,
     orders,
+    pricing,
     quality,
     revenue,
+    searches,
+    shoppers,
     streams,
 )
 from tests.support import assert_matches_sql
@@ -57,6 +60,12 @@ JOBS = [
     (graphs.identity_clusters, graphs.IDENTITY_CLUSTERS_SQL),
     (graphs.referral_roots, graphs.REFERRAL_ROOTS_SQL),
     (graphs.category_rollup, graphs.CATEGORY_ROLLUP_SQL),
+    (quality.delivery_health, quality.DELIVERY_HEALTH_SQL),
+    (pricing.price_outliers, pricing.PRICE_OUTLIERS_SQL),
+    (pricing.promotion_calendar, pricing.PROMOTED_PERIODS_SQL),
+    (shoppers.signed_out_stitching, shoppers.STITCHED_EVENTS_SQL),
+    (shoppers.cart_abandonment, shoppers.CART_ABANDONMENT_SQL),
+    (searches.catalogue_search, searches.BEST_PRODUCTS_PER_TERM_SQL),
     (streams.stream_windows_tumbling, streams.HOURLY_TOTALS_SQL),
     (streams.stream_windows_sliding, streams.SLIDING_ERROR_RATE_SQL),
     (streams.stream_sessions, streams.DEVICE_SESSIONS_SQL),

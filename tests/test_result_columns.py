@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.plans import engagement, graphs, orders, predictions, quality
+from tallyhouse.plans import engagement, graphs, mart, orders, predictions, pricing, quality
 
 COLUMNS = {
     orders.approx_summary: (
@@ -14,6 +14,20 @@ COLUMNS = {
         "column_name string, key_value bigint, approx_rows bigint, n_total bigint"
     ),
     graphs.product_rank: "product_id bigint, out_weight bigint, score double",
+    graphs.product_communities: (
+        "product_id bigint, category_id bigint, link_weight bigint, community_id bigint, "
+        "inner_weight bigint"
+    ),
+    pricing.price_elasticity: (
+        "category_id bigint, n_products bigint, n_observations bigint, elasticity double, "
+        "std_error double"
+    ),
+    mart.sales_mart: (
+        "event_id bigint, sale_date date, order_ref string, amount decimal(12,2), "
+        "account_key bigint, account_id bigint, country string, tier string, "
+        "account_known boolean, product_key bigint, product_id bigint, category_id bigint, "
+        "product_known boolean"
+    ),
     predictions.churn_scores: (
         "account_id bigint, last_seen_ts timestamp_ntz, churned boolean, churn_score double"
     ),
