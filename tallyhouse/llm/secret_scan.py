@@ -15,11 +15,13 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import spread, whole_text
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.folders import list_names
 from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.tables import empty_table
 
 LEDGER_SCHEMA = (
     "blob binary, versions array<string>, "
@@ -111,7 +113,7 @@ def scan_history(
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """Return a row for each scan of a blob: the rule ``versions`` run, and their ``findings``."""
     if not list_names(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA).where(F.lit(False))
+        return empty_table(spark, StructType.fromDDL(LEDGER_SCHEMA))
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
