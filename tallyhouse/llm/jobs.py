@@ -17,7 +17,9 @@ from tallyhouse.llm.quality import QualityModel, fit_quality_model, score_qualit
 from tallyhouse.llm.secret_scan import BASE_RULES, scan_history
 from tallyhouse.llm.sentence_pieces import PieceCodec, encode_documents, load_codec
 from tallyhouse.llm.simhash import group_near_duplicates
+from tallyhouse.llm.spot_signatures import match_fingerprints
 from tallyhouse.llm.warc import index_pages, read_warc, write_warc
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import scratch_folder
 
 # A document with a lower score than this is rejected.
@@ -95,6 +97,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Put each document in the class of its spot signatures, and count the similar classes."""
+    members, links = match_fingerprints(read_corpus(spark, data_dir), threshold)
+    ends = links.select(F.explode(F.array("class_id", "other_class_id")).alias("class_id"))
+    n_links = ends.groupBy("class_id").agg(F.count("*").alias("n_links"))
+    return lookup_join(members, n_links, ["class_id"], "left").fillna({"n_links": 0})
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that repeat an earlier one, or all but a word."""
     cleaned = remove_repeated_lines(read_corpus(spark, data_dir))

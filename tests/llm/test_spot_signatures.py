@@ -5,6 +5,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import jobs
 from tallyhouse.llm.spot_signatures import (
     COMMON_WORDS,
     SpotSignatures,
@@ -12,7 +13,7 @@ from tallyhouse.llm.spot_signatures import (
     length_partition,
     match_fingerprints,
 )
-from tests.llm.support import awkward_rows, documents, prose, runs_python
+from tests.llm.support import awkward_rows, documents, prose, runs_python, stored_rows
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -89,3 +90,13 @@ def test_matching_loses_no_link(spark, at_scale, threshold):
 def test_empty_table(spark):
     assert [part.collect() for part in match_fingerprints(documents(spark, []))] == [[], []]
     assert compare_texts(documents(spark, []), ["row"], 0.5).collect() == []
+
+
+def test_job_counts_the_links_of_the_sample_like_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    sets = {n: signatures(text) for n, text in stored_rows(folder, "documents", "doc_id", "text")}
+    expected = [
+        (doc_id, sum(jaccard(own, other, 0.8) > 0 for other in set(sets.values()) - {own}))
+        for doc_id, own in sets.items()
+    ]
+    assert_same_rows(jobs.fingerprint_matches(spark, folder).drop("class_id"), expected)
