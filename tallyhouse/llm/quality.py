@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import in_batches, spread, whole_text
 
+# A vote weighs its cosine to this power, so that one close example outweighs several distant ones.
+SHARPNESS = 6
+
 _WORD_TERMS, _SHAPE_TERMS = 512, 512
 _N_TERMS = _WORD_TERMS + _SHAPE_TERMS
 
@@ -78,7 +81,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
     """Return all columns of ``docs`` and a ``score`` from 0 to 1 that depends only on the text.
 
-    It is the mean label of the nearest examples, weighted by their cosines. Examples that tie with
+    It is the mean label of the nearest examples, weighted by similarity. Examples that tie with
     the last neighbour vote too. A text that no example resembles scores 0; so does an empty or null
     one, and every text if the model had no examples.
     """
@@ -118,11 +121,13 @@ def embed(counts: np.ndarray, projection: np.ndarray) -> np.ndarray:
 
 
 def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Return the cosine-weighted mean label of the ``k`` examples nearest to each unit vector."""
+    """Return the weighted mean label of the ``k`` examples nearest to each unit vector."""
     cosines = vectors @ examples.T
     least = np.partition(cosines, -k, axis=1)[:, [-k]] if len(labels) > k else 0
-    cosines *= cosines >= np.maximum(least - _TIE, _TIE)
-    return np.round(cosines @ labels / np.maximum(cosines.sum(axis=1), _TIE), 9)
+    voted_on, voters = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))
+    weights = cosines[voted_on, voters] ** SHARPNESS
+    ayes, total = (np.bincount(voted_on, weights * v, len(vectors)) for v in (labels[voters], 1))
+    return np.round(ayes / np.where(total > 0, total, 1), 9)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

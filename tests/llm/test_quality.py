@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.corpus import SCHEMAS
-from tallyhouse.llm.quality import fit_quality_model, score_quality, vote
+from tallyhouse.llm.quality import SHARPNESS, fit_quality_model, score_quality, vote
 from tests.llm.support import awkward_rows, documents, prose, stored_rows
 from tests.support import frame, tuples, write_rows
 
@@ -24,8 +24,8 @@ def test_votes_equal_brute_force():
     examples, queries, labels = points[:200], points[200:], rng.integers(0, 2, 200)
     for query, score in zip(queries, vote(queries, examples, labels, 7)):
         nearest = sorted((query @ example, label) for example, label in zip(examples, labels))[-7:]
-        weighted = sum(cosine * label for cosine, label in nearest)
-        assert score == pytest.approx(weighted / sum(cosine for cosine, _ in nearest))
+        cosines, votes = np.array(nearest).T
+        assert score == pytest.approx(np.average(votes, weights=cosines**SHARPNESS))
 
 
 def test_tied_neighbours_all_vote():
@@ -58,8 +58,9 @@ def test_empty_tables(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
-def test_job_is_accurate_on_held_out_labels(spark, data_root):
-    folder = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.1"])
+def test_job_is_accurate_on_held_out_labels(spark, data_root, sample):
+    folder = f"{data_root}/{sample}"
     truth = dict(stored_rows(folder, "labels", "doc_id", "quality"))
     held_out = jobs.quality_scores(spark, folder).where("held_out").collect()
     for label in (0, 1):
