@@ -39,7 +39,8 @@ SPEND_LIMIT = Decimal("250.00")
 def hourly_totals_job(events: DataFrame, folder: str) -> StreamJob:
     """Keep the number and amount of timely events per clock hour and event type."""
     totals = [F.count("*").alias("n_events"), money_total("amount").alias("amount_total")]
-    return window_totals(timely_events(events), folder, totals, HOUR, keys=["event_type"])
+    timely = timely_events(events, "event_type", "amount")
+    return window_totals(timely, folder, totals, HOUR, keys=["event_type"])
 
 
 def stream_windows_tumbling(
@@ -66,7 +67,8 @@ def error_rate_job(events: DataFrame, folder: str) -> StreamJob:
         n_errors.alias("n_errors"),
         (n_errors / n_events).alias("error_rate"),
     ]
-    return window_totals(timely_events(events), folder, totals, HOUR, ERROR_RATE_SLIDE)
+    timely = timely_events(events, "event_type")
+    return window_totals(timely, folder, totals, HOUR, ERROR_RATE_SLIDE)
 
 
 def stream_windows_sliding(
@@ -88,7 +90,7 @@ SLIDING_ERROR_RATE_SQL = f"""
 
 def device_sessions_job(events: DataFrame, folder: str) -> StreamJob:
     """Write each device's sessions of timely events, with their events and purchases."""
-    timely = timely_events(events.where(present("device_id")))
+    timely = timely_events(events.where(present("device_id")), "device_id", "event_type")
     counts = {"n_events": F.lit(True), "n_purchases": of_type("purchase")}
     return session_totals(timely, folder, "device_id", SESSION_GAP, **counts)
 
@@ -131,7 +133,8 @@ def viewed_purchases_job(events: DataFrame, folder: str) -> StreamJob:
     """Append each pair of a timely purchase and a timely view that came shortly before it."""
     keys = ["account_id", "product_id"]
     views, purchases = (
-        timely_events(events.where(of_type(name) & present(*keys))) for name in ("view", "purchase")
+        timely_events(events.where(of_type(name) & present(*keys)), *keys)
+        for name in ("view", "purchase")
     )
     pairs = join_within(views, purchases, keys, VIEW_TO_PURCHASE).select(
         F.col("cause.event_id").alias("view_id"),
@@ -165,7 +168,7 @@ VIEWED_PURCHASES_SQL = f"""
 
 def spend_alerts_job(events: DataFrame, folder: str, limit: Decimal = SPEND_LIMIT) -> StreamJob:
     """Alert once per account when its purchases, in order of arrival, first exceed ``limit``."""
-    purchases = first_deliveries(events.where(of_type("purchase")))
+    purchases = first_deliveries(events.where(of_type("purchase")), "account_id", "amount")
     job = threshold_alerts(purchases, folder, "account_id", ARRIVAL_ORDER, "amount", limit)
     n_purchases = F.col("n_rows").alias("n_purchases")
     columns = ["account_id", "event_id", "received_ts", "running_total", n_purchases]
@@ -235,7 +238,8 @@ def category_revenue_job(
         named = totals.result().join(categories, "category_id", "left")
         return named.select("event_date", "category_id", "category_name", "n_purchases", "revenue")
 
-    purchases = first_deliveries(events.where(of_type("purchase") & present("event_ts")))
+    dated = events.where(of_type("purchase") & present("event_ts"))
+    purchases = first_deliveries(dated, "event_ts", "product_id", "amount")
     totals = accumulate(purchases, folder, ["event_date", "category_id"], summarize)
     return replace(totals, result=named_totals)
 

@@ -2,9 +2,10 @@
 
 The stream's first deliveries must follow ``received_ts``. Copies are identical and may come at any
 later time: one is either still remembered or already behind the watermark, and dropped both ways.
+Name the ``columns`` that a job needs besides the id and the times, or else all are kept.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -40,12 +41,14 @@ def from_stream_time(stream_time: str) -> Column:
     return from_instant(stream_time) - F.lit(CLOCK_OFFSET)
 
 
-def thin_copies(events: DataFrame) -> DataFrame:
+def thin_copies(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop copies that come close together in one task, without a shuffle and without state.
 
     Spark's deduplication has no step before its shuffle, so a flood of copies of one event would
     all reach the same task. After this, about one is left of those that each task has read.
+    Spark cannot prune columns across this step, so only ``columns`` are kept, if any are named.
     """
+    events = events.select(*ARRIVAL_ORDER, *columns) if columns else events
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = np.zeros(0, np.int64)
@@ -57,10 +60,10 @@ def thin_copies(events: DataFrame) -> DataFrame:
     return events.mapInArrow(thin, events.schema)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     """Pass each event once, however late it is. Only the latest arrivals are kept in state."""
     return (
-        thin_copies(events)
+        thin_copies(events, columns)
         .withColumn("_received", to_stream_time("received_ts"))
         .withWatermark("_received", interval_text(_WATERMARK_MARGIN))
         .dropDuplicates(["event_id", "_received"])
@@ -68,7 +71,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
-def timely_events(events: DataFrame) -> DataFrame:
+def timely_events(events: DataFrame, *columns: str) -> DataFrame:
     """Pass each timely event once, and add its watermarked stream time as ``event_time``.
 
     An event is timely if it happened at most ``MAX_LATENESS`` before it was received, and at most
@@ -77,8 +80,9 @@ def timely_events(events: DataFrame) -> DataFrame:
     """
     lateness = F.col("received_ts") - F.col("event_ts")
     delay = MAX_LATENESS + MAX_CLOCK_LEAD + _WATERMARK_MARGIN
+    timely = events.where(lateness.between(F.lit(-MAX_CLOCK_LEAD), F.lit(MAX_LATENESS)))
     return (
-        thin_copies(events.where(lateness.between(F.lit(-MAX_CLOCK_LEAD), F.lit(MAX_LATENESS))))
+        thin_copies(timely, columns and ["event_ts", *columns])
         .withColumn("event_time", to_stream_time("event_ts"))
         .withWatermark("event_time", interval_text(delay))
         .dropDuplicates(["event_id", "event_time"])
