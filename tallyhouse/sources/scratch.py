@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint it computes the
     rows once, stores them by column, and gives the optimizer their true size.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, label), partition_by)
+    return store_in(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_measured(
@@ -65,10 +65,11 @@ def short_lived_table(
     """Like :func:`materialize`, but give the table's space back when the ``with`` block ends."""
     spark = rows.sparkSession
     with short_lived_folder(spark, shared_folder(spark), f"tallyhouse-{label}") as folder:
-        yield _stored(rows, folder, partition_by)
+        yield store_in(rows, folder, partition_by)
 
 
-def _stored(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_in(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows into a folder of the caller's choice, and return them as read back."""
     spark, path = rows.sparkSession, f"{folder}/rows"
     with temporary_settings(spark, _FREE_SHUFFLES):
         rows.write.partitionBy(*partition_by).parquet(path)

@@ -6,6 +6,7 @@ from tallyhouse.plans import (
     accounts,
     catalogue,
     engagement,
+    erasure,
     graphs,
     ingest,
     orders,
@@ -66,6 +67,7 @@ JOBS = [
     (shoppers.signed_out_stitching, shoppers.STITCHED_EVENTS_SQL),
     (shoppers.cart_abandonment, shoppers.CART_ABANDONMENT_SQL),
     (searches.catalogue_search, searches.BEST_PRODUCTS_PER_TERM_SQL),
+    (erasure.account_erasure, erasure.ROWS_AFTER_ERASURE_SQL),
     (streams.stream_windows_tumbling, streams.HOURLY_TOTALS_SQL),
     (streams.stream_windows_sliding, streams.SLIDING_ERROR_RATE_SQL),
     (streams.stream_sessions, streams.DEVICE_SESSIONS_SQL),
