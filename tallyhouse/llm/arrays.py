@@ -9,6 +9,10 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
+MESSAGE_SCHEMA = "shard bigint, size bigint, message binary"
+# A message with fewer rows is not worth a call of the compressor.
+MIN_PACKED_ROWS = 128
+
 # Counted for every row of a block besides its text, so that empty texts fill a block too.
 _ROW_BYTES = 32
 
@@ -169,14 +173,48 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(arrays[0]), *arrays[1:]] if by_first else arrays
 
 
-def pack_by_shard(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Turn rows that are sorted by shard and first column into one ``message`` per ``shard``."""
-    parts = list(runs(shards))
-    messages = [pack(*[column[part] for column in columns], by_first=True) for _, part in parts]
-    schema = pa.schema({"shard": pa.int64(), "message": pa.binary()})
-    return pa.record_batch([[shard for shard, _ in parts], messages], schema=schema)
+def pack_messages(
+    sizes: np.ndarray, columns: Sequence[np.ndarray], by_first: bool = False
+) -> pa.Array:
+    """Cut rows of integers into consecutive messages of these sizes.
 
+    The more shards a block writes to, the shorter its messages get. Short ones stay plain and are
+    all cut from one buffer, so that at worst a message costs what a Spark row does.
+    """
+    is_long, bounds = sizes >= MIN_PACKED_ROWS, offsets(sizes)
+    packed = [
+        pack(*[column[start:stop] for column in columns], by_first=by_first)
+        for start, stop in zip(bounds[:-1][is_long], bounds[1:][is_long])
+    ]
+    in_short = np.repeat(~is_long, sizes)
+    rows = np.stack([column[in_short] for column in columns], axis=1, dtype="<i8")
+    cuts = offsets(sizes[~is_long]) * rows.itemsize * len(columns)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(rows.tobytes())]
+    plain = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+    both = pa.concat_arrays([plain, pa.array(packed, pa.binary())])
+    return both.take(np.argsort(np.argsort(is_long, kind="stable")))
 
-def concatenate(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Join several lists of columns into one list of longer columns."""
-    return [np.concatenate(pieces) for pieces in zip(*parts)]
+
+def pack_by_shard(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Turn rows that are sorted by shard and first column into rows of ``MESSAGE_SCHEMA``."""
+    starts = np.flatnonzero(run_starts(shards))
+    sizes = np.diff(starts, append=len(shards))
+    messages = pack_messages(sizes, columns, by_first=True)
+    return pa.record_batch({"shard": shards[starts], "size": sizes, "message": messages})
+
+
+def unpack_messages(messages: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """Return the columns of all the messages' rows, in order. No messages give no columns."""
+    sizes = messages["size"].to_numpy()
+    is_long = sizes >= MIN_PACKED_ROWS
+    parts = [unpack(message.as_py()) for message in messages["message"].filter(is_long)]
+    if is_long.all():
+        return [np.concatenate(pieces) for pieces in zip(*parts)]
+    in_long = np.repeat(is_long, sizes)
+    plain = b"".join(messages["message"].filter(~is_long).to_numpy(zero_copy_only=False))
+    short_columns = np.frombuffer(plain, "<i8").reshape(sizes[~is_long].sum(), -1).T
+    columns = np.empty((len(short_columns), len(in_long)), np.int64)
+    columns[:, ~in_long] = short_columns
+    for column, pieces in zip(columns, zip(*parts)):
+        column[in_long] = np.concatenate(pieces)
+    return list(columns)

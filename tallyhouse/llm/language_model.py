@@ -38,7 +38,8 @@ BLOCK_BYTES = 6 * 2**20
 SHARD_ENTRIES = 1_500_000
 
 SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_MESSAGE_SCHEMA = "shard bigint, block bigint, message binary"
+_MESSAGE_SCHEMA = f"{arrays.MESSAGE_SCHEMA}, block bigint"
+_LOOKUPS_AT_ONCE = 2**16
 _END_OF_TEXT_HASH = 0
 
 
@@ -164,7 +165,7 @@ def _messages(blocks: DataFrame, column: str, compose: Callable) -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch[column]):
                 messages = arrays.pack_by_shard(*compose(*arrays.unpack(packed.as_py())))
-                yield messages.add_column(1, "block", pa.repeat(block, len(messages)))
+                yield messages.append_column("block", pa.repeat(block, len(messages)))
 
     return blocks.select("block", column).mapInArrow(send, _MESSAGE_SCHEMA)
 
@@ -177,7 +178,7 @@ def _build_shards(messages: DataFrame, n_shards: int, folder: str, build: Callab
 
     def write(key: tuple[pa.Scalar], received: pa.Table, _: pa.Table) -> pa.Table:
         shard = key[0].as_py()
-        n_entries, contents = build(shard, _unpacked(received))
+        n_entries, contents = build(shard, arrays.unpack_messages(received))
         write_arrays(f"{folder}/{shard}.arrow", contents)
         return pa.table({"n_entries": [n_entries]})
 
@@ -196,11 +197,13 @@ def _replies(questions: DataFrame, folder: str, answer: Callable, load: float) -
         for batch in batches:
             for shard, part in arrays.runs(batch["shard"].to_numpy()):
                 contents = map_arrays(f"{folder}/{shard}.arrow")
+                asked, sizes = arrays.unpack_messages(batch[part]), batch["size"][part].to_numpy()
                 answers = [
-                    arrays.pack(*answer(contents, arrays.unpack(question.as_py())))
-                    for question in batch["message"][part]
+                    answer(contents, [column[start : start + _LOOKUPS_AT_ONCE] for column in asked])
+                    for start in range(0, sizes.sum(), _LOOKUPS_AT_ONCE)
                 ]
-                yield batch[part].set_column(2, "message", pa.array(answers))
+                messages = arrays.pack_messages(sizes, np.concatenate(answers, axis=1))
+                yield batch[part].set_column(2, "message", messages)
 
     replica = F.pmod(F.xxhash64("block"), F.lit(max(1, math.floor(load))))
     by_shard = questions.repartition("shard", replica).sortWithinPartitions("shard")
@@ -213,16 +216,12 @@ def _join_replies(
     """Apply ``finish`` to each block and the columns of its replies, in the order of the shards."""
 
     def join(block: pa.Table, received: pa.Table) -> pa.Table:
-        return finish(block, *_unpacked(received.sort_by("shard")))
+        return finish(block, *arrays.unpack_messages(received.sort_by("shard")))
 
     by_block = blocks.select("block", "doc_ids", "tokens").groupBy("block")
     return by_block.cogroup(replies.groupBy("block")).applyInArrow(join, schema)
 
 
-def _unpacked(messages: pa.Table) -> list[np.ndarray]:
-    return arrays.concatenate(arrays.unpack(message.as_py()) for message in messages["message"])
-
-
 # Words: from texts to ids and counts.
 
 

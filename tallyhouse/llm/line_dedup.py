@@ -107,22 +107,17 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_variants(lines: DataFrame, min_words: int, n_shards: int, block_bytes: int) -> DataFrame:
+def _shared_variants(
+    lines: DataFrame, min_words: int, n_shards: int, block_bytes: int
+) -> DataFrame:
     """Return ``variant``, ``gap`` and ``line_id`` wherever different lines have one variant."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(batches, block_bytes):
-            shards, *columns = _routed(*_variants(block, min_words), n_shards)
-            if messages := [
-                {"shard": shard, "message": arrays.pack(*[column[part] for column in columns])}
-                for shard, part in arrays.runs(shards)
-            ]:
-                yield pa.RecordBatch.from_pylist(messages)
+            yield arrays.pack_by_shard(*_routed(*_variants(block, min_words), n_shards))
 
     def meet(received: pa.Table) -> pa.Table:
-        variants, gaps, line_ids = arrays.concatenate(
-            arrays.unpack(message.as_py()) for message in received["message"]
-        )
+        variants, gaps, line_ids = arrays.unpack_messages(received)
         order = np.argsort(variants)
         shared = order[_is_shared(variants[order], line_ids[order])]
         return pa.table(
@@ -131,7 +126,7 @@ def _shared_variants(lines: DataFrame, min_words: int, n_shards: int, block_byte
 
     return (
         lines.select("line_id", "text")
-        .mapInArrow(send, "shard bigint, message binary")
+        .mapInArrow(send, arrays.MESSAGE_SCHEMA)
         .groupBy("shard")
         .applyInArrow(meet, "variant bigint, gap bigint, line_id bigint")
     )

@@ -34,3 +34,14 @@ def test_blocks_keep_every_word_in_order(batches, block_bytes):
         spelled = split.distinct.take(split.codes)
         found += pa.ListArray.from_arrays(arrays.offsets(split.lengths), spelled).to_pylist()
     assert found == [words(text) for texts in batches for text in texts]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([1, 2, arrays.MIN_PACKED_ROWS - 1, arrays.MIN_PACKED_ROWS])))
+def test_long_and_short_messages_come_back_in_order(sizes):
+    shards = np.repeat(np.arange(len(sizes)), np.array(sizes, np.int64))
+    columns = [np.arange(len(shards)) ** 5 % 1009, np.arange(len(shards)) << 40]
+    messages = arrays.pack_by_shard(shards, *columns)
+    assert messages["size"].to_pylist() == sizes
+    for received in (messages, pa.Table.from_batches([messages[:1], messages[1:]])):
+        assert np.array_equal(arrays.unpack_messages(received), columns if sizes else [])
