@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import document_key, let, restore_rows, spread, whole_row, whole_text
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.scratch import materialize, short_lived_table
 
 BLOCK_BYTES = 6 * 2**20
 
+# The distinct lines are on disk together with their variants, so they are worth compressing well.
+_COMPACT_TEXT = {"spark.sql.parquet.compression.codec": "zstd"}
 # Gaps are numbered from 1. These two stand for the whole line, and for any gap or none.
 _NO_GAP, _ANY_GAP = 0, -1
 
@@ -42,7 +45,10 @@ def remove_repeated_lines(
     keyed = docs.select(whole_row(), document_key().alias("doc"))
     size = Observation()
     firsts = _first_occurrences(docs).observe(size, F.sum(F.octet_length("text")).alias("bytes"))
-    with short_lived_table(firsts, "lines") as lines:
+    with (
+        temporary_settings(docs.sparkSession, _COMPACT_TEXT),
+        short_lived_table(firsts, "lines") as lines,
+    ):
         n_shards = (size.get["bytes"] or 0) // block_bytes + 1
         shared = materialize(_shared_variants(lines, min_words, n_shards, block_bytes), "variants")
         candidates = materialize(_candidates(shared, lines), "line-pairs")
