@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import restore_rows, whole_row, whole_text
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # One task makes at most this many copies of a document of a heavily repeated source.
 COPIES_PER_CHUNK = 64
@@ -41,8 +41,9 @@ def mix_sources(
     not name are left out. Without them a source weighs its size to the power of ``exponent``,
     which lifts small sources. Null is a source like any other, and one of size zero is left out.
 
-    Returns all columns, the source's ``rate``, the ``copy`` number from 0, and the ``shuffle_key``
-    by which the rows are globally sorted. Rows with the same id and text draw the same count.
+    Returns all columns, the source's ``target_share`` and ``rate``, the ``copy`` number from 0, and
+    the ``shuffle_key`` by which the rows are globally sorted. Rows with the same id and text draw
+    the same count.
     """
     if epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Weights and epochs cannot be negative")
@@ -54,13 +55,12 @@ def mix_sources(
         whole_row(), _source_key(), F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")
     )
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
-    counted = lookup_join(drawn, rates, ["source"], row_id=["draw"]).select(
-        "row", "draw", "rate", poisson_quantile(uniform, F.col("rate")).alias("n_copies")
+    counted = lookup_join(drawn, rates, ["source"], row_id=["draw"]).withColumn(
+        "n_copies", poisson_quantile(uniform, F.col("rate"))
     )
     copies = _replicate(counted, in_chunks=(highest["rate"] or 0) > COPIES_PER_CHUNK)
-    mixed = restore_rows(
-        copies, rate=F.col("rate"), copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy")
-    )
+    results = {name: F.col(name) for name in ("target_share", "rate", "copy")}
+    mixed = restore_rows(copies, **results, shuffle_key=F.xxhash64("draw", "copy"))
     return mixed.orderBy("shuffle_key")
 
 
@@ -109,15 +109,14 @@ def _rates(
         weight = F.when(name.isNull(), float(weights.get(None, 0))).otherwise(
             F.try_element_at(table.cast("map<string, double>"), name)
         )
-    sources = (
-        docs.groupBy(_source_key())
-        .agg(F.sum(size).alias("size"))
-        .where(F.col("size") > 0)
-        .withColumn("weight", weight)
-    )
-    size_per_weight = sources.agg(F.try_divide(F.sum("size") * epochs, F.sum("weight"))).scalar()
-    rate = F.col("weight") * size_per_weight / F.col("size")
-    return sources.where(F.col("weight") > 0).select("source", rate.alias("rate"))
+    sizes = docs.groupBy(_source_key()).agg(F.sum(size).alias("size")).where(F.col("size") > 0)
+    sources = materialize(sizes.withColumn("weight", weight), "source-sizes")
+    total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
+    # The last bits of a distributed sum depend on its order, and must not reach the counts.
+    share = F.col("weight") / float(f"{total_weight or 1:.12g}")
+    rate = share * (epochs * (total_size or 0)) / F.col("size")
+    weighted = sources.where(F.col("weight") > 0)
+    return weighted.select("source", share.alias("target_share"), rate.alias("rate"))
 
 
 def _replicate(counted: DataFrame, in_chunks: bool) -> DataFrame:

@@ -14,6 +14,7 @@ CLASHING_NAMES = """
     row doc lines kept cleaned content run slice blob witness versions place findings draw rate
     n_copies copy shuffle_key size start score label fingerprint component first mask block tokens
     words token_ids line_id payload record_id refers_to class_id n_lines_removed keep_id
+    target_share encoded n_tokens round_trips
 """.split()
 
 # Made-up awkward texts: missing, blank, one word, odd spacing, case, scripts and control codes.
