@@ -9,7 +9,7 @@ join and two aggregations over the links, so no node's neighbours are ever gathe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import is_small, lookup_join
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # One node in so many rests during a pass, or two neighbours could swap places for ever.
@@ -43,8 +43,10 @@ def _pass(members: DataFrame, links: DataFrame, total_weight: int, number: int)
     # A link to itself without weight makes staying an option for every node.
     loops = members.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
     offers = lookup_join(links.unionByName(loops), neighbours, ["other"], like=links)
-    pull = F.sum("weight").alias("pull")
-    pulls = materialize(offers.groupBy("node", "option").agg(pull), "pulls")
+    pulls = offers.groupBy("node", "option").agg(F.sum("weight").alias("pull"))
+    if not is_small(members):
+        # The next two joins will scan this for hubs.
+        pulls = materialize(pulls, "pulls")
     options = lookup_join(pulls, volumes, ["option"], row_id=["node", "option"])
     options = lookup_join(options, members, ["node"], row_id=["node", "option"], like=pulls)
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import cached, materialize_measured
 
-# Steps between two lineage cuts. They share one shuffle of the edges.
+# Steps between two lineage cuts.
 STEPS_PER_PASS = 6
+# A small graph is not spread so thinly that tasks have fewer links than this.
+LINKS_PER_TASK = 100_000
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -29,6 +32,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         _with_loops(edges.where(present("source", "target"))),
         "links",
         n_nodes=F.count_if(F.col("source") == F.col("target")),
+        n_links=F.count("*"),
         weight=F.sum("weight"),
     )
     hubs = HotKeys.find(links, ["source"], ["source", "target"])
@@ -36,7 +40,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     score_per_weight = damping / (1 - damping) * graph["n_nodes"] / float(graph["weight"] or 1)
     state = _degrees(links).withColumn("score", 1 + F.col("in_weight") * score_per_weight)
 
-    while graph["n_nodes"]:
+    # The links are shuffled and sorted once. A lost part is rebuilt from the stored table.
+    n_tasks = min(shuffle_partitions(edges.sparkSession), graph["n_links"] // LINKS_PER_TASK + 1)
+    arranged = hubs.scatter(links).repartition(n_tasks, *hubs.join_columns)
+    with cached(arranged.sortWithinPartitions(*hubs.join_columns)) as links:
+        if graph["n_nodes"]:
+            state = _converged(state, links, hubs, graph["n_nodes"], damping, tolerance)
+    return state.select(F.col("source").alias("node"), "out_weight", "score")
+
+
+def _converged(
+    state: DataFrame, links: DataFrame, hubs: HotKeys, size: int, damping: float, tolerance: float
+) -> DataFrame:
+    while True:
         state, sums = materialize_measured(
             _pass(state, links, hubs, damping),
             "scores",
@@ -46,13 +62,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         )
         # Dividing by the total may add its own error to that of an entry.
         if sums["change"] <= tolerance / (2 + tolerance):
-            state = state.withColumn("score", F.col("score") * (graph["n_nodes"] / sums["total"]))
-            break
+            return state.withColumn("score", F.col("score") * (size / sums["total"]))
         # At the solution as much leaves the graph in a step as enters it. Scaling to that balance
         # removes the error that would otherwise fade most slowly.
         leaving = sums["total"] - damping * sums["passed_on"]
-        state = state.withColumn("score", F.col("score") * (graph["n_nodes"] / leaving))
-    return state.select(F.col("source").alias("node"), "out_weight", "score")
+        state = state.withColumn("score", F.col("score") * (size / leaving))
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
@@ -87,5 +101,6 @@ def _pass(state: DataFrame, links: DataFrame, hubs: HotKeys, damping: float) ->
         (1 + damping * F.sum(passed.otherwise(0.0))).alias("score"),
     ]
     for _ in range(STEPS_PER_PASS):
-        state = hubs.join(links, state).groupBy(F.col("target").alias("source")).agg(*gathered)
+        joined = links.join(hubs.replicate(state), hubs.join_columns)
+        state = joined.groupBy(F.col("target").alias("source")).agg(*gathered)
     return state

@@ -74,3 +74,12 @@ def store_in(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     with temporary_settings(spark, _FREE_SHUFFLES):
         rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a ``with`` block. Their lineage stays, for recovery."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

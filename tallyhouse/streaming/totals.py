@@ -1,7 +1,6 @@
 """Totals that never close, kept in tables. A batch reads and writes only those of its own keys."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.operators.sequences import RunningSum, Sequences
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import AppendTable, KeyedTable, Table, empty_table
 from tallyhouse.streaming.sinks import StreamJob, once_per_batch
 
@@ -28,7 +28,7 @@ def accumulate(
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
 
     def add(batch: DataFrame, load: str) -> None:
-        with _cached(summarize(batch)) as changes:
+        with cached(summarize(batch)) as changes:
             if changes.count():
                 both = changes.unionByName(totals.look_up(changes))
                 totals.upsert(both.groupBy(*keys).agg(*sums), load)
@@ -70,11 +70,11 @@ def threshold_alerts(
         return outcome.where(present("alert")).select(key, "alert.*")
 
     def advance(batch: DataFrame, load: str) -> None:
-        with _cached(batch):
+        with cached(batch):
             if (newest := batch.agg(F.max(order[0]).cast("string")).first()[0]) is None:
                 return
             rows, is_newest = batch.unionByName(pending.read()), F.col(order[0]) >= newest
-            with _cached(outcome_of(rows.where(~is_newest))) as outcome:
+            with cached(outcome_of(rows.where(~is_newest))) as outcome:
                 alerts.append(raised(outcome), load)
                 totals.upsert(outcome, load)
             pending.replace(rows.where(is_newest), load)
@@ -88,14 +88,6 @@ def threshold_alerts(
     return StreamJob(spark, once_per_batch(steps, folder, pending, advance), all_alerts)
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _first_crossings(
     steps: DataFrame, stored: DataFrame, key: str, order: Sequence[str], limit: Decimal
 ) -> DataFrame:
