@@ -94,7 +94,7 @@ def train_language_model(
             model = LanguageModel(
                 folder, order, prior, size["n_tokens"], n_words, shard_entries, n_word_shards
             )
-            with_ids = _with_word_ids(blocks, size, model)
+            with_ids = _with_word_ids(blocks, _word_replies(blocks, size, model))
             encoded = tables.enter_context(short_lived_table(with_ids, "word-ids"))
         counted = _messages(encoded, "tokens", partial(_ngram_counts, model))
         _build_shards(counted, model.n_trie_shards, f"{folder}/trie", partial(_trie_shard, model))
@@ -120,11 +120,15 @@ def score_documents(
     under add-one word frequencies, which the model falls back on. ``n_known`` counts the tokens
     seen in training. An empty or null text is the end token alone.
     """
-    with _tokenised(docs, block_bytes) as (blocks, size):
-        encoded = materialize(_with_word_ids(blocks, size, model), "word-ids")
+    # Storing replies frees the much larger questions before the blocks are shuffled to meet them.
+    with (
+        _tokenised(docs, block_bytes) as (blocks, size),
+        short_lived_table(_word_replies(blocks, size, model), "word-replies") as word_replies,
+    ):
+        encoded = materialize(_with_word_ids(blocks, word_replies), "word-ids")
     questions = _messages(encoded, "tokens", partial(_ngram_questions, model))
     load = size["n_tokens"] / (model.n_trie_shards * model.shard_entries)
-    replies = _replies(questions, f"{model.folder}/trie", look_up, load)
+    replies = materialize(_replies(questions, f"{model.folder}/trie", look_up, load), "replies")
     return _join_replies(encoded, replies, partial(_scores, model), SCORE_SCHEMA)
 
 
@@ -150,10 +154,13 @@ def _tokenised(docs: DataFrame, block_bytes: int) -> Iterator[tuple[DataFrame, d
         yield stored, stored.agg(*totals).first().asDict()
 
 
-def _with_word_ids(blocks: DataFrame, size: Mapping[str, int], model: LanguageModel) -> DataFrame:
+def _word_replies(blocks: DataFrame, size: Mapping[str, int], model: LanguageModel) -> DataFrame:
     questions = _messages(blocks, "words", partial(_word_messages, model.n_word_shards))
     load = size["n_entries"] / (model.n_word_shards * model.shard_entries)
-    replies = _replies(questions, f"{model.folder}/words", _look_up_words, load)
+    return _replies(questions, f"{model.folder}/words", _look_up_words, load)
+
+
+def _with_word_ids(blocks: DataFrame, replies: DataFrame) -> DataFrame:
     schema = "block bigint, doc_ids array<bigint>, tokens binary"
     return _join_replies(blocks, replies, _attach_word_ids, schema)
 
@@ -229,6 +236,9 @@ def _tokenise_block(block: pa.RecordBatch) -> pa.RecordBatch:
     words = arrays.split_words(pc.ascii_lower(block["text"]))
     codes = np.insert(words.codes + 1, np.cumsum(words.lengths), 0)
     hashes, places = np.unique(np.append(_END_OF_TEXT_HASH, words.hashes()), return_inverse=True)
+    # The commonest words get the smallest codes, which pack best.
+    by_count = np.argsort(-np.bincount(codes))
+    codes, places = np.argsort(by_count)[codes], places[by_count]
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
