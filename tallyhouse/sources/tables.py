@@ -5,7 +5,7 @@ leave a broken table. Here each write goes to a new ``version=...`` folder inste
 only once an empty marker of the same name exists in ``_commits``. A write may carry the name of
 its *load*; a load that is already committed is not written again.
 
-Only a :class:`KeyedTable` removes anything: long superseded versions that the same object wrote.
+A table object removes only long superseded versions that it wrote itself.
 :meth:`Table.obsolete_folders` tells a retention job what else may go. A table may have many
 readers, but only one writer at a time.
 """
@@ -34,8 +34,8 @@ from tallyhouse.sources.formats import FileFormat
 # Up to this many values of a key are looked up in the files' indexes; more take a scan.
 MAX_POINT_LOOKUPS = 256
 KEYED_ROWS_PER_PAGE = 1000
-# A reader has this many further folds to finish with the versions that a fold has replaced.
-FOLDS_OF_GRACE = 32
+# A reader has this many further replacements or folds to finish with a superseded version.
+REWRITES_OF_GRACE = 32
 
 _VERSION = "version"
 _BASE, _DELTA, _FOLD = "base", "delta", "fold"
@@ -142,6 +142,8 @@ class Table:
         self.schema = schema
         self.partition_by = list(partition_by)
         self._commits = _Commits(spark, path)
+        self._own: set[_Version] = set()
+        self._superseded: deque[set[_Version]] = deque()
 
     def loads(self) -> list[str]:
         """Return the names of the committed loads, oldest first."""
@@ -186,16 +188,25 @@ class Table:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> _Version | None:
+    def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
         """Write and commit a version, unless its load is committed already."""
         if load is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"A load name may hold letters, digits, '_', '.' and '-': {load!r}")
         if self.has_load(load):
-            return None
+            return
         version = _Version(f"{self.n_writes() + 1:08d}", kind, uuid4().hex[:12], load or "unnamed")
         self._writer(rows.select(*self.schema.names)).parquet(f"{self.path}/{version.folder}")
         self._commits.add(version)
-        return version
+        self._own.add(version)
+        if kind != _DELTA:
+            self._retire(self._own.difference(self._commits.live))
+
+    def _retire(self, superseded: set[_Version]) -> None:
+        self._own -= superseded
+        self._superseded.append(superseded)
+        if len(self._superseded) > REWRITES_OF_GRACE:
+            for version in self._superseded.popleft():
+                remove_own_folder(self.spark, f"{self.path}/{version.folder}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)
@@ -261,8 +272,6 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.order = list(order)
         self.max_versions = max_versions
-        self._own: set[_Version] = set()
-        self._superseded: deque[set[_Version]] = deque()
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or overwrite ``rows``, which must hold each key at most once. Null is a key."""
@@ -279,8 +288,7 @@ class KeyedTable(Table):
         incoming = rows.select(*self.schema.names, F.lit("incoming").alias(_VERSION))
         stored = self._read_with_version([f"{self.path}/{version.folder}" for version in folded])
         kind = f"{_FOLD}{len(folded)}" if start else _BASE
-        if self._write(self._newest(stored.unionByName(incoming)), kind, load):
-            self._retire(folded)
+        self._write(self._newest(stored.unionByName(incoming)), kind, load)
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Return the newest rows of the keys that occur in ``wanted``, which is scanned now.
@@ -306,22 +314,10 @@ class KeyedTable(Table):
         rows = self._read_with_version(folders)
         return self._newest(rows) if len(folders) > 1 else rows.drop(_VERSION)
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> _Version | None:
-        if version := super()._write(rows, kind, load):
-            self._own.add(version)
-        return version
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         in_order = rows.sortWithinPartitions(*self.keys)
         return in_order.write.option("parquet.page.row.count.limit", KEYED_ROWS_PER_PAGE)
 
-    def _retire(self, folded: Sequence[_Version]) -> None:
-        self._superseded.append(self._own.intersection(folded))
-        self._own.difference_update(folded)
-        if len(self._superseded) > FOLDS_OF_GRACE:
-            for version in self._superseded.popleft():
-                remove_own_folder(self.spark, f"{self.path}/{version.folder}")
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])
         recency = F.struct(*self.order, _VERSION)

@@ -116,7 +116,7 @@ def test_keyed_table_with_an_order_ignores_older_rows(spark, tmp_path):
 
 
 def test_keyed_table_folds_recent_versions_and_removes_its_old_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDS_OF_GRACE", 1)
+    monkeypatch.setattr(tables, "REWRITES_OF_GRACE", 1)
     earlier_run = KeyedTable(spark, str(tmp_path), pairs(spark).schema, ["key"])
     earlier_run.upsert(pairs(spark, ("first", 0)))
     (inherited,) = earlier_run.live_folders()
