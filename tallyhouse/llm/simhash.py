@@ -92,8 +92,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
         ).withColumn("component", F.coalesce("component", "fingerprint")),
         "simhash-groups",
     )
-    firsts = labelled.groupBy("component").agg(F.min("doc").alias("first"))
-    return lookup_join(labelled, firsts, ["component"])
+    groups = labelled.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    firsts = materialize(groups.where("n > 1").drop("n"), "simhash-firsts")
+    named = lookup_join(labelled, firsts, ["component"], "left")
+    return named.withColumn("first", F.coalesce("first", "doc"))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
