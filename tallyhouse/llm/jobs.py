@@ -102,7 +102,8 @@ def fingerprint_matches(spark: SparkSession, data_dir: str, threshold: float = 0
     members, links = match_fingerprints(read_corpus(spark, data_dir), threshold)
     ends = links.select(F.explode(F.array("class_id", "other_class_id")).alias("class_id"))
     n_links = ends.groupBy("class_id").agg(F.count("*").alias("n_links"))
-    return lookup_join(members, n_links, ["class_id"], "left").fillna({"n_links": 0})
+    counted = lookup_join(members, n_links, ["class_id"], "left").fillna({"n_links": 0})
+    return counted.select("doc_id", "class_id", "n_links")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
