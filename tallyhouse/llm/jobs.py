@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import in_fold, read_corpus, whole_text
+from tallyhouse.llm.corpus import in_fold, read_corpus
 from tallyhouse.llm.exact_dedup import find_exact_copies
 from tallyhouse.llm.language_model import score_documents, train_language_model
 from tallyhouse.llm.line_dedup import remove_repeated_lines
