@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
-from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.sequences import RunningSum, Sequences
 from tallyhouse.operators.skew import lookup_join, planning_rate, planning_sample
