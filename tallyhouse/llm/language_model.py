@@ -140,7 +140,9 @@ def _tokenised(docs: DataFrame, block_bytes: int) -> Iterator[tuple[DataFrame, d
     """Store the blocks, so that a retried task finds the very blocks that the replies are for."""
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_tokenise_block, arrays.in_blocks(batches, block_bytes))
+        yield from map(_tokenise_block, arrays.in_blocks(batches, block_bytes))
+        # The worker goes on to NumPy steps, which cannot use the memory that Arrow holds back.
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_ids array<bigint>, tokens binary, words binary, n_tokens bigint, n_entries bigint"
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_tokens", "n_entries")]
@@ -185,7 +187,7 @@ def _build_shards(messages: DataFrame, n_shards: int, folder: str, build: Callab
 
     def write(key: tuple[pa.Scalar], received: pa.Table, _: pa.Table) -> pa.Table:
         shard = key[0].as_py()
-        n_entries, contents = build(shard, arrays.unpack_messages(received))
+        n_entries, contents = build(shard, received)
         write_arrays(f"{folder}/{shard}.arrow", contents)
         return pa.table({"n_entries": [n_entries]})
 
@@ -257,10 +259,10 @@ def _word_messages(
 
 
 def _vocabulary_shard(
-    n_shards: int, shard: int, received: Sequence[np.ndarray]
+    n_shards: int, shard: int, received: pa.Table
 ) -> tuple[int, dict[str, np.ndarray]]:
     """Shards take turns in giving out ids, commonest word first, which keeps most ids small."""
-    hashes, counts = received or np.zeros((2, 0), np.int64)
+    hashes, counts = arrays.unpack_messages(received) or np.zeros((2, 0), np.int64)
     hashes, places = np.unique(hashes, return_inverse=True)
     counts = np.bincount(places, counts).astype(np.int64)
     ids = np.argsort(np.argsort(-counts, kind="stable")) * n_shards + shard + 1
@@ -345,12 +347,17 @@ def _ngram_counts(model: LanguageModel, *tokens: np.ndarray) -> list[np.ndarray]
 
 
 def _trie_shard(
-    model: LanguageModel, _: int, received: Sequence[np.ndarray]
+    model: LanguageModel, _: int, received: pa.Table
 ) -> tuple[int, dict[str, np.ndarray]]:
-    *windows, counts, first_counts = received or np.zeros((model.order + 2, 0), np.int64)
+    *windows, counts, first_counts = _merged_counts(model.order, received)
+    return len(counts), build_trie(windows, counts, first_counts, model.prior)
+
+
+def _merged_counts(order: int, received: pa.Table) -> list[np.ndarray]:
+    nothing = np.zeros((order + 2, 0), np.int64)
+    *windows, counts, first_counts = arrays.unpack_messages(received) or nothing
     first, places = arrays.distinct_rows(windows)
-    windows, counts = [column[first] for column in windows], np.bincount(places, counts)
-    return len(first), build_trie(windows, counts, first_counts[first], model.prior)
+    return [*[ids[first] for ids in windows], np.bincount(places, counts), first_counts[first]]
 
 
 def _ngram_questions(model: LanguageModel, *tokens: np.ndarray) -> list[np.ndarray]:
