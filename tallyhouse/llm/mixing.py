@@ -61,7 +61,7 @@ def mix_sources(
     copies = _replicate(counted, in_chunks=(highest["rate"] or 0) > COPIES_PER_CHUNK)
     results = {name: F.col(name) for name in ("target_share", "rate", "copy")}
     mixed = restore_rows(copies, **results, shuffle_key=F.xxhash64("draw", "copy"))
-    return mixed.orderBy("shuffle_key")
+    return _sort_by_hash(mixed, "shuffle_key")
 
 
 def poisson_quantile(uniform: Column, rate: Column) -> Column:
@@ -131,5 +131,15 @@ def _replicate(counted: DataFrame, in_chunks: bool) -> DataFrame:
     return counted.withColumn("copy", F.explode(_numbers_below(F.col("n_copies"), 1)))
 
 
+def _sort_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Sort globally by a 64-bit hash, whose equal ranges make even partitions.
+
+    ``orderBy`` would read, hash and replicate the whole corpus once more, just to sample its keys.
+    """
+    n_ranges = shuffle_partitions(rows.sparkSession)
+    own_range = F.shiftright((F.shiftright(key, 32) + 2**31) * n_ranges, 32)
+    return rows.repartitionById(n_ranges, own_range.cast("int")).sortWithinPartitions(key)
+
+
 def _numbers_below(end: Column, step: int) -> Column:
     return F.when(end > 0, F.sequence(F.lit(0), end - 1, F.lit(step)))

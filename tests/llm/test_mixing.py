@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_sources, poisson_quantile
 from tests.llm.support import awkward_rows, documents, runs_python
-from tests.support import frame, tuples
+from tests.support import frame, rows_scanned, tuples
 
 
 def corpus(spark, partitions=3):
@@ -62,6 +62,16 @@ def test_order_is_shuffled_and_depends_only_on_the_seed(spark):
     assert 0.45 < sum(a < b for a, b in zip(first, first[1:])) / len(first) < 0.55
 
 
+def test_rows_are_sorted_over_even_partitions_in_one_scan(spark, tmp_path):
+    corpus(spark).select("doc_id", "text", "source").write.parquet(str(tmp_path / "docs"))
+    mixed = mix_sources(spark.read.parquet(str(tmp_path / "docs")))
+    with rows_scanned(spark) as scanned:
+        rows = tuples(mixed.select("shuffle_key", F.spark_partition_id()))
+    sizes = Counter(partition for _, partition in rows).values()
+    assert rows == sorted(rows) and len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+    assert scanned() < 11_000
+
+
 def test_a_heavily_repeated_document_has_every_copy_once(spark):
     docs = documents(spark, [(1, "text")]).withColumn("source", F.lit("tiny"))
     copies = sorted(copy for (copy,) in tuples(mix_sources(docs, epochs=5000).select("copy")))
