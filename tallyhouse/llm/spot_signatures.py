@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import let, spread, whole_text
 from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # Articles, auxiliaries, conjunctions and prepositions of English, French, German and Spanish.
@@ -29,6 +30,9 @@ COMMON_WORDS = frozenset(
     """.split()
 )
 
+# Where more classes than this share a rare signature, they are compared in blocks of this size.
+BLOCK_CLASSES = 512
+
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Keeps rounding from pruning a pair that lies exactly on a threshold.
 _SLACK = 1e-9
@@ -133,13 +137,19 @@ def compare_texts(
 
 
 def match_fingerprints(
-    docs: DataFrame, threshold: float = 0.8, scheme: SpotSignatures = SpotSignatures()
+    docs: DataFrame,
+    threshold: float = 0.8,
+    scheme: SpotSignatures = SpotSignatures(),
+    block_classes: int = BLOCK_CLASSES,
 ) -> tuple[DataFrame, DataFrame]:
     """Find all documents whose fingerprints are at least as similar as ``threshold``.
 
     Documents with equal fingerprints form a class and are compared as one. Returns the members
     (``doc_id``, ``class_id``) and all links (``class_id``, ``other_class_id``, ``similarity``),
     each once. A class is named by the SHA-256 of its fingerprint.
+
+    A family of near copies has a link for every two members. That work is dealt out to tasks in
+    pairs of blocks of ``block_classes``, whose size changes no result.
     """
     fingerprints = materialize(
         spread(docs)
@@ -150,7 +160,7 @@ def match_fingerprints(
     classes = materialize(fingerprints.drop("doc_id").dropDuplicates(["class_id"]), "classes")
     pair = ["class_id", "other_class_id"]
     index = _rarest_signatures(classes, threshold)
-    candidates = materialize(_candidates(index, threshold), "class-pairs")
+    candidates = materialize(_candidates(index, threshold, block_classes), "class-pairs")
     others = classes.select(
         F.col("class_id").alias("other_class_id"), F.col("fingerprint").alias("other")
     )
@@ -184,16 +194,35 @@ def _rarest_signatures(classes: DataFrame, threshold: float) -> DataFrame:
     return materialize(index.drop("n"), "signature-index")
 
 
-def _candidates(index: DataFrame, threshold: float) -> DataFrame:
+def _in_blocks(index: DataFrame, block_classes: int) -> DataFrame:
+    """Give each entry its ``block`` within its signature, once for every ``other_block`` there."""
+    sizes = index.groupBy("signature").agg(F.ceil(F.count("*") / block_classes).alias("n_blocks"))
+    crowded = materialize(sizes.where("n_blocks > 1"), "crowded-signatures")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    return lookup_join(index, crowded, ["signature"], "left", ["class_id", "signature"]).select(
+        *index.columns,
+        F.pmod(F.xxhash64("class_id"), n_blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
+    )
+
+
+def _candidates(index: DataFrame, threshold: float, block_classes: int) -> DataFrame:
     """Pair each class with the larger ones that it meets in its own partition or the next.
 
     At their rarest common signature, both must have enough ``unseen`` ones to reach the threshold.
     """
-    partition = F.col("partition")
-    small = index.withColumn("partition", F.explode(F.array(partition, partition + 1))).alias("s")
+    meeting, partition = ["signature", "partition", "block", "other_block"], F.col("partition")
+    entries = _in_blocks(index, block_classes)
+    sides = {
+        "s": entries.withColumn("partition", F.explode(F.array(partition, partition + 1))),
+        "l": entries.withColumns({"block": F.col("other_block"), "other_block": F.col("block")}),
+    }
+    # With a stated number of tasks, Spark does not merge them for having little input.
+    n_tasks = shuffle_partitions(index.sparkSession)
+    small, large = (rows.repartition(n_tasks, *meeting).alias(name) for name, rows in sides.items())
     needed = (F.col("s.size") + F.col("l.size")) * threshold / (1 + threshold) - _SLACK
     return (
-        small.join(index.alias("l"), ["signature", "partition"])
+        small.join(large, meeting)
         .where(F.struct("s.size", "s.class_id") < F.struct("l.size", "l.class_id"))
         .where(F.least("s.unseen", "l.unseen") >= needed)
         .select("s.class_id", F.col("l.class_id").alias("other_class_id"))

@@ -87,6 +87,13 @@ def test_matching_loses_no_link(spark, at_scale, threshold):
     assert_same_rows(links.select(F.least(*ends), F.greatest(*ends), "similarity"), expected)
 
 
+def test_a_family_of_near_copies_is_linked_across_blocks(spark, at_scale):
+    rows = [(n, f"{prose(5, 200)} the copy{n}") for n in range(60)]
+    _, links = match_fingerprints(documents(spark, rows), block_classes=7)
+    pairs = [frozenset(link[:2]) for link in tuples(links)]
+    assert len(pairs) == len(set(pairs)) == 60 * 59 // 2
+
+
 def test_empty_table(spark):
     assert [part.collect() for part in match_fingerprints(documents(spark, []))] == [[], []]
     assert compare_texts(documents(spark, []), ["row"], 0.5).collect() == []
