@@ -9,7 +9,7 @@ Null is a key like any other. Null values are skipped, and keys without other va
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
@@ -24,15 +24,8 @@ BRACKET_MARGIN = 3 / ACCURACY
 
 def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
     """Return per key the interpolated ``quantile`` of its values; 0.5 is the median."""
-    # The quantile's place in the sorted group, counted from 0, may lie between two rows.
-    place, up_to = (F.col("_total") - 1) * float(q), F.col("_up_to")
-    neighbours = _ranked_near(rows, keys, value, [q]).where(
-        (up_to > F.floor(place)) & (up_to - F.col("count") <= F.ceil(place))
-    )
-    lower, upper, fraction = F.min(value), F.max(value), F.max(place % 1)
-    between = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
-    quantiles = neighbours.groupBy("_group").agg(between.cast("double").alias("quantile"))
-    return quantiles.select("_group.*", "quantile")
+    ranked = _ranked_near(rows, keys, value, [q])
+    return _interpolated(ranked, value, q).select("_group.*", "quantile")
 
 
 def exact_percentiles(
@@ -47,6 +40,33 @@ def exact_percentiles(
     return ranked.groupBy("_group").agg(*reached).select("_group.*", *percents)
 
 
+def summarize_with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, distinct: str, **aggregates: Column
+) -> DataFrame:
+    """Return every key with ``aggregates``, the ``median`` of ``value`` and ``n_distinct``.
+
+    The aggregates go along with the median's first pass, and the exact count of the values of
+    ``distinct`` with its second, so neither costs a scan. Without values, the median is null.
+    """
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    summary = _brackets(grouped, value, [0.5], **aggregates)
+    group = ["_group", "_total"]
+    counts = materialize(
+        _coarsened(grouped.select("_group", value, distinct), summary, value, 1)
+        .groupingSets([[*group, value], [*group, distinct]], *group, value, distinct)
+        .count()
+        .groupBy(*group, value)
+        .agg(F.sum("count").alias("count"), F.count(distinct).alias("n_distinct")),
+        "bracketed-values",
+    )
+    medians = _interpolated(_ranked(counts, value), value, 0.5)
+    return (
+        summary.join(counts.where(F.isnull(value)).select("_group", "n_distinct"), "_group")
+        .join(medians, "_group", "left")
+        .select("_group.*", *aggregates, F.col("quantile").alias("median"), "n_distinct")
+    )
+
+
 def _ranked_near(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float]
 ) -> DataFrame:
@@ -54,29 +74,50 @@ def _ranked_near(
     if not all(0 <= q <= 1 for q in quantiles):
         raise ValueError(f"Quantiles lie between 0 and 1, not at {quantiles}")
     values = rows.where(present(value)).select(F.struct(*keys).alias("_group"), value)
-    brackets = materialize(_brackets(values, value, sorted(quantiles)), "brackets")
-    hot = HotKeys(["_group"])
-    if not is_small(brackets):
-        hot = HotKeys.by_size(brackets, F.col("_total"), ["_group"])
-
-    # A value between brackets is counted at the start of the next one, which changes no quantile.
-    own, bounds = F.col(value), F.col("_bounds")
-    counted_as = F.when(bounds.isNull(), own)
-    for low in range(0, 2 * len(quantiles), 2):
-        counted_as = counted_as.when(own <= bounds[low + 1], F.greatest(own, bounds[low]))
-    counts = materialize(
-        hot.join(values, brackets).groupBy("_group", "_total", counted_as.alias(value)).count(),
-        "bracketed-values",
-    ).where(present(value))
-    return Sequences.of(counts, ["_group"], [value]).add(_up_to=RunningSum(F.col("count"))).rows
+    coarse = _coarsened(values, _brackets(values, value, sorted(quantiles)), value, len(quantiles))
+    counts = materialize(coarse.groupBy("_group", "_total", value).count(), "bracketed-values")
+    return _ranked(counts, value)
 
 
-def _brackets(values: DataFrame, value: str, quantiles: Sequence[float]) -> DataFrame:
-    """Return each group's ``_total`` and, per quantile, two ``_bounds`` that it must lie between.
+def _brackets(
+    values: DataFrame, value: str, quantiles: Sequence[float], **aggregates: Column
+) -> DataFrame:
+    """Store each group's ``_total`` and, per quantile, two ``_bounds`` that it must lie between.
 
     A small group gets none, because there the margin would be less than a few rows.
     """
     margins = (-BRACKET_MARGIN, BRACKET_MARGIN)
     ranks = [min(max(q + margin, 0.0), 1.0) for q in quantiles for margin in margins]
-    bounds = F.when(F.count("*") >= 2 * ACCURACY, F.percentile_approx(value, ranks, ACCURACY))
-    return values.groupBy("_group").agg(F.count("*").alias("_total"), bounds.alias("_bounds"))
+    bounds = F.when(F.count(value) >= 2 * ACCURACY, F.percentile_approx(value, ranks, ACCURACY))
+    columns = {"_n_rows": F.count("*"), "_total": F.count(value), "_bounds": bounds, **aggregates}
+    named = [column.alias(name) for name, column in columns.items()]
+    return materialize(values.groupBy("_group").agg(*named), "brackets")
+
+
+def _coarsened(values: DataFrame, brackets: DataFrame, value: str, n_brackets: int) -> DataFrame:
+    """Move each value between brackets to the start of the next one, which changes no quantile.
+
+    A value above all of its group's brackets becomes null.
+    """
+    brackets, hot = brackets.select("_group", "_n_rows", "_total", "_bounds"), HotKeys(["_group"])
+    if not is_small(brackets):
+        hot = HotKeys.by_size(brackets, F.col("_n_rows"), ["_group"])
+    own, bounds = F.col(value), F.col("_bounds")
+    moved = F.when(bounds.isNull(), own)
+    for low in range(0, 2 * n_brackets, 2):
+        moved = moved.when(own <= bounds[low + 1], F.greatest(own, bounds[low]))
+    return hot.join(values, brackets).withColumn(value, moved)
+
+
+def _ranked(counts: DataFrame, value: str) -> DataFrame:
+    in_order = Sequences.of(counts.where(present(value)), ["_group"], [value])
+    return in_order.add(_up_to=RunningSum(F.col("count"))).rows
+
+
+def _interpolated(ranked: DataFrame, value: str, q: float) -> DataFrame:
+    # The quantile's place in the sorted group, counted from 0, may lie between two rows.
+    place, up_to = (F.col("_total") - 1) * float(q), F.col("_up_to")
+    neighbours = ranked.where((up_to > F.floor(place)) & (up_to - F.col("count") <= F.ceil(place)))
+    lower, upper, fraction = F.min(value), F.max(value), F.max(place % 1)
+    between = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+    return neighbours.groupBy("_group").agg(between.cast("double").alias("quantile"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import finite, hundredths, is_finite
 from tallyhouse.functions.times import date_of, timestamp
-from tallyhouse.operators.quantiles import exact_quantile
+from tallyhouse.operators.quantiles import summarize_with_median
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.sketches import distinct_sketch
 from tallyhouse.operators.skew import full_lookup_join
@@ -143,18 +143,13 @@ def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Quantities and prices that are not finite are skipped.
     """
     keys = ["l_returnflag", "l_linestatus"]
-    lines = read_table(spark, data_dir, "lineitem")
-    summary = lines.groupBy(*keys).agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("l_orderkey").alias("n_orders"),
-        F.sum(finite("l_quantity")).alias("sum_quantity"),
-        F.avg(finite("l_extendedprice")).alias("mean_price"),
-    )
-    priced = lines.where(is_finite("l_extendedprice"))
-    medians = exact_quantile(priced, keys, "l_extendedprice", 0.5).select(
-        F.struct(*keys).alias("group"), F.col("quantile").alias("median_price")
+    lines = read_table(spark, data_dir, "lineitem").withColumn("price", finite("l_extendedprice"))
+    totals = {"sum_quantity": F.sum(finite("l_quantity")), "mean_price": F.avg("price")}
+    return (
+        summarize_with_median(lines, keys, "price", "l_orderkey", n_lines=F.count("*"), **totals)
+        .withColumnsRenamed({"n_distinct": "n_orders", "median": "median_price"})
+        .select(*keys, "n_lines", "n_orders", *totals, "median_price")
     )
-    return summary.join(medians, F.struct(*keys) == F.col("group"), "left").drop("group")
 
 
 LINE_SUMMARY_SQL = """

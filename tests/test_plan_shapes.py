@@ -80,7 +80,7 @@ def test_basket_pairs_are_shuffled_once_and_not_joined(plan_of, at_scale):
         (engagement.funnel, "activity_log", 3),
         (engagement.sessionize, "activity_log", 3.5),
         (ingest.activity_ingest, "activity_log", 3),
-        (orders.group_summary, "lineitem", 3.1),
+        (orders.group_summary, "lineitem", 2.1),
     ],
 )
 def test_large_table_plans_read_few_rows_twice(spark, at_scale, sample_shop, job, table, passes):
