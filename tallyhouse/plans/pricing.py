@@ -1,17 +1,21 @@
 """Checking shelf prices, and learning what prices and promotions do."""
 
+from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
-from tallyhouse.functions.times import week_start
+from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.times import DAY, epoch_micros, micros, week_start
 from tallyhouse.models.slopes import within_slopes
-from tallyhouse.operators.periods import merge_periods
+from tallyhouse.operators.periods import merge_periods, period_totals
 from tallyhouse.operators.quantiles import exact_quantile
+from tallyhouse.operators.sequences import Previous, Sequences
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import PROMOTION_BOUNDS, of_type, read_events, read_table
+from tallyhouse.sources.scratch import materialize
 
 # Prices drift, so a tick that is a hundred times too high may be less than that above the median.
 OUTLIER_FACTOR = 10
@@ -89,3 +93,74 @@ PROMOTED_PERIODS_SQL = """
            nullif(max(until), 'infinity') AS ends_ts, count(*) AS n_promotions
     FROM numbered GROUP BY ALL
 """
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
+    """Compare a product's purchases per day in each promoted period with those just before it.
+
+    The baseline reaches ``baseline_days`` back, but not into the product's previous period. Both
+    are cut to the time that the log covers, and periods outside it are left out. ``uplift`` is the
+    relative gain, 0.5 for half as many again. It is null if the baseline has no purchase.
+    """
+    log = read_table(spark, data_dir, "activity_log")
+    span = materialize(log.agg(F.min("received_ts"), F.max("received_ts")).toDF("a", "z"), "span")
+    log_start, log_end = (span.select(name).scalar() for name in span.columns)
+    calendar = materialize(promotion_calendar(spark, data_dir), "calendar")
+    period, since, start, end = ["product_id", "period_no"], *map(F.col, ("since", "start", "end"))
+    lookback = F.col("starts_ts") - F.lit(timedelta(days=baseline_days))
+    phases = F.stack(F.lit(2), F.lit(False), since, start, F.lit(True), start, end)
+    days = (epoch_micros("until") - epoch_micros("since")) / micros(DAY)
+    stretches = (
+        Sequences.of(calendar, ["product_id"], ["period_no"])
+        .add(previous_end=Previous(F.col("ends_ts")))
+        .rows.withColumns({"log_start": log_start, "log_end": log_end})
+        .withColumn("since", F.greatest(lookback, "previous_end", "log_start"))
+        .withColumn("start", F.greatest("starts_ts", "log_start"))
+        .withColumn("end", F.least("ends_ts", "log_end"))
+        .where(present("log_end") & (start < end))
+        .select(*period, phases.alias("promoted", "since", "until"))
+        .withColumn("stretch", F.struct(*period, "promoted", days.alias("days")))
+    )
+    sales = read_events(spark, data_dir, "product_id", "event_ts", where=of_type("purchase"))
+    counts = period_totals(
+        materialize(sales.drop("event_id"), "sales"),
+        materialize(stretches, "stretches"),
+        ["product_id"],
+        "event_ts",
+        ("since", "until"),
+        "stretch",
+        {"purchases": F.lit(1)},
+    ).select("stretch.*", "purchases")
+
+    def daily(phase: str) -> Column:
+        return ratio(F.col(f"{phase}_purchases"), F.col(f"{phase}_days"))
+
+    figures = [
+        F.max(F.when(F.col("promoted") == promoted, F.col(name))).alias(f"{phase}_{name}")
+        for phase, promoted in (("promoted", True), ("baseline", False))
+        for name in ("days", "purchases")
+    ]
+    uplift = ratio(daily("promoted"), daily("baseline")) - 1
+    return counts.groupBy(*period).agg(*figures).withColumn("uplift", uplift)
+
+
+PROMOTION_UPLIFT_SQL = f"""
+    WITH span AS (SELECT min(received_ts) AS log_start, max(received_ts) AS log_end
+                  FROM activity_log HAVING count(*) > 0),
+    periods AS (
+        SELECT product_id, period_no, greatest(starts_ts, log_start) AS opens,
+               least(ends_ts, log_end) AS closes,
+               greatest(starts_ts - INTERVAL 28 DAY, log_start,
+                        lag(ends_ts) OVER (PARTITION BY product_id ORDER BY period_no)) AS since
+        FROM ({PROMOTED_PERIODS_SQL}), span)
+    SELECT product_id, period_no,
+           date_diff('microsecond', opens, closes) / 86400e6 AS promoted_days,
+           count(*) FILTER (event_ts >= opens AND event_ts < closes) AS promoted_purchases,
+           date_diff('microsecond', since, opens) / 86400e6 AS baseline_days,
+           count(*) FILTER (event_ts >= since AND event_ts < opens) AS baseline_purchases,
+           promoted_purchases / promoted_days
+               / (nullif(baseline_purchases, 0) / baseline_days) - 1 AS uplift
+    FROM periods
+    LEFT JOIN (SELECT DISTINCT * FROM activity_log WHERE event_type = 'purchase') USING (product_id)
+    WHERE opens < closes GROUP BY product_id, period_no, since, opens, closes
+"""

@@ -10,7 +10,6 @@ from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.times import month_start, timestamp
 from tallyhouse.operators.asof import join_asof
-from tallyhouse.operators.changes import latest_per_key
 from tallyhouse.sources.catalog import (
     CHANGE_ORDER,
     EVENT_ORDER,
@@ -21,7 +20,7 @@ from tallyhouse.sources.catalog import (
     read_table,
 )
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.settlements import PARSED_SETTLEMENT_LINES_SQL, parse_settlement_lines
+from tallyhouse.sources.settlements import CURRENT_PAYMENTS_SQL, current_payments
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
@@ -123,13 +122,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_ref")
         .agg(money_total("amount").alias("ordered"))
     )
-    valid_lines = (
-        parse_settlement_lines(read_table(spark, data_dir, "payment_lines"))
-        .where(F.col("status") == "ok")
-        .select("payment_ref", "line_id", "order_ref", "amount")
-    )
     payments = (
-        latest_per_key(valid_lines, ["payment_ref"], ["line_id"])
+        current_payments(read_table(spark, data_dir, "payment_lines"))
         .groupBy("order_ref")
         .agg(money_total("amount").alias("paid"))
     )
@@ -146,10 +140,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYMENT_RECONCILIATION_SQL = f"""
     WITH payments AS (
-        SELECT order_ref, sum(amount) AS paid
-        FROM (FROM ({PARSED_SETTLEMENT_LINES_SQL}) WHERE status = 'ok'
-              QUALIFY line_id = max(line_id) OVER (PARTITION BY payment_ref))
-        GROUP BY order_ref),
+        SELECT order_ref, sum(amount) AS paid FROM ({CURRENT_PAYMENTS_SQL}) GROUP BY order_ref),
     purchases AS (
         SELECT order_ref, coalesce(sum(amount), 0) AS ordered
         FROM (SELECT DISTINCT * FROM activity_log)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import once
+from tallyhouse.operators.changes import latest_per_key
 
 # The provider's line format. Nothing is quoted, and the memo takes the rest of the line.
 FIELDS = ("payment_ref", "order_ref", "paid_ts", "amount", "memo")
@@ -68,3 +69,16 @@ PARSED_SETTLEMENT_LINES_SQL = """
                  trim(array_to_string(parts[5:], ','), ' ') AS memo
           FROM (SELECT *, string_split(raw_line, ',') AS parts FROM payment_lines))
 """
+
+
+def current_payments(lines: DataFrame) -> DataFrame:
+    """Return ``order_ref`` and ``amount`` of the last valid version of each ``payment_ref``."""
+    valid = parse_settlement_lines(lines).where(F.col("status") == "ok")
+    versions = valid.select("payment_ref", "line_id", "order_ref", "amount")
+    return latest_per_key(versions, ["payment_ref"], ["line_id"])
+
+
+CURRENT_PAYMENTS_SQL = f"""
+    FROM ({PARSED_SETTLEMENT_LINES_SQL}) WHERE status = 'ok'
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY payment_ref)
+"""

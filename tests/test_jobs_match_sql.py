@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.plans import (
     accounts,
+    aftersales,
     catalogue,
     engagement,
     erasure,
@@ -64,6 +65,9 @@ JOBS = [
     (quality.delivery_health, quality.DELIVERY_HEALTH_SQL),
     (pricing.price_outliers, pricing.PRICE_OUTLIERS_SQL),
     (pricing.promotion_calendar, pricing.PROMOTED_PERIODS_SQL),
+    (pricing.promotion_uplift, pricing.PROMOTION_UPLIFT_SQL),
+    (aftersales.refund_rates, aftersales.REFUND_RATES_SQL),
+    (aftersales.repeat_purchase_survival, aftersales.REPEAT_PURCHASE_CURVES_SQL),
     (shoppers.signed_out_stitching, shoppers.STITCHED_EVENTS_SQL),
     (shoppers.cart_abandonment, shoppers.CART_ABANDONMENT_SQL),
     (searches.catalogue_search, searches.BEST_PRODUCTS_PER_TERM_SQL),
