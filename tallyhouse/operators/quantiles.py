@@ -4,7 +4,7 @@ Spark's ``percentile`` holds all of a group's distinct values in one task's memo
 pass uses a sketch with a guaranteed error to put a narrow bracket around each quantile. The second
 pass merely counts the rows between the brackets, and sorts only the values inside them.
 
-Null is a key like any other. Null values are skipped, and keys without other values give no row.
+Null is a key like any other. Null values are skipped, and keys without others have no quantile.
 """
 
 from collections.abc import Mapping, Sequence

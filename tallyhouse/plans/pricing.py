@@ -103,17 +103,18 @@ def promotion_uplift(spark: SparkSession, data_dir: str, baseline_days: int = 28
     relative gain, 0.5 for half as many again. It is null if the baseline has no purchase.
     """
     log = read_table(spark, data_dir, "activity_log")
-    span = materialize(log.agg(F.min("received_ts"), F.max("received_ts")).toDF("a", "z"), "span")
-    log_start, log_end = (span.select(name).scalar() for name in span.columns)
+    limits = F.min("received_ts").alias("log_start"), F.max("received_ts").alias("log_end")
+    span = materialize(log.agg(*limits), "span")
     calendar = materialize(promotion_calendar(spark, data_dir), "calendar")
-    period, since, start, end = ["product_id", "period_no"], *map(F.col, ("since", "start", "end"))
+    period = ["product_id", "period_no"]
+    since, start, end = F.col("since"), F.col("start"), F.col("end")
     lookback = F.col("starts_ts") - F.lit(timedelta(days=baseline_days))
     phases = F.stack(F.lit(2), F.lit(False), since, start, F.lit(True), start, end)
     days = (epoch_micros("until") - epoch_micros("since")) / micros(DAY)
     stretches = (
         Sequences.of(calendar, ["product_id"], ["period_no"])
         .add(previous_end=Previous(F.col("ends_ts")))
-        .rows.withColumns({"log_start": log_start, "log_end": log_end})
+        .rows.withColumns({name: span.select(name).scalar() for name in span.columns})
         .withColumn("since", F.greatest(lookback, "previous_end", "log_start"))
         .withColumn("start", F.greatest("starts_ts", "log_start"))
         .withColumn("end", F.least("ends_ts", "log_end"))
