@@ -13,7 +13,7 @@ from tallyhouse.operators.asof import join_asof
 from tallyhouse.operators.baskets import co_occurrences
 from tallyhouse.operators.funnels import count_funnel
 from tallyhouse.operators.periods import join_periods
-from tallyhouse.operators.quantiles import exact_quantile
+from tallyhouse.operators.quantiles import exact_quantile, summarize_with_median
 from tallyhouse.operators.sessions import daily_peak_concurrency
 from tallyhouse.operators.timeseries import hourly_deviations, weekly_bars
 from tests.support import START, assert_same_rows, at, frame, tuples
@@ -36,6 +36,16 @@ def test_exact_quantile_equals_numpy(spark, q):
     assert_same_rows(exact_quantile(table, ["key"], "value", q), expected)
 
 
+def test_a_summary_counts_the_rows_that_the_median_skips(spark, at_scale):
+    rows = [("large", float(n) if n % 3 else None, n // 2) for n in range(9000)]
+    median = float(np.median([value for _, value, _ in rows if value is not None]))
+    rows += [("no values", None, 1), ("no values", None, 2), (None, 5.0, None)]
+    table = frame(spark, rows, "key string, value double, owner int")
+    summary = summarize_with_median(table, ["key"], "value", "owner", n_rows=F.count("*"))
+    expected = [("large", 9000, median, 4500), ("no values", 2, None, 2), (None, 1, 5.0, 0)]
+    assert_same_rows(summary, expected)
+
+
 def test_large_baskets_are_paired_across_blocks(spark, either_scale):
     rng = random.Random(0)
     baskets = [range(40), range(5), range(4), [7], *[rng.sample(range(50), 6) for _ in range(9)]]
