@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import floor_div, ratio
 from tallyhouse.functions.times import DAY, epoch_micros, from_epoch_micros, micros
-from tallyhouse.operators.sequences import Previous, RunningSum, Sequences
+from tallyhouse.operators.sequences import LastKnown, Previous, RunningSum, Sequences
 
 # Counts change at whole microseconds, which bounds the rows in a stretch whatever the traffic.
 SWEEP_STRETCH = timedelta(seconds=10)
@@ -31,6 +31,25 @@ def with_session_numbers(
     )
 
 
+def carry_within_sessions(
+    events: DataFrame, keys: Sequence[str], order: tuple[str, str], gap: timedelta, column: str
+) -> DataFrame:
+    """Fill each null in ``column`` with the last value before it in the same session, if any.
+
+    Sessions are those of :func:`with_session_numbers`. Copies of an event are dropped.
+    """
+    time = order[0]
+    # Inside a struct, the null with which a session opens is carried forward like any value.
+    update = F.when(present(column) | _starts_session(time, gap), F.struct(column))
+    return (
+        Sequences.of_distinct(events, keys, order)
+        .add(_previous_time=Previous(F.col(time)))
+        .add(_latest=LastKnown(update))
+        .rows.withColumn(column, F.col("_latest")[column])
+        .drop("_previous_time", "_latest")
+    )
+
+
 def count_paths(
     events: DataFrame, keys: Sequence[str], order: tuple[str, str], gap: timedelta, step: str
 ) -> DataFrame:

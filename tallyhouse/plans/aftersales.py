@@ -1,11 +1,12 @@
-"""What follows a sale: refunds, and the next order."""
+"""What follows a sale: payment, refunds, and the next order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.functions.numbers import money_total, ratio
-from tallyhouse.functions.times import date_of, week_start
+from tallyhouse.functions.times import date_of, epoch_micros, week_start
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.survival import survival_curves
 from tallyhouse.sources.catalog import of_type, read_events, read_table
@@ -13,6 +14,53 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.settlements import CURRENT_PAYMENTS_SQL, current_payments
 
 
+def settlement_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report by week how long orders wait for their first payment, and how many still wait.
+
+    A wait runs from an order's earliest dated line to its earliest payment, in microseconds, and is
+    negative where the device's clock was far enough ahead. Refunds are not payments. The exact
+    percentiles are those of the paid orders, so read a recent week's together with ``n_waiting``.
+    """
+    orders = (
+        read_table(spark, data_dir, "activity_log")
+        .where(of_type("purchase") & present("order_ref", "event_ts"))
+        .groupBy("order_ref")
+        .agg(F.min("event_ts").alias("ordered_ts"))
+    )
+    payments = (
+        current_payments(read_table(spark, data_dir, "payment_lines"))
+        .where(F.col("amount") > 0)
+        .groupBy("order_ref")
+        .agg(F.min("paid_ts").alias("paid_ts"))
+    )
+    week = week_start("ordered_ts").alias("week_start")
+    wait = (epoch_micros("paid_ts") - epoch_micros("ordered_ts")).alias("wait")
+    waits = materialize(orders.join(payments, "order_ref", "left").select(week, wait), "waits")
+
+    totals = waits.groupBy("week_start").agg(
+        F.count("*").alias("n_orders"), F.count_if(F.isnull("wait")).alias("n_waiting")
+    )
+    percents = {f"wait_p{percent}_us": percent for percent in (50, 90, 99)}
+    percentiles = exact_percentiles(waits, ["week_start"], "wait", percents)
+    return totals.join(percentiles, "week_start", "left")
+
+
+SETTLEMENT_DELAYS_SQL = f"""
+    WITH purchases AS (
+        SELECT order_ref, min(event_ts) AS ordered_ts FROM activity_log
+        WHERE event_type = 'purchase' AND order_ref IS NOT NULL AND event_ts IS NOT NULL
+        GROUP BY order_ref),
+    waits AS (
+        SELECT ordered_ts, epoch_us(min(paid_ts) FILTER (amount > 0)) - epoch_us(ordered_ts) AS wait
+        FROM purchases LEFT JOIN ({CURRENT_PAYMENTS_SQL}) USING (order_ref)
+        GROUP BY order_ref, ordered_ts)
+    SELECT date_trunc('week', ordered_ts)::DATE AS week_start, count(*) AS n_orders,
+           count(*) - count(wait) AS n_waiting, quantile_disc(wait, 0.5) AS wait_p50_us,
+           quantile_disc(wait, 0.9) AS wait_p90_us, quantile_disc(wait, 0.99) AS wait_p99_us
+    FROM waits GROUP BY week_start
+"""
+
+
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of each category's revenue that was refunded, by week of purchase.
 

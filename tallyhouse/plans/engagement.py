@@ -14,7 +14,12 @@ from tallyhouse.functions.times import week_start
 from tallyhouse.operators.cohorts import rolling_distinct, weekly_retention
 from tallyhouse.operators.funnels import count_funnel
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.operators.sessions import count_paths, daily_peak_concurrency, with_session_numbers
+from tallyhouse.operators.sessions import (
+    carry_within_sessions,
+    count_paths,
+    daily_peak_concurrency,
+    with_session_numbers,
+)
 from tallyhouse.operators.sketches import daily_sketches, distinct_by_period
 from tallyhouse.operators.skew import spread_if_small
 from tallyhouse.operators.timeseries import hourly_deviations
@@ -26,7 +31,7 @@ from tallyhouse.sources.catalog import (
     read_events,
     read_table,
 )
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import Table
 
 FUNNEL_STEPS = ("visit", "view", "cart", "purchase")
@@ -308,3 +313,60 @@ TOP_SEARCH_TERMS_SQL = """
            term, count(*) AS n_searches, count(DISTINCT account_id) AS n_accounts
     FROM searches WHERE term <> '' GROUP BY week_start, term QUALIFY place <= 20
 """
+
+
+def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for each search term how often a view and a purchase follow, and what they earn.
+
+    An event follows the account's latest search in the same session, so no purchase is credited
+    twice. A search without a readable term ends the one before it, but is not reported. Case and
+    spacing are ignored, and so are events that are signed out or have no time.
+    """
+    log = read_table(spark, data_dir, "activity_log").where(present("account_id", "event_ts"))
+    log = log.withColumn("props", F.when(of_type("search"), F.col("props")))
+    term = normalize_term(string_at("json", "$.term")).alias("term")
+    events = with_json_object(log, "props", "json").select(
+        "account_id",
+        *EVENT_ORDER,
+        "event_type",
+        F.when(of_type("purchase"), F.col("amount")).alias("spent"),
+        F.when(of_type("search"), F.struct("event_id", term)).alias("search"),
+    )
+    events = materialize(events, "searching-events")
+    searches = (
+        carry_within_sessions(events, ["account_id"], EVENT_ORDER, SESSION_GAP, "search")
+        .where(F.col("search.term") != "")
+        .groupBy("account_id", "search.event_id", "search.term")
+        .agg(
+            F.bool_or(of_type("view")).alias("viewed"),
+            F.bool_or(of_type("purchase")).alias("bought"),
+            F.sum("spent").alias("spent"),
+        )
+    )
+    return searches.groupBy("term").agg(
+        F.count("*").alias("n_searches"),
+        F.count_if("viewed").alias("n_with_view"),
+        F.count_if("bought").alias("n_with_purchase"),
+        (F.count_if("bought") / F.count("*")).alias("conversion"),
+        money_total("spent").alias("revenue"),
+    )
+
+
+SEARCH_CONVERSION_SQL = f"""
+    WITH used AS (SELECT DISTINCT * FROM activity_log),
+    stretches AS (
+        SELECT *, regexp_replace(trim(lower(try(props ->> '$.term')), ' '), ' +', ' ', 'g') AS text,
+               event_type = 'search' AND try(json_type(props, '$.term')) = 'VARCHAR' AS has_term,
+               count(*) FILTER (event_type = 'search')
+               OVER (PARTITION BY account_id, session_no ORDER BY event_ts, event_id) AS search_no
+        FROM ({_NUMBERED_SESSIONS_SQL})),
+    searches AS (
+        SELECT max(text) FILTER (has_term) AS term, bool_or(event_type = 'view') AS viewed,
+               bool_or(event_type = 'purchase') AS bought,
+               sum(amount) FILTER (event_type = 'purchase') AS spent
+        FROM stretches GROUP BY account_id, session_no, search_no)
+    SELECT term, count(*) AS n_searches, count(*) FILTER (viewed) AS n_with_view,
+           count(*) FILTER (bought) AS n_with_purchase, n_with_purchase / n_searches AS conversion,
+           coalesce(sum(spent), 0) AS revenue
+    FROM searches WHERE term <> '' GROUP BY term
+"""

@@ -72,9 +72,9 @@ PARSED_SETTLEMENT_LINES_SQL = """
 
 
 def current_payments(lines: DataFrame) -> DataFrame:
-    """Return ``order_ref`` and ``amount`` of the last valid version of each ``payment_ref``."""
+    """Return the order, time and amount of the last valid version of each ``payment_ref``."""
     valid = parse_settlement_lines(lines).where(F.col("status") == "ok")
-    versions = valid.select("payment_ref", "line_id", "order_ref", "amount")
+    versions = valid.select("payment_ref", "line_id", "order_ref", "paid_ts", "amount")
     return latest_per_key(versions, ["payment_ref"], ["line_id"])
 
 

@@ -66,6 +66,8 @@ JOBS = [
     (pricing.price_outliers, pricing.PRICE_OUTLIERS_SQL),
     (pricing.promotion_calendar, pricing.PROMOTED_PERIODS_SQL),
     (pricing.promotion_uplift, pricing.PROMOTION_UPLIFT_SQL),
+    (engagement.search_conversion, engagement.SEARCH_CONVERSION_SQL),
+    (aftersales.settlement_delays, aftersales.SETTLEMENT_DELAYS_SQL),
     (aftersales.refund_rates, aftersales.REFUND_RATES_SQL),
     (aftersales.repeat_purchase_survival, aftersales.REPEAT_PURCHASE_CURVES_SQL),
     (shoppers.signed_out_stitching, shoppers.STITCHED_EVENTS_SQL),

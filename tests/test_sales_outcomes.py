@@ -1,8 +1,8 @@
-"""Refunds, repeat purchases and promotion uplift, against results worked out by hand."""
+"""What leads to a sale and what follows it, against results worked out by hand."""
 
 from decimal import Decimal
 
-from tallyhouse.plans import aftersales, pricing
+from tallyhouse.plans import aftersales, engagement, pricing
 from tests.support import assert_same_rows, at, event, write_tables
 
 
@@ -54,3 +54,32 @@ def test_a_baseline_stops_at_the_previous_promotion_and_at_the_start_of_the_log(
         (2, 1, 1.0, 0, 0.0, 0, None),
     ]
     assert_same_rows(pricing.promotion_uplift(spark, shop), expected)
+
+
+def test_an_order_waits_until_its_earliest_current_payment(spark, tmp_path):
+    orders = [("A", 0), ("A", 1), ("B", 0), ("C", 0), ("D", 7)]
+    log = [purchase(n, day, order_ref=order) for n, (order, day) in enumerate(orders)]
+    # Made-up settlements: a payment whose date is corrected, one made in two goes, and a refund.
+    payments = [("P1", "A", 2, 9), ("P1", "A", 4, 9), ("P2", "B", 6, 5), ("P3", "B", 2, 5)]
+    settled = [
+        (n, "file", f"{ref},{order},2024-01-0{day} 00:00:00,{amount}.00,")
+        for n, (ref, order, day, amount) in enumerate([*payments, ("P4", "C", 2, -5)])
+    ]
+    shop, day = write_tables(tmp_path, activity_log=log * 2, payment_lines=settled), 86_400_000_000
+    expected = [(at().date(), 3, 1, day, 3 * day, 3 * day), (at(days=7).date(), 1, 1, *[None] * 3)]
+    assert_same_rows(aftersales.settlement_delays(spark, shop), expected)
+
+
+def test_a_search_is_credited_until_the_next_one_or_the_sessions_end(spark, either_scale, tmp_path):
+    def search(minute, props):
+        return event(minute, at(minutes=minute), event_type="search", props=props)
+
+    def buy(minute):
+        return event(minute, at(minutes=minute), event_type="purchase", amount=Decimal(minute))
+
+    log = [search(0, '{"term": "Red  Hat"}'), event(1, at(minutes=1)), buy(2), buy(32)]
+    log += [search(33, '{"term": "scarf"}'), buy(64)]
+    log += [search(65, '{"term": "red hat "}'), search(66, '{"ter'), buy(67)]
+    shop = write_tables(tmp_path, activity_log=log * 2)
+    expected = [("red hat", 2, 1, 1, 0.5, 34), ("scarf", 1, 0, 0, 0.0, 0)]
+    assert_same_rows(engagement.search_conversion(spark, shop), expected)
