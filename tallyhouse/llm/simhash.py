@@ -48,11 +48,27 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Keep one row of each group of :func:`group_near_duplicates`: one with its smallest id."""
-    grouped = _grouped(docs, shingle_words, max_distance, max_bucket)
-    firsts = grouped.where(F.col("doc") == F.col("first")).select("doc")
+    """Keep one row of each group of :func:`group_near_duplicates`: one with its smallest id.
+
+    Only the documents that lose a row are joined back. While those are few enough for Spark to
+    broadcast, no text is shuffled; beyond that, each is shuffled once. Rows that repeat a staying
+    document's id and text are reduced to one in a pass of their own, if there are any.
+    """
+    stays = (F.col("doc") == F.col("first")).alias("stays")
+    affected, found = materialize_measured(
+        _grouped(docs, shingle_words, max_distance, max_bucket)
+        .groupBy("doc", stays)
+        .count()
+        .where("NOT stays OR count > 1"),
+        "simhash-copies",
+        n_repeated=F.count_if("stays"),
+    )
     keyed = docs.select(whole_row(), document_key().alias("doc"))
-    return restore_rows(keyed.dropDuplicates(["doc"]).join(firsts.distinct(), "doc"))
+    kept = keyed.join(affected, "doc", "left_anti")
+    if found["n_repeated"]:
+        repeated = keyed.dropDuplicates(["doc"]).join(affected.where("stays"), "doc", "left_semi")
+        kept = kept.unionByName(repeated)
+    return restore_rows(kept)
 
 
 def link_fingerprints(

@@ -65,7 +65,7 @@ def test_crowded_buckets_lose_no_link(spark, distance, max_bucket):
     assert roots(values, edges) == roots(values, close_pairs(values, distance))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_scale):
     rows = NEAR_COPIES + awkward_rows()
     docs, expected = documents(spark, rows), brute_force(rows)
     kept = drop_near_duplicates(docs)
@@ -74,8 +74,17 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), list(firsts))
 
 
+def test_a_few_copies_are_dropped_without_shuffling_the_texts(spark, capsys):
+    kept = drop_near_duplicates(frame(spark, NEAR_COPIES, "doc_id bigint, text string"))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    firsts = {(first,) for _, _, first in brute_force(NEAR_COPIES)}
+    assert_same_rows(kept.select("doc_id"), list(firsts))
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_job_equals_brute_force_on_the_sample(spark, sample_shop):
