@@ -9,23 +9,33 @@ argument then applies to the bits that its members do not yet share, and is repe
 bucket is small. No link is lost on the way, and no task holds more than a bounded bucket.
 """
 
-import string
 from collections.abc import Iterable, Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.corpus import document_key, let, restore_rows, spread, whole_row, whole_text
+from tallyhouse.llm.corpus import (
+    document_key,
+    in_batches,
+    restore_rows,
+    spread,
+    whole_row,
+    whole_text,
+)
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 MAX_BUCKET = 1024
 _BUCKETS_AT_ONCE = 1024
+_BLOCK_BYTES = 2**20
+_HASH_SEED = 42
 
 
 def group_near_duplicates(
@@ -115,23 +125,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    def shingle_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(
-            starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, shingle_words), " "))
-        )
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
-
-    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.set_column(1, "fingerprint", _majority_bits(batch["hashes"]))
+    def vote(texts: pa.Array) -> pa.Array:
+        fingerprints = []
+        for block in arrays.in_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
+            encoded = block["text"].cast(pa.large_binary()).to_pylist()
+            hashes = [_shingle_hashes(text, shingle_words) for text in encoded]
+            fingerprints.append(_majority_bits(hashes))
+        return pa.array(np.concatenate(fingerprints))
 
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(r"\S+"), 0)
-    hashed = spread(docs).select(
-        document_key().alias("doc"), let(words, shingle_hashes).alias("hashes")
-    )
-    return hashed.mapInArrow(vote, hashed.select("doc").schema.add("fingerprint", "long"))
+    fingerprint = in_batches(vote, whole_text(), "bigint")
+    return spread(docs).select(document_key().alias("doc"), fingerprint.alias("fingerprint"))
 
 
 def _buckets(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
@@ -168,10 +171,18 @@ def _longs(values: list[int]) -> Column:
     return F.lit(values).cast("array<bigint>")
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    lengths = pc.list_value_length(hashes).to_numpy()
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    # On bytes, these two methods know only the capitals and the white space of ASCII.
+    words = text.lower().split()
+    columns = [islice(words, start, None) for start in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*columns))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+
+
+def _majority_bits(hashes: list[np.ndarray]) -> np.ndarray:
+    lengths = np.array([len(of_text) for of_text in hashes])
     starts, counts = arrays.offsets(lengths)[:-1][lengths > 0], lengths[lengths > 0]
-    as_bytes = hashes.flatten().to_numpy().astype("<i8", copy=False).view(np.uint8)
+    as_bytes = np.concatenate(hashes, dtype="<u8").view(np.uint8)
     majorities = np.zeros(len(counts), np.uint64)
     for byte in range(8):
         plane = as_bytes[byte::8].copy()
@@ -180,7 +191,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
             majorities |= (votes > counts // 2).astype(np.uint64) << (8 * byte + bit)
     fingerprints = np.zeros(len(lengths), np.int64)
     fingerprints[lengths > 0] = majorities.view(np.int64)
-    return pa.array(fingerprints)
+    return fingerprints
 
 
 def _close_pairs(buckets: pa.Array, max_distance: int) -> np.ndarray:

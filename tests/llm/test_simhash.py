@@ -54,6 +54,15 @@ def test_groups_equal_brute_force(spark, either_scale):
     assert_same_rows(group_near_duplicates(documents(spark, rows)), expected)
 
 
+def test_a_single_shingle_is_its_own_fingerprint_by_sparks_hash(spark):
+    # Made-up texts: only ASCII capitals are lowered, and only ASCII white space separates words.
+    shingles = {"A\tBC\x0b\r\nd ": "a bc d", "ÉTÉ\xa0A\x1fB\x85": "ÉtÉ\xa0a\x1fb\x85"}
+    rows = [(n, *pair) for n, pair in enumerate(shingles.items())]
+    docs = frame(spark, rows, "doc_id bigint, text string, shingle string")
+    expected = tuples(docs.selectExpr("doc_id", "xxhash64(shingle)"))
+    assert_same_rows(group_near_duplicates(docs).select("doc_id", "fingerprint"), expected)
+
+
 @pytest.mark.parametrize("distance, max_bucket", [(0, 1), (1, 16), (2, 40), (3, 1024)])
 def test_crowded_buckets_lose_no_link(spark, distance, max_bucket):
     rng = random.Random(distance)
