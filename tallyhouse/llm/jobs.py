@@ -107,7 +107,7 @@ def fingerprint_matches(spark: SparkSession, data_dir: str, threshold: float = 0
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the lines that repeat an earlier one, or all but a word."""
+    """Return every document without the lines that repeat an earlier one, up to one edit."""
     cleaned = remove_repeated_lines(read_corpus(spark, data_dir))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -1,9 +1,10 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for one edit.
 
 Exact repeats are collapsed first. Near repeats are then found by a join on deletion
 neighbourhoods (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007): if
 one word inserted, deleted or replaced turns a line into another, the two have a common *variant*,
 which is a line with at most one word left out. The place of that word is the variant's *gap*.
+Lines of few words, as in scripts without spaces, go through the same join character by character.
 
 There is a variant for every word of the corpus, so they travel as packed hashes, and only the few
 that several lines share become rows. No pairs are listed even then. Lines with the same variant and
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,33 +29,45 @@ BLOCK_BYTES = 6 * 2**20
 
 # The distinct lines are on disk together with their variants, so they are worth compressing well.
 _COMPACT_TEXT = {"spark.sql.parquet.compression.codec": "zstd"}
-# Gaps are numbered from 1. These two stand for the whole line, and for any gap or none.
+# Gaps are numbered from 1. These two stand for the whole line, and for any gap.
 _NO_GAP, _ANY_GAP = 0, -1
+# A text has about this many times more variants by characters, and so fills a task sooner.
+_CHARS_PER_WORD = 6
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_words: int = 8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_words: int = 5, block_bytes: int = BLOCK_BYTES, min_chars: int = 20
 ) -> DataFrame:
     """Return every row of ``docs`` with repeated lines cut from ``text``, and ``n_lines_removed``.
 
     Lines are ordered by ``doc_id`` and then by their place in the text. One goes if any earlier
-    line, kept or not, is identical to it. It also goes if an earlier line is at most one word edit
-    away and both have at least ``min_words`` words; in a shorter line, one word is no small change.
+    line, kept or not, is identical to it. It also goes if, spacing aside, an earlier line is
+
+    - at most one word edit away, and either of the two has at least ``min_words`` words, or
+    - at most one character edit away, neither has more than ``min_words`` words, and either has at
+      least ``min_chars`` characters. These are code points, with one space between two words.
+
+    In lines shorter than that, such as "Chapter 1" and "Chapter 2", one edit is no small change.
     Blank lines always stay, and so a null or empty text stays as it is. Rows with the same id and
     text are one document, and each gets its result.
     """
     keyed = docs.select(whole_row(), document_key().alias("doc"))
     size = Observation()
-    firsts = _first_occurrences(docs).observe(size, F.sum(F.octet_length("text")).alias("bytes"))
+    has_many_words = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words}}}\S")
+    weight = F.when(has_many_words, 1).otherwise(_CHARS_PER_WORD)
+    load = F.octet_length("text").cast("bigint") * weight
+    firsts = _first_occurrences(docs).observe(size, F.sum(load).alias("bytes"))
     with (
         temporary_settings(docs.sparkSession, _COMPACT_TEXT),
         short_lived_table(firsts, "lines") as lines,
     ):
         n_shards = (size.get["bytes"] or 0) // block_bytes + 1
-        shared = materialize(_shared_variants(lines, min_words, n_shards, block_bytes), "variants")
+        shared = materialize(
+            _shared_variants(lines, min_words, min_chars, n_shards, block_bytes), "variants"
+        )
         candidates = materialize(_candidates(shared, lines), "line-pairs")
         kept = materialize(
-            lines.join(_verified(candidates, lines), "line_id", "left_anti")
+            lines.join(_verified(candidates, lines, min_words, min_chars), "line_id", "left_anti")
             .groupBy(F.col("place.doc").alias("doc"))
             .agg(F.collect_list("place.number").alias("kept")),
             "kept-lines",
@@ -114,13 +128,23 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _shared_variants(
-    lines: DataFrame, min_words: int, n_shards: int, block_bytes: int
+    lines: DataFrame, min_words: int, min_chars: int, n_shards: int, block_bytes: int
 ) -> DataFrame:
     """Return ``variant``, ``gap`` and ``line_id`` wherever different lines have one variant."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.in_blocks(batches, block_bytes):
-            yield arrays.pack_by_shard(*_routed(*_variants(block, min_words), n_shards))
+            words = arrays.split_words(block["text"])
+            yield packed(words.hashes()[words.codes], words.lengths, block["line_id"], min_words)
+            few_words = block.filter(words.lengths <= min_words)
+            for part in arrays.in_blocks([few_words], block_bytes // _CHARS_PER_WORD + 1):
+                yield packed(*_characters(part["text"]), part["line_id"], min_chars)
+
+    def packed(
+        hashes: np.ndarray, lengths: np.ndarray, line_ids: pa.Array, min_length: int
+    ) -> pa.RecordBatch:
+        variants = _variants(hashes, lengths, line_ids.to_numpy(), min_length)
+        return arrays.pack_by_shard(*_routed(*variants, n_shards))
 
     def meet(received: pa.Table) -> pa.Table:
         variants, gaps, line_ids = arrays.unpack_messages(received)
@@ -138,17 +162,24 @@ def _shared_variants(
     )
 
 
-def _variants(block: pa.RecordBatch, min_words: int) -> list[np.ndarray]:
-    """Return the 63-bit hash, gap and line id of every variant of a block's lines, by hash.
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return a hash of every character of the singly spaced texts, and the length of each text."""
+    spaced = pc.replace_substring_regex(pc.ascii_trim_whitespace(texts), r"[\t-\r ]+", " ")
+    code_points = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), "<u4")
+    return arrays.scramble(code_points + 1).view(np.int64), pc.utf8_length(spaced).to_numpy()
+
+
+def _variants(
+    hashes: np.ndarray, lengths: np.ndarray, line_ids: np.ndarray, min_length: int
+) -> list[np.ndarray]:
+    """Return the 63-bit hash, gap and line id of every variant of some lines, by hash.
+
+    The lines come as the ``hashes`` of their words or characters, end to end. One that is just
+    short of ``min_length`` takes part only whole, as what a longer one may have been cut to.
 
-    A sequence hashes to the sum of a hash of each word with its position. Leaving a word out moves
+    A sequence hashes to the sum of a hash of each item with its position. Leaving an item out moves
     the later ones up by one, so two running sums give all of a line's variants in linear time.
     """
-    words = arrays.split_words(block["text"])
-    is_long = words.lengths >= max(min_words, 1)
-    hashes = words.hashes()[words.codes[np.repeat(is_long, words.lengths)]]
-    lengths, line_ids = words.lengths[is_long], block["line_id"].to_numpy()[is_long]
-
     position, bounds = arrays.positions(lengths), arrays.offsets(lengths)
     in_place = arrays.offsets(arrays.scramble(hashes + position).view(np.int64))
     moved_up = arrays.offsets(arrays.scramble(hashes + position - 1).view(np.int64))
@@ -158,7 +189,9 @@ def _variants(block: pa.RecordBatch, min_words: int) -> list[np.ndarray]:
 
     gaps = np.concatenate([np.full(len(lengths), _NO_GAP), position + 1])
     line_ids = np.concatenate([line_ids, np.repeat(line_ids, lengths)])
-    order = np.argsort(variants)
+    is_wanted = [lengths >= min_length - 1, np.repeat(lengths >= min_length, lengths)]
+    wanted = np.flatnonzero(np.concatenate(is_wanted))
+    order = wanted[np.argsort(variants[wanted])]
     return [variants[order], gaps[order], line_ids[order]]
 
 
@@ -194,12 +227,13 @@ def _candidates(shared: DataFrame, lines: DataFrame) -> DataFrame:
     gap = F.col("gap")
     ranked = lines.select("line_id", F.struct("place", "line_id").alias("rank"))
     members = shared.join(ranked, "line_id")
+    groups = F.when(gap == _NO_GAP, F.array(gap)).otherwise(F.array(gap, F.lit(_ANY_GAP)))
     earliest = (
-        members.withColumn("gap", F.explode(F.array(gap, F.lit(_ANY_GAP))))
+        members.withColumn("gap", F.explode(groups))
         .groupBy("variant", "gap")
         .agg(F.min("rank").alias("earliest"))
     )
-    # The same gap means a replaced word. A whole line against any gap means an added one.
+    # The same gap means a replaced item. A whole line against any gap means an added one.
     other_gap = F.when(gap == _NO_GAP, _ANY_GAP).otherwise(_NO_GAP)
     probes = members.withColumn("gap", F.explode(F.array(gap, other_gap)))
     like = shared.withColumn("gap", F.explode(F.array(gap, other_gap)))
@@ -211,13 +245,22 @@ def _candidates(shared: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return the ``line_id`` of each candidate whose words are one edit from the earlier line's."""
+def _verified(candidates: DataFrame, lines: DataFrame, min_words: int, min_chars: int) -> DataFrame:
+    """Return the ``line_id`` of each candidate that is one small edit from the earlier line."""
     pair = ["line_id", "earlier_id"]
     involved = candidates.select(F.explode(F.array(*pair)).alias("line_id")).distinct()
     texts = materialize(lines.join(involved, "line_id").select("line_id", "text"), "similar-lines")
     earlier = texts.toDF("earlier_id", "earlier_text")
     pairs = lookup_join(candidates, earlier, ["earlier_id"], row_id=pair).join(texts, "line_id")
     words = [F.regexp_extract_all(name, F.lit(r"\S+"), 0) for name in ("text", "earlier_text")]
-    is_near = let(F.array(*words), lambda both: within_one_edit(both[0], both[1]))
-    return pairs.where(is_near).select("line_id")
+
+    def is_near(both: Column) -> Column:
+        spaced = [F.array_join(both[n], " ") for n in range(2)]
+        n_words = F.greatest(F.size(both[0]), F.size(both[1]))
+        n_chars = F.greatest(*[F.length(text) for text in spaced])
+        by_words = (n_words >= min_words) & within_one_edit(both[0], both[1])
+        by_chars = (n_words <= min_words) & (n_chars >= min_chars)
+        characters = F.array(*[F.split(text, "") for text in spaced])
+        return by_words | (by_chars & let(characters, lambda two: within_one_edit(two[0], two[1])))
+
+    return pairs.where(let(F.array(*words), is_near)).select("line_id")

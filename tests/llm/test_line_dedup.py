@@ -23,19 +23,28 @@ def is_near(left, right):
     return plausible and edit_distance(left, right) <= 1
 
 
-def brute_force(rows, min_words=8):
-    seen, long_lines, expected = set(), [], []
+def is_small_edit(left, right, min_words, min_chars):
+    n_words = max(len(left), len(right))
+    if n_words >= min_words and is_near(left, right):
+        return True
+    if n_words > min_words:
+        return False
+    left, right = " ".join(left), " ".join(right)
+    return max(len(left), len(right)) >= min_chars and is_near(left, right)
+
+
+def brute_force(rows, min_words=5, min_chars=20):
+    seen, expected = {}, []
     for doc_id, text in sorted(rows):
         lines, kept = (text or "").split("\n"), []
         for line in lines:
             own = words(line)
-            is_long = len(own) >= min_words
-            repeats = line in seen or is_long and any(is_near(own, other) for other in long_lines)
+            repeats = line in seen or any(
+                is_small_edit(own, other, min_words, min_chars) for other in seen.values()
+            )
             if not own or not repeats:
                 kept.append(line)
-            if is_long and line not in seen:
-                long_lines.append(own)
-            seen.add(line)
+            seen[line] = own
         expected.append((doc_id, text and "\n".join(kept), len(lines) - len(kept)))
     return expected
 
@@ -59,6 +68,37 @@ def test_dense_neighbourhoods_equal_brute_force(spark, either_scale):
     assert_same_rows(cleaned(spark, rows, min_words=4, block_bytes=800), brute_force(rows, 4))
 
 
+def test_dense_character_neighbourhoods_equal_brute_force(spark, either_scale):
+    rng = random.Random(1)
+    lines = ["".join(rng.choices("ab漢😀 \x0b", k=rng.randint(0, 9))) for _ in range(900)]
+    rows = [(n, "\n".join(lines[n::150])) for n in range(150)] + list(enumerate(ODD_TEXTS, 200))
+    result = cleaned(spark, rows, min_words=3, min_chars=5, block_bytes=2000)
+    assert_same_rows(result, brute_force(rows, 3, 5))
+
+
+def test_short_and_unspaced_lines_go_for_a_small_edit_only(spark):
+    # Made-up lines, each with a deliberately altered copy.
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 5000)))
+    near = [
+        ("Sign up for our weekly letter today.", "Sign up for our monthly letter today."),
+        ("Share this page with friends", "Share this with friends"),
+        ("Back to the top", "Back to the very top"),
+        ("All rights reserved.", "All rights reserved"),
+        ("Read the wholestory here", "Read the whole story here"),
+        (unspaced, f"{unspaced[:70]}😀{unspaced[71:]}"),
+        (unspaced[:30], unspaced[1:30]),
+    ]
+    unlike = [
+        ("Chapter 1", "Chapter 2"),
+        (" " * 30 + "{", " " * 30 + "}"),
+        ("Frequently asked questions", "Frequently asked riddles"),
+        (unspaced[100:130], unspaced[102:130]),
+    ]
+    first, second = ("\n".join(lines) for lines in zip(*near, *unlike))
+    expected = [(1, first, 0), (2, "\n".join(line for _, line in unlike), len(near))]
+    assert_same_rows(cleaned(spark, [(1, first), (2, second)]), expected)
+
+
 def test_a_template_with_many_fillings_leaves_its_first(spark, at_scale):
     rows = [(n, f"this page was seen {n} times since it was made\nown {n}") for n in range(3000)]
     expected = [rows[0] + (0,)] + [(n, f"own {n}", 1) for n in range(1, 3000)]
