@@ -14,14 +14,18 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.sinks import StreamJob
 
 MIN_BATCHES, MAX_BATCHES = 3, 1024
-# A batch widens until all tasks have work; only then do their shares grow, and once those are
-# full the number of batches does.
+# A batch widens until all cores have work; only then do their shares grow, and once those are
+# full the number of batches does. A share stays in its task's state until the next batch has ended.
 MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
 
 _RANGE = "replay_range"
-# The next range will move the watermark on, so no empty batch is needed for that.
-_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_MORE_TO_COME = {
+    # The next range will move the watermark on, so no empty batch is needed for that.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Each start rebuilds the state from all the batches since its last snapshot.
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,10 @@ def replay(
         content_name(rows.columns), F.count("*"), F.percentile_approx(position, shares)
     ).first()
 
-    width = min(shuffle_partitions(spark), n_rows // (min_batches * MIN_ROWS_PER_TASK) + 2)
+    # Every stateful task sends the driver a metric for each state partition, so that traffic grows
+    # with the square of the width. Partitions beyond the number of cores would add no speed.
+    max_width = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    width = min(max_width, n_rows // (min_batches * MIN_ROWS_PER_TASK) + 2)
     n_batches = max(min_batches, math.ceil(n_rows / (width * MAX_ROWS_PER_TASK)))
     cuts = {quantiles[n * MAX_BATCHES // n_batches] for n in range(1, n_batches) if n_rows}
     name = _range_name(F.col(_RANGE), sorted(cuts))

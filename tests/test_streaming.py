@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import streams
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.catalog import SCHEMAS, read_table
 from tallyhouse.streaming.replay import replay
-from tallyhouse.streaming.sinks import StreamJob
+from tallyhouse.streaming.sinks import StreamJob, append_to_table
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -160,6 +161,16 @@ def test_replay_delivers_every_row_once_in_several_ordered_batches(spark, tmp_pa
             replay(other, F.col("n"), str(tmp_path / "replay"))
 
 
+def test_a_long_replay_has_no_more_state_partitions_than_cores(spark, tmp_path):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        feed = replay(spark.range(600_000), F.col("id"), str(tmp_path / "replay"))
+        thousands = feed.stream.select(F.expr("id div 1000").alias("n")).dropDuplicates()
+        result = feed.run(append_to_table(thousands, str(tmp_path / "job")))
+    assert_same_rows(result, [(n,) for n in range(600)])
+    partitions = list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_a_flood_of_copies_is_thinned_before_the_keyed_shuffle(spark, tmp_path):
     feed = LiveFeed(spark, tmp_path)
     for n in range(4):
