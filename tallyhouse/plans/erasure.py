@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from tallyhouse.operators.changes import latest_per_key
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.catalog import CHANGE_ORDER, is_deletion, of_type, read_table
 from tallyhouse.sources.folders import list_names, short_lived_folder
-from tallyhouse.sources.loads import content_name
+from tallyhouse.sources.loads import combined_name, content_name
 from tallyhouse.sources.scratch import scratch_folder, store_in
 from tallyhouse.sources.tables import Table
 
@@ -48,17 +48,19 @@ def account_erasure(spark: SparkSession, data_dir: str, work_dir: str | None = N
     given = {name: read_table(spark, data_dir, name) for name in ROW_IDS}
     stored = {name: Table(spark, f"{work_dir}/{name}", rows.schema) for name, rows in given.items()}
     record = Table(spark, f"{work_dir}/erasure_record", StructType.fromDDL(RECORD_SCHEMA))
-    everything = _stacked(given)
-    load = everything.agg(content_name(everything.columns)).first()[0]
+    # The input is scanned for its name only if an earlier run may have left nothing to do.
+    load = None
+    if record.n_writes():
+        everything = _stacked(given)
+        load = everything.agg(content_name(everything.columns)).first()[0]
 
-    if not record.has_load(load):
+    if load is None or not record.has_load(load):
         with short_lived_folder(spark, work_dir, _FULL_COPIES) as folder:
-            copies = {name: store_in(rows, f"{folder}/{name}") for name, rows in given.items()}
-            judged = _judge(copies, folder)
-            for name, rows in judged.items():
-                stored[name].replace(rows.where(~F.col("deleted")), load)
-            counts = [F.count_if(fate).alias(f"n_{fate}") for fate in ("deleted", "blanked")]
-            totals = {name: rows.agg(*counts) for name, rows in judged.items()}
+            copies, load = _store_copies(given, folder)
+            totals = {
+                name: _store_remaining(rows, stored[name], load)
+                for name, rows in _judge(copies, folder).items()
+            }
             record.replace(_stacked(totals), load)
 
     folders = [f"{work_dir}/{name}" for name in list_names(spark, work_dir) if _FULL_COPIES in name]
@@ -74,6 +76,32 @@ def account_erasure(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return _stacked(remaining).select("table_name", "row_id", *values)
 
 
+def _store_copies(given: Mapping[str, DataFrame], folder: str) -> tuple[dict[str, DataFrame], str]:
+    """Store the tables in full. Return the copies, and the content name of the stacked tables."""
+    columns = _stacked(given).columns
+    copies, parts = {}, []
+    for name, rows in given.items():
+        values = {"table_name": F.lit(name)} | {column: F.col(column) for column in rows.columns}
+        content = content_name([values.get(column, F.lit(None)) for column in columns])
+        seen = Observation()
+        copies[name] = store_in(rows.observe(seen, content.alias("content")), f"{folder}/{name}")
+        parts.append(seen.get["content"])
+    return copies, combined_name(parts)
+
+
+def _store_remaining(judged: DataFrame, table: Table, load: str) -> DataFrame:
+    """Store the rows that stay. Return one row with the numbers of deleted and blanked ones."""
+    counts = [F.count_if(fate).alias(f"n_{fate}") for fate in ("deleted", "blanked")]
+    if table.has_load(load):
+        # A stopped run has stored this table, so there is no write during which to count.
+        return judged.agg(*counts)
+    # No shuffle lies between the counting and the write, so a retried task counts only once.
+    seen = Observation()
+    table.replace(judged.observe(seen, *counts).where(~F.col("deleted")), load)
+    totals = [F.lit(total).cast("bigint").alias(name) for name, total in seen.get.items()]
+    return table.spark.range(1, numPartitions=1).select(totals)
+
+
 def _judge(copies: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Return the tables with their values blanked, and the flags ``deleted`` and ``blanked``."""
     changes = copies["account_updates"].select("account_id", "op", *CHANGE_ORDER)

@@ -9,15 +9,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import month_start, timestamp
 from tallyhouse.sources.tables import Table
 
+_HASH_RANGE = 10**18
 
-def content_name(columns: Sequence[str]) -> Column:
+
+def content_name(columns: Sequence[Column | str]) -> Column:
     """Aggregate rows into a name that changes with their values, but not with their order."""
     # The hash passes over nulls, so their places are hashed as well.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    total = F.pmod(F.sum(row_hash.cast("decimal(38,0)")), F.lit(10**18))
+    total = F.pmod(F.sum(row_hash.cast("decimal(38,0)")), F.lit(_HASH_RANGE))
     return F.concat_ws("-", F.count("*"), total)
 
 
+def combined_name(parts: Sequence[str]) -> str:
+    """Return the :func:`content_name` of a table, given those of the parts that make it up."""
+    # The name of an empty part is its count alone.
+    filled = [part.split("-") for part in parts if part != "0"]
+    if not filled:
+        return "0"
+    n_rows = sum(int(count) for count, _ in filled)
+    return f"{n_rows}-{sum(int(total) for _, total in filled) % _HASH_RANGE}"
+
+
 def pending_monthly_loads(
     feed: DataFrame, arrival: str, target: Table
 ) -> Iterator[tuple[str, DataFrame]]:

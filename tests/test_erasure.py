@@ -4,9 +4,27 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from tallyhouse.plans.erasure import IncompleteErasure, account_erasure
-from tests.support import Stopped, assert_same_rows, at, event, stop_at_commit, write_tables
+from tallyhouse.plans.erasure import (
+    RECORD_SCHEMA,
+    ROW_IDS,
+    ROWS_AFTER_ERASURE_SQL,
+    IncompleteErasure,
+    account_erasure,
+)
+from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.tables import Table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    event,
+    rows_scanned,
+    stop_at_commit,
+    write_tables,
+)
 
 CLOSED, OWN_DEVICE = 424242, 535353
 
@@ -62,3 +80,67 @@ def test_a_stopped_erasure_is_finished_and_recorded(spark, shop, tmp_path):
     (work / "unerased-by-a-killed-run").mkdir()
     with pytest.raises(IncompleteErasure, match="killed-run"):
         account_erasure(spark, shop, str(work))
+
+
+def _assert_recorded(spark, work, **counts: tuple[int, int]) -> None:
+    record = Table(spark, str(work / "erasure_record"), StructType.fromDDL(RECORD_SCHEMA))
+    assert_same_rows(record.read(), [(name, *counts.get(name, (0, 0))) for name in ROW_IDS])
+    assert record.n_writes() == 1
+
+
+@pytest.mark.parametrize("stop", [None, 5])
+def test_repeated_rows_and_nulls_are_counted_alike_after_a_stop(
+    spark, either_scale, tmp_path, stop
+):
+    log = [
+        event(1, at(), account_id=CLOSED, device_id=OWN_DEVICE, event_type=None),
+        event(2, at(), account_id=None, device_id=OWN_DEVICE, event_type="purchase"),
+        event(3, at(), account_id=CLOSED, device_id=None),
+        event(4, at(), account_id=None, device_id=None),
+    ]
+    shop = write_tables(
+        tmp_path / "shop",
+        accounts=[{"account_id": n, "referred_by": CLOSED} for n in (1, 1, CLOSED)],
+        account_updates=[(1, CLOSED, "D", at(), at()), (2, None, "D", at(), at())] * 2,
+        account_mirror=[(CLOSED,), (None,)] * 3,
+        activity_log=log * 2,
+    )
+    work = tmp_path / "work"
+    if stop:
+        with stop_at_commit(stop), pytest.raises(Stopped):
+            account_erasure(spark, shop, str(work))
+    assert_matches_sql(account_erasure(spark, shop, str(work)), shop, ROWS_AFTER_ERASURE_SQL)
+    _assert_recorded(
+        spark,
+        work,
+        accounts=(1, 2),
+        account_updates=(2, 0),
+        account_mirror=(3, 0),
+        activity_log=(4, 2),
+    )
+
+
+@pytest.mark.parametrize("mirror", [[], [(None,)]])
+def test_an_erasure_of_empty_tables_is_recorded_once(spark, either_scale, tmp_path, mirror):
+    tables = {name: [] for name in ROW_IDS} | {"account_mirror": mirror}
+    shop, work = write_tables(tmp_path / "shop", **tables), tmp_path / "work"
+    for _ in range(2):
+        assert account_erasure(spark, shop, str(work)).count() == len(mirror)
+        _assert_recorded(spark, work)
+
+
+def _passes(spark, shop: str, work) -> float:
+    """Return the rows that an erasure reads, as a multiple of the rows in its input."""
+    with rows_scanned(spark) as scanned:
+        account_erasure(spark, shop, str(work))
+    return scanned() / sum(read_table(spark, shop, name).count() for name in ROW_IDS)
+
+
+def test_naming_and_counting_take_no_scans_of_their_own(spark, sample_shop, tmp_path):
+    """One pass copies, one finds closed accounts and their devices, and one erases."""
+    assert _passes(spark, sample_shop, tmp_path) < 3.1
+
+
+def test_a_finished_erasure_is_recognised_in_one_pass(spark, sample_shop, tmp_path):
+    account_erasure(spark, sample_shop, str(tmp_path))
+    assert _passes(spark, sample_shop, tmp_path) == 1
