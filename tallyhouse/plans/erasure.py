@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.nulls import present
 from tallyhouse.operators.changes import latest_per_key
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import is_small, lookup_join
 from tallyhouse.sources.catalog import CHANGE_ORDER, is_deletion, of_type, read_table
 from tallyhouse.sources.folders import list_names, short_lived_folder
 from tallyhouse.sources.loads import combined_name, content_name
@@ -112,14 +112,18 @@ def _judge(copies: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]
         for name, rows in copies.items()
     }
 
-    referred = _flag(judged["accounts"], "referred_by", closed, "orphaned")
+    referred = _flag(judged["accounts"], "referred_by", closed, "orphaned", like=copies["accounts"])
     judged["accounts"] = _blank(referred, F.col("orphaned") & ~F.col("deleted"), "referred_by")
 
-    sightings = copies["activity_log"].select("device_id", "account_id").dropna().distinct()
+    log = copies["activity_log"]
+    sightings = log.select("device_id", "account_id").dropna().distinct()
+    if not is_small(closed):
+        # Without a broadcast they are read twice: for their hot keys, and then for the join.
+        sightings = store_in(sightings, f"{folder}/sightings")
     users = _flag(sightings, "account_id", closed, "is_closed").groupBy("device_id")
     private = users.agg(F.every("is_closed").alias("all_closed")).where("all_closed")
     devices = store_in(private.select("device_id"), f"{folder}/devices")
-    events = _flag(judged["activity_log"], "device_id", devices, "is_private")
+    events = _flag(judged["activity_log"], "device_id", devices, "is_private", like=log)
     is_personal = F.col("deleted") | F.isnull("account_id") & F.col("is_private")
     events = _blank(
         events.withColumn("deleted", is_personal),
@@ -130,10 +134,15 @@ def _judge(copies: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]
     return judged
 
 
-def _flag(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` has one of the values in a table of one column."""
+def _flag(
+    rows: DataFrame, column: str, listed: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``: whether ``column`` has one of the values in a table of one column.
+
+    For ``rows`` that are costly to compute, ``like`` is a stored table with the same keys.
+    """
     marks = listed.toDF(column).withColumn(flag, F.lit(True))
-    return lookup_join(rows, marks, [column], "left").withColumn(flag, present(flag))
+    return lookup_join(rows, marks, [column], "left", like=like).withColumn(flag, present(flag))
 
 
 def _blank(rows: DataFrame, condition: Column, *columns: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Erasure leaves no trace of a closed account in any file, whenever it is stopped."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.erasure import (
     RECORD_SCHEMA,
     ROW_IDS,
@@ -144,3 +146,13 @@ def test_naming_and_counting_take_no_scans_of_their_own(spark, sample_shop, tmp_
 def test_a_finished_erasure_is_recognised_in_one_pass(spark, sample_shop, tmp_path):
     account_erasure(spark, sample_shop, str(tmp_path))
     assert _passes(spark, sample_shop, tmp_path) == 1
+
+
+def test_the_search_for_hot_keys_repeats_no_shuffle(spark, at_scale, shop, tmp_path, capsys):
+    with patch.object(HotKeys, "find", wraps=HotKeys.find) as find:
+        account_erasure(spark, shop, str(tmp_path / "work"))
+    for search in find.call_args_list:
+        search.args[0].explain()
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and "Exchange" not in plans
+    _assert_no_trace(tmp_path / "work")
