activity_ingest: write the valid events only once

Symptom: activity_ingest wrote every event to a scratch table, read all of them back, and wrote them again to the clean table or the quarantine.
Evidence: On 2,146,407 deliveries it read 6,334,479 rows, 2,094,036 of them from the scratch table. Writing that table took 6 of 27 CPU seconds and the most task memory, 117 MB.
Fix: Write the scratch table by day inside the work folder, and let the clean table take its files over with one rename and the usual commit marker. Only rejected events are read again, for the quarantine; events already in the clean table are dropped before the write.
Effect: at 1 GB of input CPU 485 -> 416 s, shuffle 3.16 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.02 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1797 -> 1375 s, shuffle 18.94 -> 19.07 GB, spill 0.00 -> 0.00 GB, read 20.35 -> 12.73 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 522 -> 380 s, shuffle 3.13 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.01 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -39,14 +39,21 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     work_dir = work_dir or scratch_folder(spark, "activity")
     deliveries = read_table(spark, data_dir, "activity_log", verify=True)
-    events = deliveries.distinct().withColumn("status", _event_status())
-    is_ok = F.col("status") == "ok"
-    with short_lived_table(events, "classified-events", ["status"]) as classified:
-        valid = classified.where(is_ok).drop("status").withColumn("event_date", date_of("event_ts"))
-        clean = AppendTable(spark, f"{work_dir}/clean_events", valid.schema, ["event_date"])
-        quarantine = AppendTable(spark, f"{work_dir}/bad_events", classified.schema)
-        _append_new_events(clean, valid, "event_date")
-        _append_new_events(quarantine, classified.where(~is_ok), "received_ts")
+    events, by_day = _dated(deliveries.distinct()), ["event_date"]
+    clean = AppendTable(spark, f"{work_dir}/clean_events", events.schema, by_day)
+    if clean.n_writes():
+        stored = _overlap(clean, _dated(deliveries), "event_date")
+        is_stored = events["event_date"].isNotNull() & (events["event_id"] == stored["event_id"])
+        events = events.join(stored, is_stored, "left_anti")
+
+    # Each day is written once, in few and even files that the clean table takes over. Only the
+    # invalid events, which have no day, are read again.
+    events = events.hint("rebalance", *by_day)
+    with short_lived_table(events, "classified-events", by_day, work_dir, keep_in=clean) as written:
+        invalid = written.where(F.isnull("event_date")).drop("event_date")
+        rejected = invalid.withColumn("status", _event_status())
+        quarantine = AppendTable(spark, f"{work_dir}/bad_events", rejected.schema)
+        _append_new_events(quarantine, rejected, "received_ts")
     return (
         clean.read()
         .withColumn("status", F.lit("ok"))
@@ -55,6 +62,11 @@ def activity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
 
+def _dated(events: DataFrame) -> DataFrame:
+    """Validate events and add ``event_date``, which is null for exactly the invalid ones."""
+    return events.withColumn("event_date", F.when(_event_status() == "ok", date_of("event_ts")))
+
+
 def _event_status() -> Column:
     delay = F.col("received_ts") - F.col("event_ts")
     return (
@@ -67,17 +79,18 @@ def _event_status() -> Column:
 
 
 def _append_new_events(table: AppendTable, events: DataFrame, time: str) -> None:
-    """Append those of some distinct events that the table lacks, in few and even files."""
+    """Append those of some distinct events that the table lacks."""
     if table.n_writes():
-        # A copy has the same times as its original, so only that part of the table is searched.
-        first, last = events.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        overlap = table.read().where(F.col(time).between(first, last))
-        events = events.join(overlap, "event_id", "left_anti")
-    if table.partition_by:
-        events = events.hint("rebalance", *table.partition_by)
+        events = events.join(_overlap(table, events, time), "event_id", "left_anti")
     table.append(events)
 
 
+def _overlap(table: AppendTable, events: DataFrame, time: str) -> DataFrame:
+    """Return the part of a table that may hold copies of the events, which have the same times."""
+    first, last = events.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return table.read().where(F.col(time).between(first, last))
+
+
 VALIDATED_EVENTS_SQL = """
     SELECT event_id,
            CASE WHEN event_ts IS NULL THEN 'no_time'

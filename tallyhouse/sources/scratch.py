@@ -9,11 +9,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources.folders import create_temporary_folder, short_lived_folder
+from tallyhouse.sources.folders import (
+    create_temporary_folder,
+    remove_own_folder,
+    short_lived_folder,
+)
+from tallyhouse.sources.tables import AppendTable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once rows are stored, nothing reads the shuffles behind them again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,12 +67,24 @@ def materialize_measured(
 
 @contextmanager
 def short_lived_table(
-    rows: DataFrame, label: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    label: str,
+    partition_by: Sequence[str] = (),
+    parent: str | None = None,
+    keep_in: AppendTable | None = None,
 ) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but give the table's space back when the ``with`` block ends."""
+    """Like :func:`materialize`, but give the table's space back when the ``with`` block ends.
+
+    The table gets a new folder under ``parent``, by default the shared one. With ``keep_in``, only
+    the rows whose first partition column is null are short-lived: if the block succeeds, that table
+    takes over the files of all others. See :meth:`AppendTable.append_folder`.
+    """
     spark = rows.sparkSession
-    with short_lived_folder(spark, shared_folder(spark), f"tallyhouse-{label}") as folder:
+    with short_lived_folder(spark, parent or shared_folder(spark), f"tallyhouse-{label}") as folder:
         yield store_in(rows, folder, partition_by)
+        if keep_in:
+            remove_own_folder(spark, f"{folder}/rows/{partition_by[0]}={_NULL_PARTITION}")
+            keep_in.append_folder(f"{folder}/rows")
 
 
 def store_in(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

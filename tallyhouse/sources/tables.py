@@ -194,13 +194,16 @@ class Table:
             raise ValueError(f"A load name may hold letters, digits, '_', '.' and '-': {load!r}")
         if self.has_load(load):
             return
-        version = _Version(f"{self.n_writes() + 1:08d}", kind, uuid4().hex[:12], load or "unnamed")
+        version = self._next_version(kind, load)
         self._writer(rows.select(*self.schema.names)).parquet(f"{self.path}/{version.folder}")
         self._commits.add(version)
         self._own.add(version)
         if kind != _DELTA:
             self._retire(self._own.difference(self._commits.live))
 
+    def _next_version(self, kind: str, load: str | None = None) -> _Version:
+        return _Version(f"{self.n_writes() + 1:08d}", kind, uuid4().hex[:12], load or "unnamed")
+
     def _retire(self, superseded: set[_Version]) -> None:
         self._own -= superseded
         self._superseded.append(superseded)
@@ -219,6 +222,16 @@ class AppendTable(Table):
         """Add ``rows`` to the table."""
         self._write(rows, _DELTA, load)
 
+    def append_folder(self, folder: str) -> None:
+        """Add finished Parquet files by moving their folder into the table, without reading them.
+
+        They must have the table's columns and partitions, and be on its file system.
+        """
+        version = self._next_version(_DELTA)
+        move(self.spark, folder, f"{self.path}/{version.folder}")
+        self._commits.add(version)
+        self._own.add(version)
+
     def read_as_of(self, load: str) -> DataFrame:
         """Return the table without what was appended after one of its loads."""
         live = self._commits.current().live

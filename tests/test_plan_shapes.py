@@ -79,7 +79,7 @@ def test_basket_pairs_are_shuffled_once_and_not_joined(plan_of, at_scale):
     [
         (engagement.funnel, "activity_log", 3),
         (engagement.sessionize, "activity_log", 3.5),
-        (ingest.activity_ingest, "activity_log", 3),
+        (ingest.activity_ingest, "activity_log", 2.1),
         (orders.group_summary, "lineitem", 2.1),
     ],
 )

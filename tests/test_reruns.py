@@ -33,7 +33,7 @@ def _last_version(table: Path) -> Path:
 @pytest.mark.parametrize(
     "job, sql, stops",
     [
-        (ingest.activity_ingest, ingest.VALIDATED_EVENTS_SQL, [2]),
+        (ingest.activity_ingest, ingest.VALIDATED_EVENTS_SQL, [1, 2]),
         (ingest.payment_ingest, ingest.SETTLEMENT_LEDGER_SQL, [2]),
         (ingest.daily_metrics_refresh, ingest.DAILY_METRICS_SQL, [3, 2]),
         (accounts.accounts_merge, accounts.CURRENT_ACCOUNTS_SQL, [2, 2]),
@@ -82,6 +82,32 @@ def test_ingest_adds_only_the_new_events_of_overlapping_input(spark, tmp_path):
     assert [day.name for day in days] == ["event_date=2024-01-06"]
 
 
+def test_ingest_looks_for_a_repeated_id_only_in_the_table_that_it_is_bound_for(spark, tmp_path):
+    untimed, untyped = {"event_ts": None}, {"event_type": None}
+    first = [event(1, at()), event(1, at(), device_id=None), event(2, at(), **untimed)]
+    second = [event(1, at()), event(1, at(), **untyped), event(2, at()), event(2, at(), **untyped)]
+    for name, log in {"first": first, "second": second}.items():
+        shop = write_tables(tmp_path / name, activity_log=[*log, event(None, at())] * 2)
+        result = ingest.activity_ingest(spark, shop, str(tmp_path / "work"))
+    valid = [(event_id, "ok", at().date()) for event_id in (1, 1, 2, None, None)]
+    rejected = [(1, "bad_type", None), (2, "no_time", None)]
+    assert_same_rows(result.select("event_id", "status", "event_date"), valid + rejected)
+
+
+def test_ingest_takes_loads_with_no_valid_or_no_rejected_events(spark, tmp_path):
+    work, so_far = tmp_path / "my work", []
+    bad = [event(i, at(), event_ts=None) for i in (1, 2)]
+    for run, log in enumerate([[], bad[:1], [event(3, at())], bad, []]):
+        shop = write_tables(tmp_path / f"run-{run}", activity_log=log)
+        result = ingest.activity_ingest(spark, shop, str(work))
+        so_far += log
+        whole = write_tables(tmp_path / f"whole-{run}", activity_log=so_far)
+        assert_matches_sql(result, whole, ingest.VALIDATED_EVENTS_SQL)
+    assert sorted(entry.name for entry in work.iterdir()) == ["bad_events", "clean_events"]
+    assert "status" not in spark.read.parquet(str(work / "clean_events")).columns
+    assert "event_date" not in spark.read.parquet(str(work / "bad_events")).columns
+
+
 def test_ingest_refuses_input_that_lacks_a_column(spark, tmp_path):
     write_rows(tmp_path / "activity_log.parquet", [(1,)], "event_id bigint")
     with pytest.raises(SchemaMismatch, match="received_ts"):

@@ -15,7 +15,7 @@ from tallyhouse.sources.formats import CSV, EXPORT_FORMATS, JSON
 from tallyhouse.sources.scratch import materialize_measured, shared_folder, short_lived_table
 from tallyhouse.sources.settlements import FIELDS, parse_settlement_lines
 from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, Table, export
-from tests.support import assert_same_rows, frame, rows_scanned, tuples, write_rows
+from tests.support import Stopped, assert_same_rows, frame, rows_scanned, tuples, write_rows
 
 
 def pairs(spark, *rows):
@@ -156,6 +156,20 @@ def test_a_short_lived_table_is_gone_after_its_block(spark):
     assert not file.exists()
 
 
+def test_partitions_are_handed_over_only_if_the_block_succeeds(spark, tmp_path):
+    rows = pairs(spark, ("a", 1), ("b", None), (None, 2))
+    table = AppendTable(spark, str(tmp_path / "kept"), rows.schema, ["key"])
+    options = {"parent": str(tmp_path), "keep_in": table}
+    with pytest.raises(Stopped), short_lived_table(rows, "pairs", ["key"], **options):
+        raise Stopped
+    assert table.n_writes() == 0
+
+    with short_lived_table(rows, "pairs", ["key"], **options) as written:
+        assert written.count() == 3
+    assert_same_rows(table.read(), [("a", 1), ("b", None)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
+
+
 EXPORT_SCHEMA = "id int, first string, time timestamp_ntz, last string, part int"
 
 
